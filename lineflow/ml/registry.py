@@ -40,6 +40,13 @@ def register(house: Warehouse, sport: Sport, models: DataFrame, settings: Boosti
     return house.append(MODEL_RUNS, runs)
 
 
+def run_summary(runs: DataFrame) -> DataFrame:
+    """What a person needs to know about each run to decide on its promotion."""
+    return runs.select(
+        *MODEL_RUNS.key, "train_rows", "val_rows", "roc_auc", "auc_delta", "brier_score", "verdict"
+    )
+
+
 def production_models(house: Warehouse, sport: Sport) -> DataFrame:
     """The version that each of the sport's scopes has in production."""
     chosen = house.read(PRODUCTION_MODELS).where(F.col("sport") == sport.code)
