@@ -1,9 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
-import json
 import math
 import os
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from lineflow.session import small_frame
+from lineflow.sources.warehouse import Warehouse
 from lineflow.tables import RAW_RESPONSES, Table
 
 NOON = datetime(2026, 4, 12, 12)
@@ -21,6 +23,19 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change some session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of ``folder``."""
     connection = duckdb.connect()
@@ -71,15 +86,10 @@ def frame(spark: SparkSession, table: Table, rows: list[dict], **shared) -> Data
     return small_frame(spark, [complete(*row) for row in enumerate(rows, 1)], table.ddl)
 
 
-def call(endpoint: str, body, minute: int = 0, status: str = "success", **params) -> dict:
-    """A provider call made some minutes after noon. A text ``body`` is taken as it is."""
-    return {
-        "endpoint": endpoint,
-        "params": json.dumps(params),
-        "response": body if body is None or isinstance(body, str) else json.dumps(body),
-        "fetched_at": NOON + timedelta(minutes=minute),
-        "status": status,
-    }
+def store(house: Warehouse, table: Table, rows: list[dict], **shared) -> None:
+    """Make rows built as by ``frame`` the whole of a warehouse's table."""
+    with house.transaction():
+        house.replace(table, frame(house.spark, table, rows, **shared))
 
 
 def raw_log_of(spark: SparkSession, *calls: dict) -> DataFrame:
