@@ -117,19 +117,16 @@ def player_context(logs: DataFrame, team_logs: DataFrame, season_stats: DataFram
         "pace AS opponent_pace",
         "def_rating AS opponent_def_rating",
     )
-    return (
-        lookup(_with_opponent(games, team_logs), workload, PLAYER_DAY, "inner")
-        .join(own, ["team_id", "season"], "left")
-        .join(opposing, ["opponent_team_id", "season"], "left")
-        .select(
-            "player_id",
-            "nba_game_id",
-            *_WORKLOAD,
-            "opponent_team_id",
-            "team_pace",
-            "opponent_pace",
-            "opponent_def_rating",
-        )
+    games = lookup(_with_opponent(games, team_logs), workload, PLAYER_DAY, "inner")
+    games = lookup(games, own, ["team_id", "season"])
+    return lookup(games, opposing, ["opponent_team_id", "season"]).select(
+        "player_id",
+        "nba_game_id",
+        *_WORKLOAD,
+        "opponent_team_id",
+        "team_pace",
+        "opponent_pace",
+        "opponent_def_rating",
     )
 
 

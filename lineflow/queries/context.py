@@ -17,7 +17,7 @@ NBA_SEASON = "2025-26"
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Some tables of ``data_dir``."""
-    house = Warehouse(spark, data_dir)
+    house = Warehouse.existing(spark, data_dir)
     return [house.read(table) for table in tables]
 
 

@@ -26,7 +26,7 @@ def upcoming_games(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each declared key."""
-    return quality.integrity_report(Warehouse(spark, data_dir).read)
+    return quality.integrity_report(Warehouse.existing(spark, data_dir).read)
 
 
 def load_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.errors import ConcurrentWriteError
+from lineflow.errors import ConcurrentWriteError, MissingInputError
 from lineflow.session import apply_defaults
 from lineflow.sources.files import Folder
 from lineflow.tables import Table
@@ -55,7 +55,14 @@ class Warehouse:
         remembered = self._load()
         if source := source or remembered:
             if Folder(spark, source).location != self.location:
-                self._source = Warehouse(spark, source)
+                self._source = Warehouse.existing(spark, source)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """Open a location that must be there, so that a mistyped one does not read as empty."""
+        if not Folder(spark, location).has("."):
+            raise MissingInputError(f"There is no folder {location}")
+        return cls(spark, location)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, uncommitted writes included; empty if it does not exist."""

@@ -122,7 +122,8 @@ def _reload_games(house: Warehouse, mentioned: DataFrame) -> None:
         for table in (BATTER_LOGS, SEEN_LISTINGS, SEEN_BATTING)
     )
     lines = mlb_feed.batter_lines(batting, first_per_key(listings, ["mlb_game_pk"], ARRIVAL))
-    lines = lines.join(logs.where("streamed IS NULL"), list(BATTER_LOGS.key), "left_anti")
+    stored = logs.where("streamed IS NULL").select(*BATTER_LOGS.key).distinct()
+    lines = lines.join(stored, stored.columns, "left_anti")
     players = rosters.of_sport(house, PLAYERS, MLB)
     lines = materialize(intake.require_parent(lines, players, ["player_id"], "unknown_player"))
     fresh = with_serial_ids(intake.sound(lines), house.read(BATTER_LOGS), "log_id", ARRIVAL)
