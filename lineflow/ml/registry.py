@@ -42,9 +42,9 @@ def register(house: Warehouse, sport: Sport, models: DataFrame, settings: Boosti
 
 def run_summary(runs: DataFrame) -> DataFrame:
     """What a person needs to know about each run to decide on its promotion."""
-    return runs.select(
-        *MODEL_RUNS.key, "train_rows", "val_rows", "roc_auc", "auc_delta", "brier_score", "verdict"
-    )
+    metrics = ["roc_auc", "accuracy", "precision_score", "recall_score", "brier_score"]
+    judgement = ["production_auc", "auc_delta", "verdict", "promotion_candidate"]
+    return runs.select(*MODEL_RUNS.key, "train_rows", "val_rows", *metrics, *judgement)
 
 
 def production_models(house: Warehouse, sport: Sport) -> DataFrame:

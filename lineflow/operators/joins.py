@@ -24,6 +24,11 @@ def lookup(
     return rows.join(renamed, F.expr(same), how).drop(*others)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys ``others`` holds, on either side however often. Null matches nothing."""
+    return lookup(rows, others.select(*keys).dropna().distinct(), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the column ``flag``: whether ``others`` holds the row's keys. Null matches nothing."""
     present = others.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))

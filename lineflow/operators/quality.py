@@ -1,6 +1,6 @@
 """Checks and volume reports, since files enforce no keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -52,15 +52,41 @@ UNIQUE_KEYS = (
     UniqueKey(tables.TEAMS, ("abbreviation",), among="sport = 'NBA'"),
     UniqueKey(tables.BATTER_LOGS, tables.BATTER_LOGS.key),
 )
+DECLARED_TABLES = (
+    tables.RAW_RESPONSES,
+    *tables.NORMALIZED,
+    tables.NAME_MAPPINGS,
+    tables.RECOMMENDATIONS,
+)
 
 
 def integrity_report(read: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per declared key, with the rows it applies to and how many of them break it."""
+    """One row per foreign or unique key, with the rows it applies to and how many break it."""
     checks = [_orphans(read(key.table), read(key.parent), key) for key in FOREIGN_KEYS]
     checks += [_repeats(read(key.table), key) for key in UNIQUE_KEYS]
     return reduce(DataFrame.unionByName, checks)
 
 
+def declaration_report(
+    read: Callable[[Table], DataFrame], checked: Sequence[Table] = DECLARED_TABLES
+) -> DataFrame:
+    """Per table, the rows that repeat its key and the nulls in each of its required columns."""
+    checks = [_repeats(read(table), UniqueKey(table, table.key)) for table in checked]
+    checks += [_gaps(read(table), table) for table in checked]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Per target table and reason, how many rows were set aside and from how many responses."""
+    return quarantine.groupBy("target", "reason").agg(
+        *exprs(
+            "count(*) AS rejected_rows",
+            "count(DISTINCT response_id) AS responses",
+            "min(response_id) AS first_response_id",
+        )
+    )
+
+
 def load_volume(props: DataFrame, games: DataFrame) -> DataFrame:
     """Prop snapshots per sport and prop type, and how many of them name a known player."""
     series = props.groupBy("game_id", "prop_type", "player_name", "bookmaker").agg(
@@ -158,3 +184,10 @@ def _repeats(rows: DataFrame, key: UniqueKey) -> DataFrame:
             "nvl(sum(count - 1), 0) AS violations",
         )
     )
+
+
+def _gaps(rows: DataFrame, table: Table) -> DataFrame:
+    counts = (f"'{table.name}.{n}.not_null', count_if({n} IS NULL)" for n in sorted(table.required))
+    totals = rows.selectExpr("count(*) AS rows_checked", f"map({', '.join(counts)}) AS gaps")
+    checks = totals.selectExpr("rows_checked", "explode(gaps) AS (check_name, violations)")
+    return checks.select("check_name", "rows_checked", "violations")

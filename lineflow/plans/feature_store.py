@@ -36,7 +36,7 @@ def backfill_features(
     """
     in_range = within("game_date", date_from, date_to)
     with house.transaction():
-        held = house.partitions(sport.features)
+        held = {day for (day,) in house.partitions(sport.features)}
         if held and refresh_unlabelled:
             labelled = labelled_features(house, sport).where(in_range).select("game_date")
             held = {day.isoformat() for (day,) in labelled.distinct().collect()}

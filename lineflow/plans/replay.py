@@ -10,19 +10,6 @@ from lineflow.sources.raw_log import REQUIRED_ENDPOINTS
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import SPORTS, endpoints
 
-REBUILT = (
-    tables.GAMES,
-    tables.ODDS,
-    tables.PLAYER_PROPS,
-    tables.SCORES,
-    tables.TEAMS,
-    tables.PLAYERS,
-    tables.PLAYER_LOGS,
-    tables.TEAM_LOGS,
-    tables.TEAM_SEASON_STATS,
-    tables.BATTER_LOGS,
-)
-
 
 def replay_raw_log(house: Warehouse) -> DataFrame:
     """Rebuild both sports' tables from nothing, as after a loss or a parser fix.
@@ -31,7 +18,7 @@ def replay_raw_log(house: Warehouse) -> DataFrame:
     """
     with house.transaction():
         raw = house.read(tables.RAW_RESPONSES)
-        for table in (*REBUILT, tables.LOADED_RESPONSES, tables.QUARANTINE):
+        for table in (*tables.NORMALIZED, tables.LOADED_RESPONSES, tables.QUARANTINE):
             house.clear(table)
         run_together(
             house.spark,
@@ -39,7 +26,7 @@ def replay_raw_log(house: Warehouse) -> DataFrame:
             lambda: _replay_statistics(house, raw),
             lambda: intake.set_aside_unreadable(house, raw, REQUIRED_ENDPOINTS),
         )
-    rebuilt = {table.name: house.read(table) for table in REBUILT}
+    rebuilt = {table.name: house.read(table) for table in tables.NORMALIZED}
     return summaries.row_counts(rebuilt, "table_name", "row_count")
 
 

@@ -44,6 +44,11 @@ def nba_features_daily(spark: SparkSession, data_dir: str, game_date: date = RUN
     return feature_store.daily_features(trial_warehouse(spark, data_dir), NBA, game_date)
 
 
+def mlb_features_daily(spark: SparkSession, data_dir: str, game_date: date = RUN_DATE) -> DataFrame:
+    """One date's stored baseball features."""
+    return feature_store.daily_features(trial_warehouse(spark, data_dir), MLB, game_date)
+
+
 def rolling_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basketball player's trailing figures going into each of their game dates."""
     return form.rolling_player_stats(*read(spark, data_dir, PLAYER_LOGS), NBA)

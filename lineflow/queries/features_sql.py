@@ -32,6 +32,8 @@ MLB_FEATURES_BACKFILL = "SELECT * FROM " + feature_rows(
     "mlb_player_id", "mlb_player_game_logs", "mlb_game_pk", MLB_STAT, MLB_TYPES, "sum"
 )
 
+MLB_FEATURES_DAILY = f"{MLB_FEATURES_BACKFILL} WHERE game_date = '2026-04-12'"
+
 ROLLING_PLAYER_STATS = f"""
 SELECT player_id, game_date, prop_type, count(log_id) AS prior_games,
        avg(stat) FILTER (age <= 5) AS rolling_avg_5g,

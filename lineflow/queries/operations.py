@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lineflow.functions.dates import from_instant, game_day, league_time
 from lineflow.operators import quality, selection
-from lineflow.plans import upkeep
+from lineflow.plans import replay, upkeep
 from lineflow.queries.context import NBA_SEASON, RUN_DATE, read, trial_warehouse
 from lineflow.sources.warehouse import Warehouse
-from lineflow.tables import GAMES, NAME_MAPPINGS, PLAYER_LOGS, PLAYER_PROPS, PLAYERS
+from lineflow.tables import GAMES, NAME_MAPPINGS, PLAYER_LOGS, PLAYER_PROPS, PLAYERS, QUARANTINE
 
 
 def tracked_players(spark: SparkSession, data_dir: str, season: str = NBA_SEASON) -> DataFrame:
@@ -25,10 +25,22 @@ def upcoming_games(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each declared key."""
+    """How many rows break each foreign or unique key."""
     return quality.integrity_report(Warehouse.existing(spark, data_dir).read)
 
 
+def key_and_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table repeat its key or leave a required column empty."""
+    return quality.declaration_report(Warehouse.existing(spark, data_dir).read)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a replay of the raw log sets aside, by table and reason."""
+    house = trial_warehouse(spark, data_dir)
+    replay.replay_raw_log(house)
+    return quality.quarantine_summary(house.read(QUARANTINE))
+
+
 def load_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prop snapshots per sport and prop type, and how many name a known player."""
     return quality.load_volume(*read(spark, data_dir, PLAYER_PROPS, GAMES))

@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Sketches per bookmaker or prop type and day are a few hundred groups; do not sort for those.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep every key for late rows, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,6 +75,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, ahead of work that is heavy per row.
+
+    Spark sizes tasks by bytes, and would give a few small rows to a single one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

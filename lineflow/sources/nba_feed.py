@@ -69,7 +69,7 @@ def player_log_entries(raw: DataFrame) -> DataFrame:
     """One row per entry of the ``Base`` and ``Advanced`` measures; only base entries are judged."""
     numeric = ["TEAM_ID", *_FRACTIONS, *_COUNTS]
     fields = text_fields("PLAYER_ID", *_GAME_FIELDS, *_FRACTIONS, *_COUNTS, "USG_PCT")
-    values = F.expr(f"array({', '.join(f'entry.{name}' for name in numeric)})")
+    all_numbers = F.least(*(is_number(f"entry.{name}") for name in numeric))
     fractions = (f"try_cast(entry.{name} AS double) AS {own}" for name, own in _FRACTIONS.items())
     counts = (
         f"try_cast(try_cast(entry.{name} AS decimal(10,0)) AS int) AS {name.lower()}"
@@ -85,7 +85,7 @@ def player_log_entries(raw: DataFrame) -> DataFrame:
         to_number("entry.USG_PCT").alias("usg_pct"),
         *exprs(*counts),
         *ARRIVAL,
-        F.exists(values, lambda value: ~is_number(value)).alias("has_junk"),
+        (~all_numbers).alias("has_junk"),
     )
     return typed.selectExpr(
         "* EXCEPT (has_junk)",

@@ -63,6 +63,18 @@ def is_usable() -> Column:
     return ((F.col("status") == "success") & shaped & whole).eqNullSafe(True)
 
 
+def documents(
+    raw: DataFrame, wanted: Collection[str], shape: str, params: Sequence[str] = ()
+) -> DataFrame:
+    """The usable responses of ``wanted``, with the request's ``params`` and a parsed ``body``."""
+    document = F.try_variant_get(_envelope(), "$", f"struct<body: {shape}, whole: boolean>")
+    # Parsing inside a generator keeps later filters from each parsing the text again.
+    parsed = successes(raw, wanted).select(
+        "*", *(param(name).alias(name) for name in params), F.inline(F.array(document))
+    )
+    return parsed.where("whole AND body IS NOT NULL")
+
+
 def entries(
     raw: DataFrame,
     wanted: Collection[str],
@@ -76,15 +88,10 @@ def entries(
     Rows also carry ``endpoint``, the arrival columns and the request's ``params``.
     """
     listing = f"array<struct<{fields}>>"
-    shape = f"struct<{under}: {listing}>" if under else listing
-    document = F.try_variant_get(_envelope(), "$", f"struct<body: {shape}, whole: boolean>")
-    call = ["endpoint", "response_id", "fetched_at"]
-    # Parsing inside a generator keeps later filters from each parsing the text again.
-    parsed = successes(raw, wanted).select(
-        *call, *(param(name).alias(name) for name in params), F.inline(F.array(document))
+    shape, path = (f"struct<{under}: {listing}>", f"body.{under}") if under else (listing, "body")
+    listed = documents(raw, wanted, shape, params).selectExpr(
+        "endpoint", "response_id", "fetched_at", *params, f"posexplode({path}) AS (position, entry)"
     )
-    items = F.posexplode(f"body.{under}" if under else "body").alias("position", "entry")
-    listed = parsed.where("whole").select(*call, *params, items)
     return listed.withColumn("position", F.array("position"))
 
 

@@ -10,11 +10,13 @@ location, or else the table of a read-only ``source``. They are read in place, n
 """
 
 import json
+import operator
 import threading
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -29,14 +31,17 @@ from lineflow.tables import Table
 # Spark's folder name for an empty partition value.
 _BLANK = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition's values, as text.
+Partition = tuple[str, ...]
 
-@dataclass
+
+@dataclass(frozen=True)
 class _Contents:
     """A table's own folders, and which of its starting rows still count."""
 
     folders: list[str] = field(default_factory=list)
     keeps_start: bool = True
-    replaced_partitions: list[str] = field(default_factory=list)
+    replaced_partitions: list[Partition] = field(default_factory=list)
 
 
 class Warehouse:
@@ -52,10 +57,10 @@ class Warehouse:
         self._lock = threading.Lock()
         self._changing = False
         self._source = None
-        remembered = self._load()
-        if source := source or remembered:
-            if Folder(spark, source).location != self.location:
-                self._source = Warehouse.existing(spark, source)
+        self._load()
+        source = source or self._base["source"]
+        if source and Folder(spark, source).location != self.location:
+            self._source = Warehouse.existing(spark, source)
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
@@ -68,8 +73,8 @@ class Warehouse:
         """The table as it is now, uncommitted writes included; empty if it does not exist."""
         return self._scan(table)
 
-    def partitions(self, table: Table) -> set[str]:
-        """The partitions that hold rows, each as its values joined by ``/``."""
+    def partitions(self, table: Table) -> set[Partition]:
+        """The partitions that hold rows."""
         contents = self._contents(table)
         own = {_partition_of(folder) for folder in contents.folders}
         start = self._starting_rows(table)
@@ -81,7 +86,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
-        """Publish everything written inside at once, or nothing if it fails. May be nested."""
+        """Publish everything written inside at once, or nothing if it fails. May be nested.
+
+        Jobs may overlap as long as they change different tables; otherwise the later one fails.
+        """
         if self._changing:
             yield self
             return
@@ -90,17 +98,16 @@ class Warehouse:
         try:
             yield self
             self._commit()
-        except BaseException:
-            self._load()
-            raise
         finally:
             self._changing = False
+            self._load()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written."""
         folders = self._write(table, rows)
         with self._lock:
-            self._contents(table).folders += folders
+            held = self._contents(table)
+            self._tables[table.name] = replace(held, folders=held.folders + folders)
         return self._read_folders(table, folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -132,13 +139,13 @@ class Warehouse:
         self._tables[table.name] = _Contents(keeps_start=False)
 
     def _contents(self, table: Table) -> _Contents:
-        return self._tables.setdefault(table.name, _Contents())
+        return self._tables.get(table.name, _Contents())
 
-    def _scan(self, table: Table, only: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, table: Table, only: Collection[Partition] | None = None) -> DataFrame:
         folders, start = self._contents(table).folders, self._starting_rows(table)
         if only is not None:
             folders = [folder for folder in folders if _partition_of(folder) in only]
-            start = None if start is None else start.where(_partition(table).isin(*only))
+            start = None if start is None else start.where(_is_in(table, only))
         parts = [] if start is None else [start]
         if folders or not parts:
             parts.append(self._read_folders(table, folders))
@@ -155,7 +162,7 @@ class Warehouse:
         else:
             return None
         replaced = contents.replaced_partitions
-        return rows.where(~_partition(table).isin(replaced)) if replaced else rows
+        return rows.where(~_is_in(table, replaced)) if replaced else rows
 
     def _holds(self, table: Table) -> bool:
         own = self._contents(table).folders or self._folder.has(f"{table.name}.parquet")
@@ -187,39 +194,44 @@ class Warehouse:
         written = self._folder.matching(f"{table.name}/{folder}" + "/*=*" * len(table.partition_by))
         return [found.removeprefix(f"{table.name}/") for found in written]
 
-    def _swap(self, table: Table, partitions: set[str], folders: list[str]) -> None:
+    def _swap(self, table: Table, partitions: set[Partition], folders: list[str]) -> None:
         with self._lock:
-            contents = self._contents(table)
-            kept = [old for old in contents.folders if _partition_of(old) not in partitions]
-            contents.folders = kept + folders
-            contents.replaced_partitions = sorted(partitions.union(contents.replaced_partitions))
+            held = self._contents(table)
+            kept = [old for old in held.folders if _partition_of(old) not in partitions]
+            replaced = sorted(partitions.union(map(tuple, held.replaced_partitions)))
+            self._tables[table.name] = _Contents(kept + folders, held.keeps_start, replaced)
 
     def _require_transaction(self) -> None:
         if not self._changing:
             raise RuntimeError("Tables change only inside Warehouse.transaction()")
 
-    def _load(self) -> str | None:
-        """Take on the newest commit and return the source that it names."""
+    def _newest_commit(self) -> dict:
+        name = self._folder.last_matching("_commits/*.json")
+        nothing = {"version": 0, "source": None, "marks": {}, "tables": {}}
+        return json.loads(self._folder.read_text(name)) if name else nothing
+
+    def _load(self) -> None:
         if self._source:
             self._source._load()
-        newest = self._folder.last_matching("_commits/*.json")
-        commit = json.loads(self._folder.read_text(newest)) if newest else {}
-        self._version = commit.get("version", 0)
-        self._tables = {name: _Contents(**own) for name, own in commit.get("tables", {}).items()}
-        self.marks: dict[str, object] = commit.get("marks", {})
-        return commit.get("source")
+        self._base = self._newest_commit()
+        self._tables = {name: _Contents(**own) for name, own in self._base["tables"].items()}
+        self.marks: dict[str, object] = dict(self._base["marks"])
 
     def _commit(self) -> None:
-        self._version += 1
-        commit = {
-            "version": self._version,
-            "source": self._source and self._source.location,
-            "marks": self.marks,
-            "tables": {name: asdict(contents) for name, contents in self._tables.items()},
-        }
-        name = f"_commits/{self._version:012d}.json"
+        """Lay this transaction's changes over the newest commit, unless they clash with it."""
+        commit = self._newest_commit()
+        tables = {name: asdict(contents) for name, contents in self._tables.items()}
+        for section, own in (("tables", tables), ("marks", self.marks)):
+            base = self._base[section]
+            changed = {name: value for name, value in own.items() if value != base.get(name)}
+            if clashes := [name for name in changed if commit[section].get(name) != base.get(name)]:
+                raise ConcurrentWriteError(f"Another job has changed {', '.join(clashes)}")
+            commit[section] |= changed
+        commit["version"] += 1
+        commit["source"] = self._source.location if self._source else commit["source"]
+        name = f"_commits/{commit['version']:012d}.json"
         if not self._folder.create_text(name, json.dumps(commit, indent=1)):
-            raise ConcurrentWriteError(f"Another job has changed {self.location} in the meantime")
+            raise ConcurrentWriteError(f"Another job has just committed to {self.location}")
 
 
 def empty(spark: SparkSession, table: Table) -> DataFrame:
@@ -242,15 +254,26 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({value(n)} AS {t}) AS {n}" for n, t in table.types.items()))
 
 
-def _partition(table: Table) -> Column:
-    values = (f"string({table.derived.get(name, name)})" for name in table.partition_by)
-    return F.expr(f"concat_ws('/', {', '.join(values)})")
+def _partition_columns(table: Table) -> list[Column]:
+    return [F.expr(table.derived.get(name, name)) for name in table.partition_by]
+
+
+def _is_in(table: Table, partitions: Collection[Partition]) -> Column:
+    """Whether a row lies in one of ``partitions``, in a form that reaches the Parquet scan."""
+    *outer, inner = _partition_columns(table)
+    options = []
+    for parents, group in groupby(sorted(partitions), key=lambda values: values[:-1]):
+        among = inner.isin([values[-1] for values in group])
+        options.append(reduce(operator.and_, map(operator.eq, outer, parents), among))
+    return reduce(operator.or_, options)
 
 
-def _partitions_in(table: Table, rows: DataFrame) -> set[str]:
-    return {name for (name,) in rows.select(_partition(table)).distinct().collect()}
+def _partitions_in(table: Table, rows: DataFrame) -> set[Partition]:
+    """Partitions are sports, dates or endpoints, so they are few however many the rows are."""
+    found = rows.select(*_partition_columns(table)).distinct().collect()
+    return {tuple(map(str, values)) for values in found}
 
 
-def _partition_of(folder: str) -> str:
+def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
-    return "/".join("" if value == _BLANK else value for value in values)
+    return tuple("" if value == _BLANK else value for value in values)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.operators.joins import matching
 from lineflow.operators.keyed import (
     first_per_key,
     net_changes,
@@ -109,8 +110,7 @@ def stream_batter_logs(house: Warehouse, raw_path: str, pace: Pace = Pace()) ->
             lambda: house.append(SEEN_LISTINGS, mlb_feed.final_listings(batch)),
             lambda: house.append(SEEN_BATTING, mlb_feed.batting_entries(batch)),
         )
-        mentioned = listings.select("mlb_game_pk").union(batting.select("mlb_game_pk"))
-        _reload_games(house, materialize(mentioned.distinct()))
+        _reload_games(house, listings.select("mlb_game_pk").union(batting.select("mlb_game_pk")))
 
     run_stream(house, "batter_logs", follow(house.spark, raw_path, RAW_RESPONSES, pace), load, pace)
     return house.read(BATTER_LOGS).where("streamed")
@@ -118,7 +118,7 @@ def stream_batter_logs(house: Warehouse, raw_path: str, pace: Pace = Pace()) ->
 
 def _reload_games(house: Warehouse, mentioned: DataFrame) -> None:
     logs, listings, batting = (
-        house.read(table).join(mentioned, "mlb_game_pk", "left_semi")
+        matching(house.read(table), mentioned, ["mlb_game_pk"])
         for table in (BATTER_LOGS, SEEN_LISTINGS, SEEN_BATTING)
     )
     lines = mlb_feed.batter_lines(batting, first_per_key(listings, ["mlb_game_pk"], ARRIVAL))

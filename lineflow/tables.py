@@ -140,6 +140,20 @@ BATTER_LOGS = Table(
     partition_by=("game_date",),
 )
 
+# The tables that can be rebuilt from the raw log alone.
+NORMALIZED = (
+    GAMES,
+    ODDS,
+    PLAYER_PROPS,
+    SCORES,
+    TEAMS,
+    PLAYERS,
+    PLAYER_LOGS,
+    TEAM_LOGS,
+    TEAM_SEASON_STATS,
+    BATTER_LOGS,
+)
+
 # Features, models and picks
 
 FEATURE_KEY = ("player_id", "game_id", "prop_type", "bookmaker")
@@ -236,6 +250,12 @@ TOP_PICK_COUNTS = Table(
     key=("sport", "game_date", "prop_type"),
     partition_by=("sport", "game_date"),
 )
+MORNING_REPORTS = Table(
+    "morning_reports",
+    "run_date date NOT NULL, section string, item string, outcome string",
+    key=("run_date", "section", "item"),
+    partition_by=("run_date",),
+)
 
 # What the streams keep. With a batch_id, a table holds changes and a key's newest row counts.
 

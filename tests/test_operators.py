@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lineflow.operators import joins, keyed, ordering
 from lineflow.operators.components import connected_components
-from lineflow.operators.matching import greedy_match
+from lineflow.operators.pairing import greedy_match
 from lineflow.operators.trailing import LastGames, trailing_as_of
 from lineflow.session import small_frame
 from tests import brute_force

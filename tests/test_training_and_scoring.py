@@ -105,4 +105,7 @@ def test_a_stopped_morning_resumes_at_the_stage_that_failed(spark, small_dir, tm
     house = Warehouse(spark, tmp_path)
     assert set(morning.stage_outcomes(house, TODAY).values()) == {"succeeded"}
     assert_ranked_picks_of(issued, house.read(NBA.features))
-    assert sum(values(house.read(tables.TOP_PICK_COUNTS), "picks")) == min(10, issued.count())
+    report = house.read(tables.MORNING_REPORTS)
+    assert values(report.where("section = 'stage'"), "outcome") == ["succeeded"] * 5
+    top_picks = values(report.where("section = 'top picks'"), "outcome")
+    assert sum(map(int, top_picks)) == min(10, issued.count())
