@@ -13,7 +13,7 @@ from lineflow.functions.columns import exprs
 
 
 def score_histogram(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    """``hits`` and ``misses`` per ``keys`` and distinct ``score``; ungraded rows count as neither."""
+    """``hits`` and ``misses`` per ``keys`` and distinct ``score``; ungraded rows are neither."""
     hit = F.col("actual_result").cast("boolean")
     return rows.groupBy(*keys, F.col(score).cast("double").alias("score")).agg(
         F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses")

@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketches per bookmaker or prop type and day are a few hundred groups; do not sort for those.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Jobs repeat the same stages in different places; without ids, their code is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep every key for late rows, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -153,7 +153,7 @@ def season_stat_entries(raw: DataFrame) -> DataFrame:
 
 
 def season_stats(stat_entries: DataFrame) -> DataFrame:
-    """Per team and season with ratings: its first name, newest ratings and newest points allowed."""
+    """Per rated team and season: its first name, newest ratings and newest points allowed."""
     advanced = _arrival_of("Advanced")
     return (
         stat_entries.where("reason IS NULL")

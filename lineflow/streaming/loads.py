@@ -94,7 +94,8 @@ def stream_games(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFr
     newest = [*markets.LISTING_COLUMNS, "response_id"]
     ends = net_changes(listings, GAMES.key, ARRIVAL, newest, set_once=["sport"])
     run_stream(house, "games", ends, merge, pace)
-    return house.read(GAMES).join(current_rows(house, LISTED_GAMES), "game_id", "left").drop("is_new")
+    last_listed = current_rows(house, LISTED_GAMES).drop("is_new")
+    return house.read(GAMES).join(last_listed, "game_id", "left")
 
 
 def stream_batter_logs(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFrame:

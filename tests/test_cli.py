@@ -21,11 +21,12 @@ def test_jobs_run_one_after_another_on_a_warehouse(spark, small_dir, tmp_path, c
 
 def test_a_report_can_be_saved(spark, small_dir, tmp_path):
     saved = f"{tmp_path}/upcoming"
-    cli.main(f"report upcoming_games --input {small_dir} --today 2026-04-01 --save {saved}".split(), spark)
+    command = f"report upcoming_games --input {small_dir} --today 2026-04-01 --save {saved}"
+    cli.main(command.split(), spark)
     assert min(values(spark.read.parquet(saved), "commence_time")).month == 4
 
 
-@pytest.mark.parametrize("command", ["score --output x --sport NHL", "score --output x --sport NBA"])
-def test_bad_options_are_refused(command):
+@pytest.mark.parametrize("options", ["--sport NHL --game-date 2026-04-12", "--sport NBA"])
+def test_bad_or_missing_options_are_refused(options):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(command.split())
+        cli.main(f"score --output unused {options}".split())

@@ -66,7 +66,8 @@ def test_mixed_markets_go_to_their_own_tables(spark):
     ]
     raw = raw_log_of(spark, call("odds", body))
     assert values(market_feed.game_quotes(raw, ["odds"]), "market_type") == ["totals"] * 2
-    assert values(market_feed.prop_quotes(raw, ["odds"]), "player_name", "point", "last_update") == [
+    props = market_feed.prop_quotes(raw, ["odds"])
+    assert values(props, "player_name", "point", "last_update") == [
         ("Abo Keth", Decimal("24.5"), datetime(2026, 4, 12, 10))
     ]
 

@@ -16,7 +16,7 @@ from lineflow.ml.scoring import walk_forward
 from lineflow.ml.trees import Boosting, grow_forest
 from lineflow.session import small_frame
 from lineflow.sports import NBA
-from tests import brute_force
+from tests.brute_force import isotonic, roc_auc
 from tests.support import assert_same_rows, values
 
 QUICK = Boosting(trees=15, depth=3, learning_rate=0.3)
@@ -78,13 +78,13 @@ def test_a_model_comes_close_to_the_truth_on_held_out_days(history):
     trained = train(history, Boosting())
     held_out = models.predict(trained.rows.where("is_validation"), trained.models).toPandas()
     assert held_out["game_date"].nunique() == split.VALIDATION_DAYS
-    assert brute_force.roc_auc(held_out, "raw_prob") > brute_force.roc_auc(held_out, "chance") - 0.02
+    assert roc_auc(held_out, "raw_prob") > roc_auc(held_out, "chance") - 0.02
     assert held_out.sort_values("raw_prob")["model_prob"].is_monotonic_increasing
     assert held_out["model_prob"].mean() == pytest.approx(held_out["actual_result"].mean())
 
     (run,) = trained.models.collect()
     errors = held_out["model_prob"] - held_out["actual_result"]
-    assert run.roc_auc == pytest.approx(brute_force.roc_auc(held_out, "model_prob"))
+    assert run.roc_auc == pytest.approx(roc_auc(held_out, "model_prob"))
     assert run.brier_score == pytest.approx((errors**2).mean())
     ranked = values(models.input_importances(trained.models), "importance_rank", "feature")
     shares = dict(zip(run.inputs, run.importances))
@@ -148,13 +148,13 @@ def test_calibration_equals_the_min_max_formula(spark):
         [(number, "NBA", *row) for number, row in enumerate(rows)],
         "rec_id int, sport string, prop_type string, model_prob double, actual_result boolean",
     )
-    curve = brute_force.isotonic(scores, hits)
+    curve = isotonic(scores, hits)
     found = calibration.calibrate_picks(picks).collect()
     assert len(found) == len(rows) - 1
     for pick in found:
         fitted = np.interp(pick.model_prob, list(curve), list(curve.values()))
-        assert pick.was_calibrated == (pick.prop_type == "many")
-        assert pick.calibrated_prob == pytest.approx(fitted if pick.was_calibrated else pick.model_prob)
+        expected = (True, fitted) if pick.prop_type == "many" else (False, pick.model_prob)
+        assert (pick.was_calibrated, pick.calibrated_prob) == pytest.approx(expected)
 
 
 def test_metrics_with_ties_and_with_one_class(spark):
@@ -172,11 +172,11 @@ def test_a_backtest_week_knows_nothing_from_its_monday_on(history):
     flipped = F.expr("IF(game_date >= '2026-03-09', 1 - actual_result, actual_result)")
     original = walk_forward(features, NBA, QUICK)
     altered = walk_forward(features.withColumn("actual_result", flipped), NBA, QUICK)
-    assert values(original.select("week_start", "history_rows").distinct(), "week_start", "history_rows") == [
+    assert sorted(set(values(original, "week_start", "history_rows"))) == [
         (date(2026, 3, 9), 4200),
         (date(2026, 3, 16), 8400),
     ]
-    assert brute_force.roc_auc(original.toPandas(), "model_prob") > 0.75
+    assert roc_auc(original.toPandas(), "model_prob") > 0.75
     assert_same_rows(
         *(
             rows.where("week_start = '2026-03-09'").select("player_id", "model_prob")

@@ -39,7 +39,7 @@ def test_dated_snapshots_are_added_once_and_undated_ones_always(spark):
     ddl, keys = "book string, last_update timestamp_ntz, step int", ["book", "last_update"]
     held, new = datetime(2026, 4, 1), datetime(2026, 4, 2)
     stored = small_frame(spark, [("a", held, 0), ("a", held, 0), ("a", None, 0)], ddl)
-    batch = [("a", held), ("a", new), ("a", new), ("a", None), ("a", None), (None, new), (None, new)]
+    batch = [("a", held)] + [("a", new)] * 2 + [("a", None)] * 2 + [(None, new)] * 2
     batch = small_frame(spark, [(*row, step) for step, row in enumerate(batch)], ddl)
     assert values(keyed.new_snapshots(stored, batch, keys, ["step"]), "step") == [1, 3, 4, 5, 6]
 
@@ -77,7 +77,8 @@ def test_sliced_windows_equal_plain_ones(lopsided, as_on_a_cluster):
 
 
 def test_a_lookup_splits_a_hot_key(spark, as_on_a_cluster):
-    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 4 > 0, 0, id) AS key", "md5(string(id))")
+    ids = spark.range(0, 40_000, 1, 8)
+    rows = ids.selectExpr("IF(id % 4 > 0, 0, id) AS key", "md5(string(id))")
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",

@@ -10,6 +10,7 @@ from lineflow.sports import MLB, NBA
 from tests.support import NOON, assert_same_rows, frame, store, values
 
 RUN_TIME = datetime(2026, 4, 12, 15, 20)
+GRADE = ("action", "actual_result", "actual_stat_value")
 PICK = {
     "player_name": "Abo Keth",
     "prop_type": "player_points",
@@ -83,7 +84,7 @@ def test_settling_basketball_picks(house):
     ]
     store(house, tables.RECOMMENDATIONS, rows, **PICK)
     after = settle_picks(house, NBA, RUN_TIME)
-    assert values(after, "rec_id", "action", "actual_result", "actual_stat_value", "settled_at") == [
+    assert values(after, "rec_id", *GRADE, "settled_at") == [
         (1, "settled", True, 27, RUN_TIME),
         (2, "settled", False, 27, RUN_TIME),
         (3, "unchanged", None, None, None),
@@ -108,14 +109,15 @@ def test_a_doubleheader_is_decided_by_its_first_game_and_baseball_picks_never_ex
     store(house, tables.BATTER_LOGS, logs, player_id=7, season="2026", game_date=april(11))
     batter = PICK | {"sport": "MLB", "prop_type": "batter_hits", "line": 0.5}
     store(house, tables.RECOMMENDATIONS, [{}, {"game_date": april(1)}], **batter)
-    assert values(settle_picks(house, MLB, RUN_TIME), "action", "actual_result", "actual_stat_value") == [
+    assert values(settle_picks(house, MLB, RUN_TIME), *GRADE) == [
         ("settled", False, 3),
         ("unchanged", None, None),
     ]
 
 
 def test_replacing_a_slate_leaves_other_dates_and_sports(spark, house):
-    store(house, tables.RECOMMENDATIONS, [{}, {}, {"sport": "MLB"}, {"game_date": april(1)}], **PICK)
+    stored = [{}, {}, {"sport": "MLB"}, {"game_date": april(1)}]
+    store(house, tables.RECOMMENDATIONS, stored, **PICK)
     batch = picks_of(spark, [{"rec_id": 9}])
     for replacement in (batch, batch, batch.limit(0)):
         assert values(replace_slates(house, replacement), "rec_id") == [3, 4, 9]

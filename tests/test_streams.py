@@ -59,7 +59,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_pieces_and_a_restart_give_the_batch_result(spark, small_dir, tmp_path, monkeypatch, stream):
+def test_pieces_and_a_restart_change_nothing(spark, small_dir, tmp_path, monkeypatch, stream):
     monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
     table, statement = STREAMS[stream]
     with Warehouse(spark, tmp_path / "warehouse", source=small_dir).transaction() as house:
@@ -87,8 +87,9 @@ def deliver_one_by_one(spark, inbox: Path, calls: list[dict], run: Callable[[],
 
 def test_an_old_poll_delivered_late_sets_only_what_the_first_listing_sets(spark, house, tmp_path):
     store(house, tables.GAMES, [{"game_id": "stored", "nba_game_id": "007"}])
+    names = ("new", "stored")
     calls = [
-        call("events", [event(game, home_team=age, sport_key=age) for game in ("new", "stored")], at)
+        call("events", [event(name, home_team=age, sport_key=age) for name in names], at)
         for age, at in (("newer", 5), ("older", 0))
     ]
     inbox = tmp_path / "inbox"
@@ -112,12 +113,8 @@ def test_batting_lines_wait_for_their_schedule_and_yield_to_earlier_ones(spark,
     ]
     inbox = tmp_path / "inbox"
     steps = deliver_one_by_one(spark, inbox, calls, lambda: loads.stream_batter_logs(house, inbox))
-    assert [values(added.selectExpr("hits", "day(game_date) AS day"), "hits", "day") for added in steps] == [
-        [],
-        [(2, 10)],
-        [(1, 10)],
-        [(1, 9)],
-    ]
+    seen = [[(line.hits, line.game_date.day) for line in added.collect()] for added in steps]
+    assert seen == [[], [(2, 10)], [(1, 10)], [(1, 9)]]
     assert values(house.read(tables.BATTER_LOGS), "player_id", "hits") == [(7, 1), (8, 0)]
     assert values(house.read(tables.QUARANTINE), "entity_id") == ["9"]
 

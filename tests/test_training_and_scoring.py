@@ -16,7 +16,7 @@ from lineflow.queries import models
 from lineflow.queries.features_sql import MLB_FEATURES_BACKFILL, NBA_FEATURES_BACKFILL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, NBA
-from tests import brute_force
+from tests.brute_force import roc_auc
 from tests.support import assert_same_rows, duck, values
 
 TODAY = date(2026, 4, 12)
@@ -52,7 +52,7 @@ def test_trained_models_fit_at_least_as_well_as_the_market(spark, odd_dir, query
         assert rows["model_prob"].between(0, 1).all()
         seen = rows[~rows["is_validation"]].dropna(subset="implied_prob_over")
         assert seen["game_date"].max() < rows.loc[rows["is_validation"], "game_date"].min()
-        assert brute_force.roc_auc(seen, "raw_prob") >= brute_force.roc_auc(seen, "implied_prob_over")
+        assert roc_auc(seen, "raw_prob") >= roc_auc(seen, "implied_prob_over")
 
 
 def test_only_promoted_versions_score(spark, odd_dir, tmp_path):
@@ -85,7 +85,7 @@ def test_only_promoted_versions_score(spark, odd_dir, tmp_path):
     assert after.select("rec_id").distinct().count() == after.count()
 
 
-def test_a_stopped_morning_resumes_at_the_stage_that_failed(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(stop_at: tuple[object, str]):
         def stop(*_):
             raise InterruptedError
