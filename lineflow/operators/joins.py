@@ -35,6 +35,11 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, present, keys).withColumn(flag, F.isnotnull(flag))
 
 
+def not_before(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``history`` from the batch's least ``column`` on. The scan skips older files' data."""
+    return history.where(F.col(column) >= batch.select(F.min(column)).scalar())
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` is not in ``wanted`` before any shuffle, if ``wanted`` is small.
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.operators.joins import not_before
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by ``order``."""
@@ -73,21 +75,17 @@ def new_snapshots(
     shuffle, and stored rows older than the whole batch are skipped by the scan.
     """
     complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    oldest = batch.select(F.min("last_update")).scalar()
-    held = stored.where(F.col("last_update") >= oldest).select(*keys).distinct()
+    held = not_before(stored, batch, "last_update").select(*keys).distinct()
     fresh = new_rows(held, batch.where(complete), keys, order)
     return fresh.unionByName(batch.where(f"NOT ({complete})"))
 
 
-def with_serial_ids(
-    rows: DataFrame, stored: DataFrame, serial_id: str, order: Sequence[str]
-) -> DataFrame:
-    """Give ``rows`` ids above all stored ones that rise with ``order``, which must have no ties.
+def with_serial_ids(rows: DataFrame, serial_id: str, above: int, order: Sequence[str]) -> DataFrame:
+    """Give ``rows`` ids greater than ``above`` that rise with ``order``, which must have no ties.
 
     The ids have gaps, so no task needs to know how many rows the others hold.
     """
-    highest = stored.select(F.coalesce(F.max(serial_id), F.lit(0))).scalar()
-    return rows.orderBy(*order).withColumn(serial_id, highest + 1 + F.monotonically_increasing_id())
+    return rows.orderBy(*order).withColumn(serial_id, F.monotonically_increasing_id() + (above + 1))
 
 
 def _rest(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -49,10 +49,27 @@ def set_aside_unreadable(house: Warehouse, raw: DataFrame, endpoints: Collection
     set_aside(house, RAW_RESPONSES, raw_log.unreadable(raw, endpoints), "endpoint")
 
 
+def numbered(house: Warehouse, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give ``rows`` the table's next serial ids, which are its first column.
+
+    The highest id seen is noted, so that the next search for it can skip all older files.
+    """
+    serial_id, noted = next(iter(table.types)), house.marks.get(_id_mark(table), 0)
+    newer = house.read(table).where(F.col(serial_id) > noted)
+    house.marks[_id_mark(table)] = highest = newer.agg(F.max(serial_id)).first()[0] or noted
+    return with_serial_ids(rows, serial_id, highest, order)
+
+
+def start_over(house: Warehouse, table: Table) -> None:
+    """Empty a table and let its serial ids begin again."""
+    house.clear(table)
+    if _id_mark(table) in house.marks:
+        house.marks[_id_mark(table)] = 0
+
+
 def append_in_arrival_order(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``rows`` under new serial ids, which are the table's first column."""
-    serial_id = next(iter(table.types))
-    return house.append(table, with_serial_ids(rows, house.read(table), serial_id, ARRIVAL))
+    """Add ``rows`` under new serial ids and return them as written."""
+    return house.append(table, numbered(house, table, rows, ARRIVAL))
 
 
 def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -64,3 +81,7 @@ def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 def report_once(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Add the rows of a report whose keys it does not hold yet."""
     return house.append(table, rows.join(house.read(table), list(table.key), "left_anti"))
+
+
+def _id_mark(table: Table) -> str:
+    return f"highest id seen in {table.name}"

@@ -19,7 +19,7 @@ def replay_raw_log(house: Warehouse) -> DataFrame:
     with house.transaction():
         raw = house.read(tables.RAW_RESPONSES)
         for table in (*tables.NORMALIZED, tables.LOADED_RESPONSES, tables.QUARANTINE):
-            house.clear(table)
+            intake.start_over(house, table)
         run_together(
             house.spark,
             lambda: _replay_markets(house, raw),

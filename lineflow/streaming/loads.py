@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.operators.joins import matching
-from lineflow.operators.keyed import (
-    first_per_key,
-    net_changes,
-    new_snapshots,
-    upsert,
-    with_serial_ids,
-)
+from lineflow.operators.keyed import first_per_key, net_changes, upsert
 from lineflow.operators.resolution import fill_player_ids
 from lineflow.plans import intake, markets, rosters
 from lineflow.session import materialize, run_together
@@ -18,7 +12,7 @@ from lineflow.sources import market_feed, mlb_feed
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, SPORTS, endpoints
-from lineflow.streaming.runner import Pace, current_rows, follow, record_changes, run_stream
+from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
 from lineflow.tables import (
     BATTER_LOGS,
     GAMES,
@@ -33,7 +27,7 @@ from lineflow.tables import (
 )
 
 
-def stream_odds(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_odds(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Append game quotes to the odds log, each dated snapshot once, and return the log.
 
     The log itself tells which snapshots were seen, so a repeat is caught however late it comes
@@ -41,16 +35,14 @@ def stream_odds(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFra
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        quotes = materialize(markets.not_yet_loaded(house, ODDS, batch))
-        fresh = new_snapshots(house.read(ODDS), quotes, ODDS.key, ARRIVAL)
-        intake.append_in_arrival_order(house, ODDS, fresh)
+        markets.append_odds(house, materialize(batch))
 
-    raw = follow(house.spark, raw_path, RAW_RESPONSES, pace)
-    run_stream(house, "odds", market_feed.game_quotes(raw, endpoints("odds")), append, pace)
+    raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
+    run_stream(house, "odds", market_feed.game_quotes(raw, endpoints("odds")), append, poll)
     return house.read(ODDS)
 
 
-def stream_props(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_props(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Append the player quotes of known games, with known player ids, and return the prop log."""
 
     def append(batch: DataFrame, _: int) -> None:
@@ -58,13 +50,13 @@ def stream_props(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFr
         quotes = fill_player_ids(quotes, house.read(GAMES), house.read(NAME_MAPPINGS))
         markets.load_props(house, quotes.drop("filled"))
 
-    raw = follow(house.spark, raw_path, RAW_RESPONSES, pace)
+    raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     quotes = market_feed.prop_quotes(raw, endpoints("player_props"))
-    run_stream(house, "props", quotes, append, pace)
+    run_stream(house, "props", quotes, append, poll)
     return house.read(PLAYER_PROPS)
 
 
-def stream_games(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep the games current, and return them with the response that last listed each.
 
     The stream's state holds each game's earliest and newest listing, so an old poll that is
@@ -89,16 +81,16 @@ def stream_games(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFr
             lambda: record_changes(house, LISTED_GAMES, changes, batch_id),
         )
 
-    raw = follow(house.spark, raw_path, RAW_RESPONSES, pace)
+    raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     listings = intake.sound(market_feed.event_listings(raw, endpoints("events")))
     newest = [*markets.LISTING_COLUMNS, "response_id"]
     ends = net_changes(listings, GAMES.key, ARRIVAL, newest, set_once=["sport"])
-    run_stream(house, "games", ends, merge, pace)
+    run_stream(house, "games", ends, merge, poll)
     last_listed = current_rows(house, LISTED_GAMES).drop("is_new")
     return house.read(GAMES).join(last_listed, "game_id", "left")
 
 
-def stream_batter_logs(house: Warehouse, raw_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_batter_logs(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Add each known player's first batting line of a finished game, and return the added rows.
 
     Boxscores and schedules may arrive in either order, so both are kept. A batch works out anew
@@ -113,7 +105,7 @@ def stream_batter_logs(house: Warehouse, raw_path: str, pace: Pace = Pace()) ->
         )
         _reload_games(house, listings.select("mlb_game_pk").union(batting.select("mlb_game_pk")))
 
-    run_stream(house, "batter_logs", follow(house.spark, raw_path, RAW_RESPONSES, pace), load, pace)
+    run_stream(house, "batter_logs", follow(house.spark, raw_path, RAW_RESPONSES, poll), load, poll)
     return house.read(BATTER_LOGS).where("streamed")
 
 
@@ -127,7 +119,7 @@ def _reload_games(house: Warehouse, mentioned: DataFrame) -> None:
     lines = lines.join(stored, stored.columns, "left_anti")
     players = rosters.of_sport(house, PLAYERS, MLB)
     lines = materialize(intake.require_parent(lines, players, ["player_id"], "unknown_player"))
-    fresh = with_serial_ids(intake.sound(lines), house.read(BATTER_LOGS), "log_id", ARRIVAL)
+    fresh = intake.numbered(house, BATTER_LOGS, intake.sound(lines), ARRIVAL)
     outdated = logs.where("streamed")
 
     def exchange(rows: DataFrame) -> DataFrame:

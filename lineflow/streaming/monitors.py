@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame
 from lineflow.operators.lines import prop_line_movement
 from lineflow.operators.quality import hourly_quotes
 from lineflow.sources.warehouse import Warehouse
-from lineflow.streaming.runner import Pace, current_rows, follow, record_changes, run_stream
+from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
 from lineflow.tables import CURRENT_LINES, HOURLY_QUOTES, PLAYER_PROPS, Table
 
 
-def stream_current_lines(house: Warehouse, props_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_current_lines(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep the opening and current line of every prop series, and return them."""
-    series = prop_line_movement(follow(house.spark, props_path, PLAYER_PROPS, pace))
+    series = prop_line_movement(follow(house.spark, props_path, PLAYER_PROPS, poll))
     so_far = {f"closing_{name}": f"current_{name}" for name in ("line", "price", "prob")}
-    return _maintain(house, CURRENT_LINES, series.withColumnsRenamed(so_far), pace)
+    return _maintain(house, CURRENT_LINES, series.withColumnsRenamed(so_far), poll)
 
 
-def stream_hourly_quotes(house: Warehouse, props_path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_hourly_quotes(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep each bookmaker's volume, unresolved names and delays per hour, and return them."""
-    hours = hourly_quotes(follow(house.spark, props_path, PLAYER_PROPS, pace))
-    return _maintain(house, HOURLY_QUOTES, hours, pace)
+    hours = hourly_quotes(follow(house.spark, props_path, PLAYER_PROPS, poll))
+    return _maintain(house, HOURLY_QUOTES, hours, poll)
 
 
-def _maintain(house: Warehouse, table: Table, aggregate: DataFrame, pace: Pace) -> DataFrame:
-    run_stream(house, table.name, aggregate, partial(record_changes, house, table), pace)
+def _maintain(house: Warehouse, table: Table, aggregate: DataFrame, poll: Poll) -> DataFrame:
+    run_stream(house, table.name, aggregate, partial(record_changes, house, table), poll)
     return current_rows(house, table)

@@ -46,7 +46,7 @@ def test_dated_snapshots_are_added_once_and_undated_ones_always(spark):
 
 def test_serial_ids_rise_with_the_order_above_stored_ones(spark, as_on_a_cluster):
     rows = spark.range(500).selectExpr("hash(id) AS step")
-    numbered = keyed.with_serial_ids(rows, spark.range(41), "id", ["step"])
+    numbered = keyed.with_serial_ids(rows, "id", 40, ["step"])
     ids = [serial for _, serial in values(numbered, "step", "id")]
     assert ids == sorted(set(ids)) and ids[0] == 41
 

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order, the batches and the restarts."""
 
+import json
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -18,12 +19,12 @@ from lineflow.queries import streams_sql
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import NBA
 from lineflow.streaming import loads, monitors, picks, runner
-from lineflow.streaming.runner import Pace
+from lineflow.streaming.runner import Poll
 from tests.payloads import boxscore, call, event, schedule
 from tests.support import assert_same_rows, duck, frame, store, values
 
 TODAY = date(2026, 4, 12)
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Poll(files_per_batch=1)
 
 
 def deliver_in_pieces(path: str, inbox: Path, run: Callable[[], DataFrame]) -> DataFrame:
@@ -43,8 +44,8 @@ def deliver_in_pieces(path: str, inbox: Path, run: Callable[[], DataFrame]) -> D
     return run()
 
 
-def stream_settlements(house: Warehouse, path: str, pace: Pace) -> DataFrame:
-    return picks.stream_settlements(house, path, TODAY, pace)
+def stream_settlements(house: Warehouse, path: str, poll: Poll) -> DataFrame:
+    return picks.stream_settlements(house, path, TODAY, poll)
 
 
 STREAMS = {
@@ -100,6 +101,14 @@ def test_an_old_poll_delivered_late_sets_only_what_the_first_listing_sets(spark,
     ]
 
 
+def test_landed_json_lines_can_be_streamed(house, tmp_path):
+    landed = call("events", [event("new")]) | {"response_id": 1, "fetched_at": "2026-04-12T12:00"}
+    # The second line is cut off on purpose.
+    (tmp_path / "calls.json").write_text(json.dumps(landed) + '\n{"response_id": 2')
+    games = loads.stream_games(house, tmp_path / "calls.json", Poll(file_format="json"))
+    assert values(games, "game_id", "last_response_id") == [("new", 1)]
+
+
 def test_batting_lines_wait_for_their_schedule_and_yield_to_earlier_ones(spark, house, tmp_path):
     players = [{"player_id": 7}, {"player_id": 8}]
     store(house, tables.PLAYERS, players, sport="MLB", full_name="Abo Keth")
@@ -126,8 +135,8 @@ def test_a_batch_that_fails_halfway_is_applied_once_on_restart(spark, house, sma
             if fail:
                 raise InterruptedError
 
-        odds = runner.follow(spark, f"{small_dir}/odds.parquet", tables.ODDS, Pace())
-        runner.run_stream(house, "copy", odds, append, Pace())
+        odds = runner.follow(spark, f"{small_dir}/odds.parquet", tables.ODDS, Poll())
+        runner.run_stream(house, "copy", odds, append, Poll())
 
     with pytest.raises(StreamingQueryException):
         run(fail=True)
