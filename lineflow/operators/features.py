@@ -7,7 +7,7 @@ from lineflow.functions.columns import choose, exprs
 from lineflow.functions.dates import game_day
 from lineflow.functions.matchups import is_home
 from lineflow.functions.odds import closing, implied_probability, opening, went_over
-from lineflow.operators.joins import lookup, matching, not_before
+from lineflow.operators.joins import lookup, not_before, prefilter
 from lineflow.operators.trailing import LastGames, trailing_as_of
 from lineflow.session import materialize
 from lineflow.sports import Sport
@@ -58,7 +58,7 @@ def over_series(props: DataFrame, sport: Sport) -> DataFrame:
 
 def player_history(series: DataFrame, logs: DataFrame, sport: Sport) -> DataFrame:
     """Per player and date of ``series``: the form going in, and that day's stats if played."""
-    logs = matching(logs, series, ["player_id"])
+    logs = prefilter(logs, series.select("player_id").distinct(), "player_id")
     recent = not_before(logs, series, "game_date")
     days = series.select(*PLAYER_DAY).distinct()
     days = days.join(_day_stats(recent, sport), list(PLAYER_DAY), "left")

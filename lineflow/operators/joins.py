@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most key values that are ever sent to every executor: some tens of megabytes.
-BROADCAST_KEYS = 500_000
+# The most rows of a few short columns that are sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 
 def lookup(
@@ -40,11 +40,16 @@ def not_before(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return history.where(F.col(column) >= batch.select(F.min(column)).scalar())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows`` and, if they are few, spare the other side of a join its shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` is not in ``wanted`` before any shuffle, if ``wanted`` is small.
 
     Otherwise all rows are kept, so a real join must follow.
     """
-    if wanted.count() > BROADCAST_KEYS:
+    if wanted.count() > BROADCAST_ROWS:
         return rows
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")

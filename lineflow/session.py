@@ -36,29 +36,39 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_SESSION = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# A local JVM does the executors' work too, and compiles many short stages.
+_LOCAL_JVM = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=6"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 _checkpoint_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session suited to the jobs; without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("lineflow").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
-    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("lineflow").config(map=_SESSION)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_JVM if _is_local(master) else {})
+    return apply_defaults(builder.config(map=settings or {}).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the SQL settings that the jobs count on, leaving alone any that are already set."""
     defaults = dict(_DEFAULTS)
-    if _is_local(spark):
+    if _is_local(spark.sparkContext.master):
         cores = str(spark.sparkContext.defaultParallelism)
         defaults |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
     for name, value in defaults.items():
@@ -100,8 +110,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _is_local(master: str) -> bool:
+    return master.startswith("local")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -110,7 +120,7 @@ def _shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
-            if not _is_local(spark):
+            if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="lineflow-")
         if in_use is None:

@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from lineflow.operators.joins import matching
 from lineflow.operators.keyed import first_per_key, net_changes, upsert
-from lineflow.operators.resolution import fill_player_ids
+from lineflow.operators.resolution import with_mapped_ids
 from lineflow.plans import intake, markets, rosters
 from lineflow.session import materialize, run_together
 from lineflow.sources import market_feed, mlb_feed
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
-from lineflow.sports import MLB, SPORTS, endpoints
-from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
+from lineflow.sports import MLB, endpoints
+from lineflow.streaming.runner import (
+    Poll,
+    current_rows,
+    follow,
+    record_changes,
+    run_stream,
+    with_stored_rows,
+)
 from lineflow.tables import (
     BATTER_LOGS,
     GAMES,
@@ -35,10 +42,11 @@ def stream_odds(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFra
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        markets.append_odds(house, materialize(batch))
+        markets.append_odds(house, batch)
 
     raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
-    run_stream(house, "odds", market_feed.game_quotes(raw, endpoints("odds")), append, poll)
+    quotes = market_feed.game_quotes(raw, endpoints("odds"))
+    run_stream(house, "odds", quotes, with_stored_rows(house, append), poll)
     return house.read(ODDS)
 
 
@@ -46,13 +54,12 @@ def stream_props(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
     """Append the player quotes of known games, with known player ids, and return the prop log."""
 
     def append(batch: DataFrame, _: int) -> None:
-        quotes = batch.selectExpr("*", *(f"bigint(NULL) AS {sport.player_id}" for sport in SPORTS))
-        quotes = fill_player_ids(quotes, house.read(GAMES), house.read(NAME_MAPPINGS))
-        markets.load_props(house, quotes.drop("filled"))
+        quotes = with_mapped_ids(batch, house.read(GAMES), house.read(NAME_MAPPINGS))
+        markets.load_props(house, quotes.selectExpr("* EXCEPT (mapped)", "mapped.*"))
 
     raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     quotes = market_feed.prop_quotes(raw, endpoints("player_props"))
-    run_stream(house, "props", quotes, append, poll)
+    run_stream(house, "props", quotes, with_stored_rows(house, append), poll)
     return house.read(PLAYER_PROPS)
 
 
@@ -68,8 +75,7 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
         stored = games.selectExpr("game_id", "sport AS stored_sport", "true AS is_stored")
         listed = current_rows(house, LISTED_GAMES).select("game_id", "is_new")
         changes = (
-            materialize(batch)
-            .join(stored, "game_id", "left")
+            batch.join(stored, "game_id", "left")
             .join(listed, "game_id", "left")
             .withColumn("is_new", F.expr("nvl(is_new, is_stored IS NULL)"))
             .withColumn("sport", F.expr("IF(is_new, sport, stored_sport)"))
@@ -85,7 +91,7 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
     listings = intake.sound(market_feed.event_listings(raw, endpoints("events")))
     newest = [*markets.LISTING_COLUMNS, "response_id"]
     ends = net_changes(listings, GAMES.key, ARRIVAL, newest, set_once=["sport"])
-    run_stream(house, "games", ends, merge, poll)
+    run_stream(house, "games", ends, with_stored_rows(house, merge), poll)
     last_listed = current_rows(house, LISTED_GAMES).drop("is_new")
     return house.read(GAMES).join(last_listed, "game_id", "left")
 

@@ -14,11 +14,7 @@ def spark() -> SparkSession:
     """A session whose time zone is not UTC, so that any dependence on it shows."""
     session = build_session(
         "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
+        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"},
     )
     session.sparkContext.setLogLevel("OFF")
     return session
