@@ -93,7 +93,7 @@ WITH closings AS (
         PARTITION BY g.sport, game_date, player_name, prop_type, bookmaker ORDER BY {CLOSING_FIRST})
 )
 SELECT rec_id, closing_line, closing_prob, (closing_line - line)::DECIMAL(10,2) AS line_gain,
-       IF(line_gain = 0, model_prob - closing_prob::DECIMAL(18,14), NULL)::DECIMAL(6,4)
+       TRY_CAST(IF(line_gain = 0, model_prob - closing_prob::DECIMAL(18,14), NULL) AS DECIMAL(6,4))
            AS closing_edge
 FROM recommendations LEFT JOIN closings USING (sport, game_date, player_name, prop_type, bookmaker)
 """

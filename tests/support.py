@@ -68,7 +68,8 @@ def assert_same_rows(actual, expected) -> None:
     )
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"{list(got)} != {list(wanted)}"
-        assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"
+        differing = {name: value for name, value in wanted.items() if not _close(got[name], value)}
+        assert not differing, f"expected {differing} in {got}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
