@@ -78,8 +78,8 @@ def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     return append_in_arrival_order(house, table, fresh)
 
 
-def report_once(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Add the rows of a report whose keys it does not hold yet."""
+def append_missing(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Add the rows whose keys the table does not hold yet, and return them."""
     return house.append(table, rows.join(house.read(table), list(table.key), "left_anti"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.functions.dates import to_instant
+from lineflow.plans import intake
 from lineflow.session import materialize
 from lineflow.sources import archives, raw_log
 from lineflow.sources.warehouse import Warehouse
@@ -29,8 +30,8 @@ def land_calls(house: Warehouse, folder: str) -> DataFrame:
     is_damaged = F.expr(f"damaged IS NOT NULL OR {incomplete}")
     with house.transaction():
         lines = materialize(raw_log.read_landed_calls(house.spark, folder))
-        calls = lines.where(~is_damaged).join(house.read(RAW_RESPONSES), "response_id", "left_anti")
-        house.append(RAW_RESPONSES, calls)
+        calls = lines.where(~is_damaged).dropDuplicates(list(RAW_RESPONSES.key))
+        intake.append_missing(house, RAW_RESPONSES, calls)
         damaged = lines.where(is_damaged).selectExpr(
             f"'{RAW_RESPONSES.name}' AS target",
             "'damaged_line' AS reason",

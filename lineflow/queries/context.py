@@ -1,5 +1,6 @@
 """Where queries read and write, and the example day that they run on by default."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from lineflow.tables import GAMES, PLAYER_PROPS, Table
 RUN_DATE = date(2026, 4, 12)
 NBA_SEASON = "2025-26"
 
+_log = logging.getLogger(__name__)
+
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Some tables of ``data_dir``."""
@@ -23,7 +26,9 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
 
 def trial_warehouse(spark: SparkSession, data_dir: str | None) -> Warehouse:
     """A new warehouse that starts from the tables of ``data_dir``, or from none."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), source=data_dir)
+    house = Warehouse(spark, scratch_folder(spark, "warehouse"), source=data_dir)
+    _log.info("This trial run writes its tables to %s", house.location)
+    return house
 
 
 def with_feature_store(spark: SparkSession, data_dir: str, sport: Sport) -> Warehouse:

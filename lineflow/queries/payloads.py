@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineflow.queries.context import read
-from lineflow.session import materialize
+from lineflow.plans import mlb_stats
+from lineflow.queries.context import read, trial_warehouse
 from lineflow.sources import market_feed, mlb_feed, nba_feed, raw_log
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sports import endpoints
@@ -43,10 +43,11 @@ def mlb_final_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlb_batter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One batting line per player and finished game."""
-    (raw,) = read(spark, data_dir, RAW_RESPONSES)
-    games = materialize(mlb_feed.final_games(raw))
-    mlb_feed.require_boxscores(games)
+    """One batting line per player and finished game; games without a boxscore are reported."""
+    with trial_warehouse(spark, data_dir).transaction() as house:
+        raw = house.read(RAW_RESPONSES)
+        games = mlb_stats.checked_games(mlb_feed.final_games(raw))
+        mlb_stats.report_missing_boxscores(house, games)
     return mlb_feed.batter_lines(mlb_feed.batting_entries(raw), games).drop(*ARRIVAL)
 
 

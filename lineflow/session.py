@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 _DEFAULTS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A checkpoint keeps its plan's inflated size estimate, which makes Spark build these filters
+    # from the larger side. Joins that gain from one count their keys and filter for themselves.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketches per bookmaker or prop type and day are a few hundred groups; do not sort for those.
@@ -30,9 +33,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On one machine, opening and listing files is cheap, and small files should still use all cores.
+# On one machine, opening and listing files is cheap, and small data should still use all cores.
 _LOCAL_DEFAULTS = {
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 

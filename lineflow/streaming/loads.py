@@ -12,14 +12,7 @@ from lineflow.sources import market_feed, mlb_feed
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, endpoints
-from lineflow.streaming.runner import (
-    Poll,
-    current_rows,
-    follow,
-    record_changes,
-    run_stream,
-    with_stored_rows,
-)
+from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
 from lineflow.tables import (
     BATTER_LOGS,
     GAMES,
@@ -42,11 +35,11 @@ def stream_odds(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFra
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        markets.append_odds(house, batch)
+        markets.append_odds(house, materialize(batch))
 
     raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     quotes = market_feed.game_quotes(raw, endpoints("odds"))
-    run_stream(house, "odds", quotes, with_stored_rows(house, append), poll)
+    run_stream(house, "odds", quotes, append, poll)
     return house.read(ODDS)
 
 
@@ -59,7 +52,7 @@ def stream_props(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
 
     raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     quotes = market_feed.prop_quotes(raw, endpoints("player_props"))
-    run_stream(house, "props", quotes, with_stored_rows(house, append), poll)
+    run_stream(house, "props", quotes, append, poll)
     return house.read(PLAYER_PROPS)
 
 
@@ -71,6 +64,9 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        if batch.isEmpty():
+            return
         games = house.read(GAMES)
         stored = games.selectExpr("game_id", "sport AS stored_sport", "true AS is_stored")
         listed = current_rows(house, LISTED_GAMES).select("game_id", "is_new")
@@ -91,7 +87,7 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
     listings = intake.sound(market_feed.event_listings(raw, endpoints("events")))
     newest = [*markets.LISTING_COLUMNS, "response_id"]
     ends = net_changes(listings, GAMES.key, ARRIVAL, newest, set_once=["sport"])
-    run_stream(house, "games", ends, with_stored_rows(house, merge), poll)
+    run_stream(house, "games", ends, merge, poll)
     last_listed = current_rows(house, LISTED_GAMES).drop("is_new")
     return house.read(GAMES).join(last_listed, "game_id", "left")
 
