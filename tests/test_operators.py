@@ -170,7 +170,8 @@ def test_greedy_matching_equals_taking_pairs_one_by_one(spark):
     assert matched(spark, left, right, options) == expected
 
 
-def test_greedy_matching_pairs_off_a_hot_class(spark, as_on_a_cluster):
-    options = {(0, 0): 0, (0, 1): 0}
-    pairs = matched(spark, [0] * 3000, [0, 1] * 1000, options, class_rows_per_task=100)
-    assert pairs == {item: item for item in range(2000)}
+def test_greedy_matching_pairs_off_hot_classes_of_either_side(spark, as_on_a_cluster):
+    left, right = [2, 3] * 500 + [0] * 3000, [2] * 1000 + [0, 1] * 1000
+    options = dict.fromkeys([(0, 0), (0, 1), (2, 2), (3, 2)], 0)
+    pairs = matched(spark, left, right, options, class_rows_per_task=100)
+    assert pairs == {item: item for item in range(3000)}
