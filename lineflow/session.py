@@ -58,6 +58,8 @@ _LOCAL_JVM = {
     ),
 }
 
+_ACTIONS_AT_ONCE = 8
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -102,7 +104,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
