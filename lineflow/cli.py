@@ -56,6 +56,7 @@ JOBS: dict[str, Callable] = {
     "migrate-picks": upkeep.migrate_picks,
     "migrate-game-times": upkeep.migrate_game_times,
     "compact": upkeep.compact,
+    "unused-folders": upkeep.unused_folders,
     "show": Warehouse.read,
     "stream-odds": loads.stream_odds,
     "stream-props": loads.stream_props,
@@ -82,7 +83,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(truncate=40)
+        result.show(truncate=200)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -28,19 +28,21 @@ def backfill_features(
     date_from: date | None = None,
     date_to: date | None = None,
     refresh_unlabelled: bool = False,
+    rebuild_from: date = date.max,
 ) -> DataFrame:
     """Build all dates of a range that the store lacks, in one pass over the history.
 
     A date that was built before its games were played has no labels; ``refresh_unlabelled`` builds
-    such dates again. Returns every calendar date of the range with what happened to it.
+    such dates again. Dates from ``rebuild_from`` on are built again in any case, as after late logs
+    or corrected mappings. Returns every calendar date of the range with what happened to it.
     """
     in_range = within("game_date", date_from, date_to)
     with house.transaction():
-        held = {day for (day,) in house.partitions(sport.features)}
+        held = {date.fromisoformat(day) for (day,) in house.partitions(sport.features)}
         if held and refresh_unlabelled:
             labelled = labelled_features(house, sport).where(in_range).select("game_date")
-            held = {day.isoformat() for (day,) in labelled.distinct().collect()}
-        is_held = F.col("game_date").cast("string").isin(sorted(held))
+            held = {day for (day,) in labelled.distinct().collect()}
+        is_held = F.col("game_date").isin([day for day in held if day < rebuild_from])
         _build(house, sport, in_range & ~is_held)
 
     counts = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lineflow.functions.dates import to_instant
 from lineflow.plans import intake
-from lineflow.session import materialize
+from lineflow.session import materialize, small_frame
 from lineflow.sources import archives, raw_log
 from lineflow.sources.warehouse import Warehouse
 from lineflow.tables import (
@@ -58,3 +58,8 @@ def compact(house: Warehouse, table: Table) -> DataFrame:
     """Rewrite a table as one write. It then no longer depends on the warehouse's source."""
     with house.transaction():
         return house.replace(table, house.read(table))
+
+
+def unused_folders(house: Warehouse, table: Table) -> DataFrame:
+    """List the folders that a table no longer needs. Remove them only while nothing is running."""
+    return small_frame(house.spark, zip(house.unused_folders(table)), "folder string")

@@ -84,6 +84,11 @@ class Warehouse:
         """How many separate writes the table's own rows lie in."""
         return len({folder.split("/")[0] for folder in self._contents(table).folders})
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that were superseded or never committed."""
+        root, used = f"{self.location}/{table.name}", set(self._contents(table).folders)
+        return [f"{root}/{name}" for name in self._folders_of(table, "write=*") if name not in used]
+
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
         """Publish everything written inside at once, or nothing if it fails. May be nested.
@@ -191,8 +196,11 @@ class Warehouse:
         # Rebalancing gathers each small partition in one file and spreads a hot one over many.
         rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(path)
-        written = self._folder.matching(f"{table.name}/{folder}" + "/*=*" * len(table.partition_by))
-        return [found.removeprefix(f"{table.name}/") for found in written]
+        return self._folders_of(table, folder)
+
+    def _folders_of(self, table: Table, writes: str) -> list[str]:
+        found = self._folder.matching(f"{table.name}/{writes}" + "/*=*" * len(table.partition_by))
+        return [name.removeprefix(f"{table.name}/") for name in found]
 
     def _swap(self, table: Table, partitions: set[Partition], folders: list[str]) -> None:
         with self._lock:

@@ -59,6 +59,10 @@ def test_a_backfill_builds_only_missing_dates(quoted):
     refreshed = backfill_features(quoted, NBA, refresh_unlabelled=True).where("feature_rows = 1")
     assert values(refreshed, "date_status", "labelled_rows") == [("skipped", 1), ("written", 1)]
 
+    store_points(quoted, {10: 1, 12: 2})
+    backfill_features(quoted, NBA, rebuild_from=march(12))
+    assert values(quoted.read(NBA.features), "actual_stat_value") == [2, 25]
+
 
 def test_a_doubleheader_is_summed(quoted):
     over = {"outcome": "Over", "prop_type": "batter_hits", "mlb_player_id": 7}

@@ -96,7 +96,7 @@ def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_pat
             return morning.morning_run(house, "2025-26", TODAY, QUICK)
 
     with pytest.raises(InterruptedError):
-        run(stop_at=(feature_store, "daily_features"))
+        run(stop_at=(feature_store, "backfill_features"))
     outcomes = morning.stage_outcomes(Warehouse(spark, tmp_path), TODAY)
     assert list(outcomes.values()) == ["succeeded", "succeeded", "failed", "not run", "not run"]
     assert Warehouse(spark, tmp_path).read(NBA.features).isEmpty()
