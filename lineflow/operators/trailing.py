@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.functions.columns import exprs
+
 
 class LastGames(NamedTuple):
     """An SQL aggregate of a log column over the last ``games`` logs; a null holds its place."""
@@ -28,37 +30,30 @@ def trailing_as_of(
 
     Only the last few logs of a date can matter to later dates, and Spark discards the others
     before it shuffles. So however many logs a key has, its timeline is bounded by the calendar.
-    Days and logs share that timeline, and each day takes the state that the last log left.
+    Days and logs share that timeline, and each day aggregates the logs just before it.
     """
     deepest = max(measure.games for measure in measures.values())
-    in_order = ", ".join(order)
     backwards = ", ".join(f"{name} DESC" for name in order)
     read = ", ".join(sorted({measure.column for measure in measures.values()}))
     recent = logs.selectExpr(
         key,
         "game_date",
-        f"struct({in_order}) AS _order",
-        f"struct({read}) AS _log",
+        f"struct(game_date, {read}) AS _log",
         f"row_number() OVER (PARTITION BY {key}, game_date ORDER BY {backwards}) AS _age",
     ).where(f"_age <= {deepest}")
-    timeline = days.unionByName(recent.drop("_age"), allowMissingColumns=True)
 
-    # Here the days sort behind all logs, so that they take no place in a log's frame.
-    logs_first = f"PARTITION BY {key} ORDER BY _log IS NULL, game_date, _order"
-    values = ", ".join(
-        f"{aggregate}(_log.{column}) OVER ({logs_first} ROWS {games - 1} PRECEDING) AS {name}"
+    # A day has no age, so it sorts ahead of its own date's logs.
+    timeline = f"PARTITION BY {key} ORDER BY game_date, _age DESC NULLS FIRST"
+    earlier = (f"lag(_log, {back + 1}) IGNORE NULLS OVER ({timeline})" for back in range(deepest))
+    figures = (
+        f"{aggregate}(IF(_back < {games}, _log.{column}, NULL)) AS {name}"
         for name, (aggregate, column, games) in measures.items()
     )
-    after_game = f"IF(_log IS NULL, NULL, struct(game_date AS _played, {values}))"
-    # Here a day sorts ahead of its own date's logs.
-    by_date = f"PARTITION BY {key} ORDER BY game_date, _order NULLS FIRST ROWS UNBOUNDED PRECEDING"
     return (
-        timeline.withColumn("_state", F.expr(after_game))
-        .withColumn("_state", F.expr(f"last(_state) IGNORE NULLS OVER ({by_date})"))
+        days.unionByName(recent, allowMissingColumns=True)
+        .withColumn("_earlier", F.expr(f"array({', '.join(earlier)})"))
         .where("_log IS NULL")
-        .selectExpr(
-            *days.columns,
-            *(f"_state.{name} AS {name}" for name in measures),
-            "datediff(game_date, _state._played) AS rest_days",
-        )
+        .selectExpr(*days.columns, "posexplode(_earlier) AS (_back, _log)")
+        .groupBy(*days.columns)
+        .agg(*exprs(*figures, "datediff(game_date, max(_log.game_date)) AS rest_days"))
     )
