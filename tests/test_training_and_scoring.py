@@ -87,7 +87,7 @@ def test_only_promoted_versions_score(spark, odd_dir, tmp_path):
 
 def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(stop_at: tuple[object, str]):
-        def stop(*_):
+        def stop(*_, **__):
             raise InterruptedError
 
         with monkeypatch.context() as patch:
