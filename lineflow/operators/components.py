@@ -1,39 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.operators.joins import lookup
+from lineflow.operators.joins import BROADCAST_ROWS, lookup
 from lineflow.session import materialize
 
+_LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``links`` (``node``, ``other``) with its ``component``.
 
-    In every step a node merges into the neighbour with the lowest hash. Because the hash changes
-    from step to step, the graph shrinks by a constant share even along a chain, and the steps
-    number about the logarithm of the largest component. Nodes linked only to themselves are left
-    out.
+    In every step a node merges into the neighbour with the lowest hash. A hash serves two steps,
+    which is enough to finish a star. Because it then changes, the graph shrinks by a constant
+    share even along a chain, and the steps number about the logarithm of the largest component.
+    A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
     links, steps = materialize(links.where("node != other")), []
-    while not links.isEmpty():
-        ends = links.selectExpr("explode(array(node, other)) AS end", "node", "other")
-        node, other = (
-            F.struct(F.xxhash64(F.lit(len(steps)), name).alias("hash"), F.col(name).alias("id"))
-            for name in ("node", "other")
+    while count := links.count():
+        seed, tasks = F.lit(len(steps) // 2), ceil(count / _LINKS_PER_TASK)
+        node_is_lower = F.xxhash64(seed, "node") < F.xxhash64(seed, "other")
+        links = links.coalesce(tasks)
+        ends = links.select(
+            F.explode(F.array("node", "other")).alias("end"),
+            F.when(node_is_lower, F.col("node")).otherwise(F.col("other")).alias("lower"),
         )
-        lowest = ends.groupBy("end").agg(F.min(F.least(node, other)).alias("lowest"))
-        merges = materialize(lowest.selectExpr("end AS node", "lowest.id AS component"))
-        steps.append(merges)
-        links = _relabel(_relabel(links, "node", merges), "other", merges)
-        links = materialize(links.where("node != other").distinct())
-
-    labels = steps.pop() if steps else links.selectExpr("node", "other AS component")
-    for merges in reversed(steps):
-        labels = _relabel(merges, "component", labels)
+        lowest = F.min_by("lower", F.xxhash64(seed, "lower")).alias("component")
+        merges = materialize(ends.groupBy(F.col("end").alias("node")).agg(lowest).coalesce(tasks))
+        steps.append((merges, few := 2 * count <= BROADCAST_ROWS))
+        links = _relabel(_relabel(links, "node", merges, few), "other", merges, few)
+        links = materialize(links.where("node != other").distinct().coalesce(tasks))
+
+    labels, few = steps.pop() if steps else (links.selectExpr("node", "other AS component"), True)
+    for merges, merges_are_few in reversed(steps):
+        labels, few = _relabel(merges, "component", labels, few), merges_are_few
     return labels
 
 
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    found = lookup(rows, labels.selectExpr(f"node AS {name}", "component AS _label"), [name])
+def _relabel(rows: DataFrame, name: str, labels: DataFrame, few: bool) -> DataFrame:
+    labels = labels.selectExpr(f"node AS {name}", "component AS _label")
+    found = lookup(rows, F.broadcast(labels) if few else labels, [name])
     return found.withColumn(name, F.coalesce("_label", name)).drop("_label")

@@ -15,9 +15,8 @@ from pyspark.sql.types import StructType
 _DEFAULTS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A checkpoint keeps its plan's inflated size estimate, which makes Spark build these filters
-    # from the larger side. Joins that gain from one count their keys and filter for themselves.
-    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Python workers hold several arrays per batch, so batches of long texts must stay small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketches per bookmaker or prop type and day are a few hundred groups; do not sort for those.
