@@ -1,4 +1,4 @@
-"""Boosted trees as plain arrays, which tasks grow and evaluate a whole batch at a time."""
+"""Boosted trees as plain arrays, which fit in a table row and score a whole batch at a time."""
 
 from dataclasses import dataclass
 
@@ -7,11 +7,6 @@ import numpy as np
 # An input that is still missing after filling takes this value, below all real ones.
 MISSING = -1e30
 
-_BINS = 128
-_L2_PENALTY = 1.0
-# A leaf holds at least this share of its tree's weight.
-_MIN_LEAF_SHARE = 0.002
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -41,12 +36,12 @@ class Forest:
     gains: np.ndarray
 
     @classmethod
-    def unsplit(cls, settings: Boosting, inputs: int, base_margin: float = 0.0) -> "Forest":
+    def unsplit(cls, settings: Boosting, inputs: int) -> "Forest":
         """A forest in which no node splits yet."""
         inner = (settings.trees, 2**settings.depth - 1)
         return cls(
             settings.depth,
-            base_margin,
+            0.0,
             np.zeros(inner, dtype=np.int32),
             np.full(inner, np.inf),
             np.zeros((settings.trees, 2**settings.depth)),
@@ -86,64 +81,4 @@ class Forest:
             for _ in range(self.depth):
                 nodes = 2 * nodes + 1 + (values[starts + tested[nodes]] > thresholds[nodes])
             margins += leaves[nodes - len(thresholds)]
-        return _sigmoid(margins)
-
-
-def grow_forest(inputs: np.ndarray, labels: np.ndarray, settings: Boosting) -> Forest:
-    """Newton boosting of the log loss on quantile histograms. Row order does not matter."""
-    order = np.lexsort([labels, *inputs.T])
-    inputs, labels = inputs[order], labels[order]
-    count, width = inputs.shape
-    cuts = np.quantile(inputs, np.arange(1, _BINS) / _BINS, axis=0, method="lower").T
-    bins = np.stack([np.searchsorted(cut, values) for cut, values in zip(cuts, inputs.T)])
-
-    prior = (labels.sum() + 1) / (count + 2)
-    forest = Forest.unsplit(settings, width, float(np.log(prior / (1 - prior))))
-    margins, rows = np.full(count, forest.base_margin), np.arange(count)
-    random = np.random.default_rng(settings.seed)
-    for tree in range(settings.trees):
-        chance, drawn = _sigmoid(margins), random.random(count) < settings.row_share
-        slope, curve = (chance - labels) * drawn, chance * (1 - chance) * drawn
-        offered = random.permutation(width)[: max(1, int(width * settings.input_share))]
-        offered_bins, nodes = bins[offered], np.zeros(count, dtype=np.intp)
-        for level in range(settings.depth):
-            which, cut, gain = _best_splits(offered_bins, nodes, 2**level, slope, curve)
-            tested, at_level = offered[which], slice(2**level - 1, 2 ** (level + 1) - 1)
-            forest.split_inputs[tree, at_level] = tested
-            forest.thresholds[tree, at_level] = np.where(gain > 0, cuts[tested, cut], np.inf)
-            np.add.at(forest.gains, tested, gain)
-            last_left = np.where(gain > 0, cut, _BINS)
-            nodes = 2 * nodes + (bins.take((tested * count)[nodes] + rows) > last_left[nodes])
-        slopes, curves = (np.bincount(nodes, of, 2**settings.depth) for of in (slope, curve))
-        forest.leaves[tree] = -settings.learning_rate * slopes / (curves + _L2_PENALTY)
-        margins += forest.leaves[tree][nodes]
-    return forest
-
-
-def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, width: int, slope: np.ndarray, curve: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of ``width`` nodes: the best input, the last bin that goes left, and the gain."""
-    cells = bins + nodes * _BINS
-    slopes, curves = (
-        np.stack([np.bincount(cell, of, width * _BINS) for cell in cells])
-        .reshape(len(bins), width, _BINS)
-        .swapaxes(0, 1)
-        .cumsum(axis=2)
-        for of in (slope, curve)
-    )
-    left = slopes[..., :-1], curves[..., :-1]
-    both = slopes[..., -1:], curves[..., -1:]
-    right = both[0] - left[0], both[1] - left[1]
-    gains = _loss_drop(*left) + _loss_drop(*right) - _loss_drop(*both)
-    heavy_enough = np.minimum(left[1], right[1]) > _MIN_LEAF_SHARE * curve.sum()
-    gains = np.where(heavy_enough & (gains > 0), gains, 0).reshape(width, -1)
-    return *np.divmod(gains.argmax(axis=1), _BINS - 1), gains.max(axis=1)
-
-
-def _loss_drop(slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    return slope**2 / (curve + _L2_PENALTY)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-margins))
+        return 1 / (1 + np.exp(-margins))

@@ -6,14 +6,12 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from lineflow.ml import calibration, inputs, metrics, models, split
-from lineflow.ml.boosting import fit_forests
+from lineflow.ml import boosting, calibration, inputs, metrics, models, split
 from lineflow.ml.scoring import walk_forward
-from lineflow.ml.trees import Boosting, grow_forest
+from lineflow.ml.trees import Boosting
 from lineflow.session import small_frame
 from lineflow.sports import NBA
 from tests.brute_force import isotonic, roc_auc
@@ -109,33 +107,42 @@ def test_training_on_too_little_gives_no_models(history):
     assert set(values(trained.plan, "split_status")) == {"insufficient"}
 
 
-def test_a_forest_does_not_depend_on_row_order():
-    dice = np.random.default_rng(1)
-    rows, labels, order = dice.random((300, 4)), dice.integers(0, 2, 300), dice.permutation(300)
-    forests = grow_forest(rows, labels, QUICK), grow_forest(rows[order], labels[order], QUICK)
-    assert forests[0].to_record() == forests[1].to_record()
+def test_a_model_does_not_depend_on_how_its_rows_are_stored(history, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 100)
+    rows = history.where("player_id < 300")
+    forests = (
+        boosting.fit_forests(stored, {"player_points": 300}, inputs.INPUTS, Boosting(trees=3))
+        for stored in (rows, rows.repartition(5))
+    )
+    assert_same_rows(*forests)
 
 
-def test_a_large_model_is_fitted_by_spark_ml_and_predicts_as_it_does(history):
+def test_a_saved_forest_predicts_as_the_spark_ml_model_does(history):
     names, settings = ["rolling_avg_5g", "rest_days"], Boosting(trees=4, depth=5)
     rows = history.where("player_id < 200")
-    forests = fit_forests(rows, {"player_points": 200}, names, settings, rows_per_task=199)
+    forests = boosting.fit_forests(rows, {"player_points": 200}, names, settings)
     found = models.predict(rows, forests.withColumn("inputs", F.lit(names))).toPandas()
 
-    vectors = rows.withColumn("features", array_to_vector(F.array(*names)))
-    direct = GBTClassifier(
-        labelCol="actual_result",
-        maxIter=4,
-        maxDepth=5,
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
-        seed=42,
-    ).fit(vectors)
-    expected = [row.probability[1] for row in direct.transform(vectors).collect()]
+    direct = boosting.fit_classifier(rows, 1, names, settings)
+    scored = direct.transform(rows.withColumn("features", array_to_vector(F.array(*names))))
+    expected = [row.probability[1] for row in scored.collect()]
     assert found["raw_prob"].tolist() == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_model_keeps_up_with_a_market_that_knows_the_truth(history, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 15_000)
+    many = history.withColumn("copy", F.explode(F.lit(list(range(5))))).withColumns(
+        {"implied_prob_over": F.expr("0.3 + 0.4 * rand(7)"), "rolling_avg_20g": F.rand(80)}
+    )
+    many = many.withColumn("actual_result", F.expr("int(rand(90) < implied_prob_over)"))
+    trained = train(many, Boosting(trees=30))
+    scored = models.predict(trained.rows, trained.models).toPandas()
+    seen, held_out = scored[~scored["is_validation"]], scored[scored["is_validation"]]
+    assert len(held_out) >= 5000
+    assert roc_auc(seen, "raw_prob") >= roc_auc(seen, "implied_prob_over")
+    assert roc_auc(held_out, "raw_prob") >= roc_auc(held_out, "implied_prob_over") - 0.03
+
+
 def test_calibration_equals_the_min_max_formula(spark):
     dice = random.Random(5)
     scores = [dice.randrange(10, 40) / 50 for _ in range(300)]
