@@ -25,6 +25,11 @@ def to_count(text: ColumnOrName) -> Column:
     return column(text).try_cast("int")
 
 
+def to_stat(text: ColumnOrName) -> Column:
+    """A counted statistic, which providers may write as ``101.0``. A fraction is cut off."""
+    return column(text).try_cast("decimal(18,6)").try_cast("int")
+
+
 def to_number(text: ColumnOrName) -> Column:
     """A floating-point number."""
     return F.when(is_number(text), column(text).try_cast("double"))

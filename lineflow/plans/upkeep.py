@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.functions.dates import to_instant
+from lineflow.operators.joins import broadcast_if_small
 from lineflow.plans import intake
 from lineflow.session import materialize, small_frame
 from lineflow.sources import archives, raw_log
@@ -13,6 +14,7 @@ from lineflow.sources.warehouse import Warehouse
 from lineflow.tables import (
     GAMES,
     GAMES_WITH_INSTANTS,
+    LANDED_FILES,
     QUARANTINE,
     RAW_RESPONSES,
     RECOMMENDATIONS,
@@ -23,19 +25,23 @@ from lineflow.tables import (
 def land_calls(house: Warehouse, folder: str) -> DataFrame:
     """Append the calls in a folder of JSON lines to the raw log, and return the log.
 
-    Failed calls are kept too. Calls that the log holds already are passed over, and lines that are
-    not call records are quarantined.
+    Every call becomes a row, failed and identical ones too, under an id above all earlier ones.
+    Files are remembered by their path, so landing one again adds nothing; new calls belong in new
+    files. Lines that are not call records are quarantined.
     """
-    incomplete = " OR ".join(f"{name} IS NULL" for name in sorted(RAW_RESPONSES.required))
-    is_damaged = F.expr(f"damaged IS NOT NULL OR {incomplete}")
+    required = (name for name in raw_log.CALL_FIELDS if name in RAW_RESPONSES.required)
+    is_damaged = F.expr(" OR ".join(["damaged IS NOT NULL", *(f"{n} IS NULL" for n in required)]))
     with house.transaction():
-        lines = materialize(raw_log.read_landed_calls(house.spark, folder))
-        calls = lines.where(~is_damaged).dropDuplicates(list(RAW_RESPONSES.key))
-        intake.append_missing(house, RAW_RESPONSES, calls)
+        lines = raw_log.read_landed_calls(house.spark, folder)
+        landed = broadcast_if_small(house.read(LANDED_FILES))
+        lines = materialize(lines.join(landed, "file", "left_anti"))
+        house.append(LANDED_FILES, lines.select("file").distinct())
+        calls, order = lines.where(~is_damaged), ["fetched_at", "file", "line"]
+        house.append(RAW_RESPONSES, intake.numbered(house, RAW_RESPONSES, calls, order))
         damaged = lines.where(is_damaged).selectExpr(
             f"'{RAW_RESPONSES.name}' AS target",
             "'damaged_line' AS reason",
-            "nvl(damaged, to_json(struct(*))) AS record",
+            f"nvl(damaged, to_json(struct({', '.join(raw_log.CALL_FIELDS)}))) AS record",
         )
         house.append(QUARANTINE, damaged.subtract(house.read(QUARANTINE).select(*damaged.columns)))
     return house.read(RAW_RESPONSES)

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.functions.columns import exprs
-from lineflow.functions.parsing import is_number, non_empty, to_count, to_day, to_id, to_number
+from lineflow.functions.parsing import (
+    is_number,
+    non_empty,
+    to_count,
+    to_day,
+    to_id,
+    to_number,
+    to_stat,
+)
 from lineflow.sources.raw_log import ARRIVAL, entries, text_fields
 from lineflow.sports import NBA
 from lineflow.tables import PLAYER_LOGS, TEAM_SEASON_STATS
@@ -71,10 +79,6 @@ def player_log_entries(raw: DataFrame) -> DataFrame:
     fields = text_fields("PLAYER_ID", *_GAME_FIELDS, *_FRACTIONS, *_COUNTS, "USG_PCT")
     all_numbers = F.least(*(is_number(f"entry.{name}") for name in numeric))
     fractions = (f"try_cast(entry.{name} AS double) AS {own}" for name, own in _FRACTIONS.items())
-    counts = (
-        f"try_cast(try_cast(entry.{name} AS decimal(10,0)) AS int) AS {name.lower()}"
-        for name in _COUNTS
-    )
     listed = entries(raw, ["nba_api/player_game_logs"], fields, params=["season", "measure"])
     typed = listed.where("measure IN ('Base', 'Advanced')").select(
         "measure",
@@ -83,7 +87,7 @@ def player_log_entries(raw: DataFrame) -> DataFrame:
         F.nullifzero(to_id("entry.TEAM_ID")).alias("team_id"),
         *exprs("entry.WL AS wl", *fractions),
         to_number("entry.USG_PCT").alias("usg_pct"),
-        *exprs(*counts),
+        *(to_stat(f"entry.{name}").alias(name.lower()) for name in _COUNTS),
         *ARRIVAL,
         (~all_numbers).alias("has_junk"),
     )
@@ -123,8 +127,8 @@ def team_logs(raw: DataFrame) -> DataFrame:
         F.col("entry.TEAM_ABBREVIATION").alias("team_abbreviation"),
         *_game_columns(),
         F.col("entry.WL").alias("wl"),
-        to_count("entry.PTS").alias("pts"),
-        to_count("entry.PLUS_MINUS").alias("plus_minus"),
+        to_stat("entry.PTS").alias("pts"),
+        to_stat("entry.PLUS_MINUS").alias("plus_minus"),
         *ARRIVAL,
     )
     return listed.selectExpr(

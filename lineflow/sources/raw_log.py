@@ -19,6 +19,8 @@ from lineflow.tables import RAW_RESPONSES
 # The order in which entries arrived. ``position`` lists an entry's index at each nesting level.
 ARRIVAL = ("fetched_at", "response_id", "position")
 
+CALL_FIELDS = ("endpoint", "params", "response", "fetched_at", "status")
+
 REQUIRED_ENDPOINTS = (
     *endpoints(*MARKET_FEEDS),
     *(endpoint for sport in SPORTS for endpoint in sport.stats_endpoints),
@@ -29,14 +31,21 @@ _OBJECT_ENDPOINTS = "mlb_api/"
 
 
 def read_landed_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls landed as JSON lines. A failed call keeps no payload.
+    """Calls landed as JSON lines, with their ``file`` and a ``line`` number that rises within it.
 
-    ``damaged`` holds the text of a line that is not a call record.
+    A failed call keeps no payload, and any id that a call brings is ignored. ``damaged`` holds the
+    text of a line that is not a call record.
     """
-    calls = spark.read.json(
-        folder, schema=f"{RAW_RESPONSES.ddl}, damaged string", columnNameOfCorruptRecord="damaged"
+    fields = ", ".join(f"{name} {RAW_RESPONSES.types[name]}" for name in CALL_FIELDS)
+    reader = spark.read.option("columnNameOfCorruptRecord", "damaged")
+    calls = reader.json(folder, f"{fields}, damaged string")
+    return calls.withColumns(
+        {
+            "response": F.expr("IF(status = 'success', response, NULL)"),
+            "file": F.col("_metadata.file_path"),
+            "line": F.struct("_metadata.file_block_start", F.monotonically_increasing_id()),
+        }
     )
-    return calls.withColumn("response", F.expr("IF(status = 'success', response, NULL)"))
 
 
 def param(name: str) -> Column:
@@ -59,7 +68,7 @@ def is_usable() -> Column:
     shaped = F.when(
         F.col("endpoint").startswith(_OBJECT_ENDPOINTS), F.col("response").rlike(r"\A\s*\{")
     ).otherwise(F.col("response").rlike(r"\A\s*\["))
-    whole = F.try_variant_get(_envelope(), "$.whole", "boolean")
+    whole = _is_whole(_envelope())
     return ((F.col("status") == "success") & shaped & whole).eqNullSafe(True)
 
 
@@ -67,11 +76,14 @@ def documents(
     raw: DataFrame, wanted: Collection[str], shape: str, params: Sequence[str] = ()
 ) -> DataFrame:
     """The usable responses of ``wanted``, with the request's ``params`` and a parsed ``body``."""
-    document = F.try_variant_get(_envelope(), "$", f"struct<body: {shape}, whole: boolean>")
+
+    def opened(envelope: Column) -> Column:
+        body = F.try_variant_get(envelope, "$[0]", shape)
+        return F.struct(body.alias("body"), _is_whole(envelope).alias("whole"))
+
     # Parsing inside a generator keeps later filters from each parsing the text again.
-    parsed = successes(raw, wanted).select(
-        "*", *(param(name).alias(name) for name in params), F.inline(F.array(document))
-    )
+    document = F.inline(F.transform(F.array(_envelope()), opened))
+    parsed = successes(raw, wanted).select("*", *(param(n).alias(n) for n in params), document)
     return parsed.where("whole AND body IS NOT NULL")
 
 
@@ -181,9 +193,13 @@ def landing_volume(raw: DataFrame) -> DataFrame:
 
 
 def _envelope() -> Column:
-    """The response, parsed as the ``body`` of an object that ends in ``whole``.
+    """The response, parsed as the first element of an array whose second is the response's hash.
 
-    The parser stops after one value and ignores what follows it. It reaches ``whole`` only if
-    nothing follows the response's own value.
+    The parser stops after one value and ignores what follows it. A response cannot hold its own
+    hash, so the hash comes second only if the response is exactly one value.
     """
-    return F.expr("""try_parse_json('{"body":' || response || ',"whole":true}')""")
+    return F.expr("try_parse_json('[' || response || ',' || xxhash64(response) || ']')")
+
+
+def _is_whole(envelope: Column) -> Column:
+    return F.try_variant_get(envelope, "$[1]", "bigint") == F.xxhash64("response")

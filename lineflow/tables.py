@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
+BUCKETS = 16
+
 _COLUMN = re.compile(r"(\w+) (\w+(?:\([\d,]+\)|<\w+>)?)( NOT NULL)?")
 
 
@@ -32,6 +34,11 @@ class Table:
         return frozenset(name for name, _, not_null in _COLUMN.findall(self.ddl) if not_null)
 
 
+def _bucketed_by(key: str) -> dict:
+    """Folders by a hash of ``key``, so that a few keys are read or rewritten without the rest."""
+    return {"partition_by": ("bucket",), "derived": {"bucket": f"pmod(hash({key}), {BUCKETS})"}}
+
+
 # What has landed
 
 RAW_RESPONSES = Table(
@@ -42,6 +49,7 @@ RAW_RESPONSES = Table(
     partition_by=("endpoint",),
 )
 LOADED_RESPONSES = Table("loaded_responses", "response_id bigint NOT NULL", key=("response_id",))
+LANDED_FILES = Table("landed_files", "file string NOT NULL", key=("file",))
 QUARANTINE = Table(
     "quarantine",
     """target string NOT NULL, reason string NOT NULL, response_id bigint, position array<int>,
@@ -57,6 +65,7 @@ GAMES = Table(
     """game_id string NOT NULL, home_team string, away_team string, commence_time timestamp_ntz,
     season string, sport string, nba_game_id string""",
     key=("game_id",),
+    **_bucketed_by("game_id"),
 )
 GAMES_WITH_INSTANTS = Table(
     "games_with_instants", GAMES.ddl.replace("timestamp_ntz", "timestamp_ltz"), key=GAMES.key
@@ -78,6 +87,8 @@ PLAYER_PROPS = Table(
     partition_by=("fetch_date",),
     derived={"fetch_date": "CAST(fetched_at AS date)"},
 )
+# Which partitions of the props hold each game's quotes.
+PROP_DAYS = Table("prop_days", "game_id string, fetched_at date", key=("game_id", "fetched_at"))
 SCORES = Table(
     "scores",
     """game_id string NOT NULL, home_score int, away_score int, completed boolean,
@@ -204,7 +215,8 @@ RECOMMENDATIONS = Table(
 
 UNRESOLVED_NAMES = Table(
     "unresolved_names",
-    "sport string, odds_api_name string, prop_rows bigint",
+    """sport string, odds_api_name string, best_score double, nearest_player_id bigint,
+    prop_rows bigint""",
     key=("sport", "odds_api_name"),
 )
 UNLINKED_GAMES = Table(
@@ -252,8 +264,15 @@ TOP_PICK_COUNTS = Table(
 )
 MORNING_REPORTS = Table(
     "morning_reports",
-    "run_date date NOT NULL, section string, item string, outcome string",
-    key=("run_date", "section", "item"),
+    """sport string NOT NULL, run_date date NOT NULL, section string, item string, outcome string,
+    error string""",
+    key=("sport", "run_date", "section", "item"),
+    partition_by=("sport", "run_date"),
+)
+MORNING_SETTLEMENTS = Table(
+    "morning_settlements",
+    "run_date date NOT NULL, rec_id bigint NOT NULL, action string",
+    key=("rec_id",),
     partition_by=("run_date",),
 )
 
@@ -289,6 +308,7 @@ SEEN_LISTINGS = Table(
     """mlb_game_pk string, game_date date, season string, home_team_id bigint, away_team_id bigint,
     matchup string, fetched_at timestamp_ntz, response_id bigint, position array<int>""",
     key=("response_id", "position"),
+    **_bucketed_by("mlb_game_pk"),
 )
 SEEN_BATTING = Table(
     "seen_batting_entries",
@@ -297,6 +317,7 @@ SEEN_BATTING = Table(
     runs int, walks int, strikeouts int, stolen_bases int, total_bases int,
     fetched_at timestamp_ntz, response_id bigint, position array<int>""",
     key=("response_id", "position"),
+    **_bucketed_by("mlb_game_pk"),
 )
 LIVE_SERIES = Table(
     "live_series",
