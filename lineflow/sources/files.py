@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, through Hadoop."""
 
 from uuid import uuid4
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store."""
+    """A folder on a file system with atomic renames, such as HDFS. Object stores lack them."""
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext

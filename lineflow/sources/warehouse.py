@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -57,6 +58,8 @@ class Warehouse:
         self._lock = threading.Lock()
         self._changing = False
         self._source = None
+        newest = self._folder.last_matching("_commits/*.json")
+        self._version = int(PurePosixPath(newest).stem) if newest else 0
         self._load()
         source = source or self._base["source"]
         if source and Folder(spark, source).location != self.location:
@@ -73,6 +76,11 @@ class Warehouse:
         """The table as it is now, uncommitted writes included; empty if it does not exist."""
         return self._scan(table)
 
+    def read_partitions(self, table: Table, touched: DataFrame) -> DataFrame:
+        """The partitions that ``touched`` rows fall in. No others are even listed."""
+        partitions = _partitions_in(table, touched)
+        return self._scan(table, partitions) if partitions else empty(self.spark, table)
+
     def partitions(self, table: Table) -> set[Partition]:
         """The partitions that hold rows."""
         contents = self._contents(table)
@@ -214,9 +222,12 @@ class Warehouse:
             raise RuntimeError("Tables change only inside Warehouse.transaction()")
 
     def _newest_commit(self) -> dict:
-        name = self._folder.last_matching("_commits/*.json")
-        nothing = {"version": 0, "source": None, "marks": {}, "tables": {}}
-        return json.loads(self._folder.read_text(name)) if name else nothing
+        """Commits are numbered without gaps, so only those after the last one seen are sought."""
+        while self._folder.has(_commit_name(self._version + 1)):
+            self._version += 1
+        if not self._version:
+            return {"version": 0, "source": None, "marks": {}, "tables": {}}
+        return json.loads(self._folder.read_text(_commit_name(self._version)))
 
     def _load(self) -> None:
         if self._source:
@@ -237,7 +248,7 @@ class Warehouse:
             commit[section] |= changed
         commit["version"] += 1
         commit["source"] = self._source.location if self._source else commit["source"]
-        name = f"_commits/{commit['version']:012d}.json"
+        name = _commit_name(commit["version"])
         if not self._folder.create_text(name, json.dumps(commit, indent=1)):
             raise ConcurrentWriteError(f"Another job has just committed to {self.location}")
 
@@ -248,6 +259,10 @@ def empty(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with the table's columns. Optional ones may be absent; required ones are checked."""
     present = set(rows.columns)
@@ -277,7 +292,7 @@ def _is_in(table: Table, partitions: Collection[Partition]) -> Column:
 
 
 def _partitions_in(table: Table, rows: DataFrame) -> set[Partition]:
-    """Partitions are sports, dates or endpoints, so they are few however many the rows are."""
+    """Partitions are sports, dates, endpoints or buckets: few, however many the rows are."""
     found = rows.select(*_partition_columns(table)).distinct().collect()
     return {tuple(map(str, values)) for values in found}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.operators.joins import matching
+from lineflow.operators.joins import matching, prefilter
 from lineflow.operators.keyed import first_per_key, net_changes, upsert
 from lineflow.operators.resolution import with_mapped_ids
 from lineflow.plans import intake, markets, rosters
@@ -67,9 +67,10 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
         batch = materialize(batch)
         if batch.isEmpty():
             return
-        games = house.read(GAMES)
+        games = house.read_partitions(GAMES, batch)
         stored = games.selectExpr("game_id", "sport AS stored_sport", "true AS is_stored")
-        listed = current_rows(house, LISTED_GAMES).select("game_id", "is_new")
+        listed = prefilter(house.read(LISTED_GAMES), batch, "game_id")
+        listed = listed.select("game_id", "is_new").distinct()
         changes = (
             batch.join(stored, "game_id", "left")
             .join(listed, "game_id", "left")
@@ -79,7 +80,7 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
         )
         run_together(
             house.spark,
-            lambda: house.replace(GAMES, upsert(games, changes, GAMES.key)),
+            lambda: house.rewrite(GAMES, batch, lambda rows: upsert(rows, changes, GAMES.key)),
             lambda: record_changes(house, LISTED_GAMES, changes, batch_id),
         )
 
@@ -112,9 +113,11 @@ def stream_batter_logs(house: Warehouse, raw_path: str, poll: Poll = Poll()) ->
 
 
 def _reload_games(house: Warehouse, mentioned: DataFrame) -> None:
+    mentioned = materialize(mentioned.distinct())
+    seen = (house.read_partitions(table, mentioned) for table in (SEEN_LISTINGS, SEEN_BATTING))
     logs, listings, batting = (
-        matching(house.read(table), mentioned, ["mlb_game_pk"])
-        for table in (BATTER_LOGS, SEEN_LISTINGS, SEEN_BATTING)
+        matching(prefilter(rows, mentioned, "mlb_game_pk"), mentioned, ["mlb_game_pk"])
+        for rows in (house.read(BATTER_LOGS), *seen)
     )
     lines = mlb_feed.batter_lines(batting, first_per_key(listings, ["mlb_game_pk"], ARRIVAL))
     stored = logs.where("streamed IS NULL").select(*BATTER_LOGS.key).distinct()
