@@ -20,6 +20,7 @@ def replay_raw_log(house: Warehouse) -> DataFrame:
         raw = house.read(tables.RAW_RESPONSES)
         for table in (*tables.NORMALIZED, tables.LOADED_RESPONSES, tables.QUARANTINE):
             intake.start_over(house, table)
+        markets.forget_prop_days(house)
         run_together(
             house.spark,
             lambda: _replay_markets(house, raw),
