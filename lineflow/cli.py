@@ -47,12 +47,14 @@ JOBS: dict[str, Callable] = {
     "link-games": identities.link_games,
     "features": feature_store.daily_features,
     "features-backfill": feature_store.backfill_features,
+    "refresh-labels": feature_store.refresh_labels,
     "train": training.train_prop_models,
     "train-pooled": training.train_pooled_model,
     "promote": registry.promote_version,
     "score": picks.score_day,
     "settle": picks.settle_picks,
     "morning": morning.morning_run,
+    "mlb-morning": morning.mlb_morning_run,
     "migrate-picks": upkeep.migrate_picks,
     "migrate-game-times": upkeep.migrate_game_times,
     "compact": upkeep.compact,

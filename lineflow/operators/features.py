@@ -61,22 +61,33 @@ def player_history(series: DataFrame, logs: DataFrame, sport: Sport) -> DataFram
     logs = prefilter(logs, series.select("player_id").distinct(), "player_id")
     recent = not_before(logs, series, "game_date")
     days = series.select(*PLAYER_DAY).distinct()
-    days = days.join(_day_stats(recent, sport), list(PLAYER_DAY), "left")
+    days = days.join(day_stats(recent, sport), list(PLAYER_DAY), "left")
     return trailing_as_of(days, logs, "player_id", sport.log_order, rolling_measures(sport))
 
 
 def attach_history(series: DataFrame, history: DataFrame, sport: Sport) -> DataFrame:
     """Feature rows from dated series and their players' history."""
-    stat = choose("prop_type", sport.stats).cast("double")
-    derived = {
-        **{feature: rolling_feature(feature, sport) for feature in ROLLING},
-        "is_home": is_home("matchup"),
-        "actual_result": went_over(stat, "line").cast("int"),
-        "actual_stat_value": stat,
-    }
+    derived = {feature: rolling_feature(feature, sport) for feature in ROLLING} | _labels(sport)
     return lookup(series, history, PLAYER_DAY).withColumns(derived).select(*sport.features.types)
 
 
+def relabel(rows: DataFrame, is_due: Column, logs: DataFrame, sport: Sport) -> DataFrame:
+    """Give the feature rows that are due the venue, stat and result of their day's log, if any.
+
+    The result is judged against the row's own line. ``changed`` says whether anything differs.
+    """
+    played = day_stats(not_before(logs, rows, "game_date"), sport).withColumn("played", F.lit(True))
+    labels = _labels(sport)
+    differs = F.greatest(*(~value.eqNullSafe(F.col(name)) for name, value in labels.items()))
+    changed = F.col("changed")
+    return (
+        lookup(rows, played, PLAYER_DAY)
+        .withColumn("changed", is_due & F.isnotnull("played") & differs)
+        .withColumns({n: F.when(changed, value).otherwise(F.col(n)) for n, value in labels.items()})
+        .select(*rows.columns, "changed")
+    )
+
+
 def rolling_measures(sport: Sport) -> dict[str, LastGames]:
     """Every rolling feature of every stat. Stats stay side by side, so logs are shuffled once."""
     return {
@@ -103,7 +114,7 @@ def label_coverage(props: DataFrame, games: DataFrame, logs: DataFrame, sport: S
             "game_date", "prop_type", "closing.point", f"closing.{sport.player_id} AS player_id"
         )
     )
-    played = _day_stats(logs, sport).withColumn("played", F.lit(True))
+    played = day_stats(logs, sport).withColumn("played", F.lit(True))
     return (
         lookup(series, played, PLAYER_DAY)
         .withColumn("stat", choose("prop_type", sport.stats))
@@ -122,11 +133,7 @@ def label_coverage(props: DataFrame, games: DataFrame, logs: DataFrame, sport: S
     )
 
 
-def _modelled_overs(props: DataFrame, sport: Sport) -> DataFrame:
-    return props.where("outcome = 'Over'").where(F.col("prop_type").isin(*sport.stats))
-
-
-def _day_stats(logs: DataFrame, sport: Sport) -> DataFrame:
+def day_stats(logs: DataFrame, sport: Sport) -> DataFrame:
     """Per player and date, the first game's matchup and the stats that label the day."""
     stats = list(sport.stats.values())
     summed, of_first = (stats, []) if sport.sums_same_day else ([], stats)
@@ -139,3 +146,17 @@ def _day_stats(logs: DataFrame, sport: Sport) -> DataFrame:
         )
         .select(*PLAYER_DAY, "opener.*", *summed)
     )
+
+
+def _modelled_overs(props: DataFrame, sport: Sport) -> DataFrame:
+    return props.where("outcome = 'Over'").where(F.col("prop_type").isin(*sport.stats))
+
+
+def _labels(sport: Sport) -> dict[str, Column]:
+    """What a feature row takes from the ``day_stats`` of its own game."""
+    stat = choose("prop_type", sport.stats).cast("double")
+    return {
+        "is_home": is_home("matchup"),
+        "actual_result": went_over(stat, "line").cast("int"),
+        "actual_stat_value": stat,
+    }

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.functions.columns import exprs, within
-from lineflow.operators.features import build_features, game_dates
-from lineflow.operators.joins import prefilter
+from lineflow.operators.features import build_features, game_dates, relabel
+from lineflow.operators.joins import lookup, prefilter
+from lineflow.plans import markets
+from lineflow.session import materialize
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import Sport
-from lineflow.tables import GAMES, PLAYER_PROPS
+from lineflow.tables import FEATURE_KEY, GAMES
 
 
 def daily_features(house: Warehouse, sport: Sport, game_date: date) -> DataFrame:
@@ -60,6 +62,26 @@ def backfill_features(
     )
 
 
+def refresh_labels(house: Warehouse, sport: Sport, run_date: date) -> DataFrame:
+    """Label the stored rows dated before ``run_date`` whose box scores have arrived since.
+
+    Unlike building a date again, this keeps the quotes and form that were known when it was stored.
+    Only dates with a change are rewritten. Returns the store with each row's ``label_status``:
+    ``kept``, ``labelled`` or still ``open``.
+    """
+    is_due = F.isnull("actual_result") & (F.col("game_date") < run_date)
+    with house.transaction():
+        due, logs = house.read(sport.features).where(is_due), house.read(sport.logs)
+        changed = relabel(due, is_due, logs, sport).where("changed")
+        changed = materialize(changed.select(*FEATURE_KEY, "game_date", "changed"))
+        house.rewrite(sport.features, changed, lambda rows: relabel(rows, is_due, logs, sport))
+    return lookup(house.read(sport.features), changed, [*FEATURE_KEY, "game_date"]).selectExpr(
+        "* EXCEPT (changed)",
+        """CASE WHEN actual_result IS NULL THEN 'open' WHEN changed THEN 'labelled' ELSE 'kept' END
+           AS label_status""",
+    )
+
+
 def labelled_features(house: Warehouse, sport: Sport, before: date | None = None) -> DataFrame:
     """The stored rows whose outcome is known, optionally only those dated ``before`` a day."""
     rows = house.read(sport.features).where("actual_result IS NOT NULL")
@@ -68,7 +90,7 @@ def labelled_features(house: Warehouse, sport: Sport, before: date | None = None
 
 def _build(house: Warehouse, sport: Sport, wanted: Column) -> DataFrame:
     dates = game_dates(house.read(GAMES)).where(wanted)
-    props = prefilter(house.read(PLAYER_PROPS), dates, "game_id")
+    props = prefilter(markets.props_around(house, dates), dates, "game_id")
     rows = build_features(props, dates, house.read(sport.logs), sport)
     return house.replace_partitions(sport.features, rows)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.ml import inputs, split
-from lineflow.operators import features, form
+from lineflow.operators import features, form, hindsight
 from lineflow.plans import feature_store
 from lineflow.queries.context import (
     RUN_DATE,
@@ -76,6 +76,11 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.label_coverage(*read(spark, data_dir, PLAYER_PROPS, GAMES, PLAYER_LOGS), NBA)
 
 
+def feature_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each basketball feature in the history differs from its value on the game's morning."""
+    return hindsight.skew_audit(*read(spark, data_dir, PLAYER_PROPS, GAMES, PLAYER_LOGS), NBA)
+
+
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basketball model inputs, with gaps filled per prop type."""
     rows = feature_rows(spark, data_dir, NBA).select(*FEATURE_KEY, *inputs.INPUTS)

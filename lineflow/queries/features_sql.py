@@ -10,6 +10,7 @@ from lineflow.queries.shared_sql import (
     NBA_TYPES,
     SEASON_RATINGS,
     feature_rows,
+    nba_feature_rows,
 )
 
 
@@ -161,3 +162,26 @@ SELECT model_scope, cutoff, count(*) FILTER (game_date <= cutoff) AS train_rows,
        val_positives >= 2 AND val_rows - val_positives >= 2 AS can_calibrate
 FROM scoped GROUP BY model_scope, cutoff
 """
+
+
+def _one_row_per_feature(rows: str) -> str:
+    return f"""(
+        FROM (SELECT * REPLACE (is_home::DOUBLE AS is_home, rest_days::DOUBLE AS rest_days)
+              FROM {rows})
+        UNPIVOT INCLUDE NULLS (figure FOR feature IN (
+            line, implied_prob_over, line_movement, rolling_avg_5g, rolling_avg_10g,
+            rolling_avg_20g, rolling_std_10g, is_home, rest_days))
+    )"""
+
+
+FEATURE_SKEW_AUDIT = f"""
+SELECT h.prop_type, h.feature, count(*) AS history_rows, count(m.feature) AS paired,
+       count(m.feature) FILTER ((h.figure IS NULL) != (m.figure IS NULL)) AS null_mismatches,
+       count(*) FILTER (abs(h.figure - m.figure) > 1e-6) AS changed,
+       avg(abs(h.figure - m.figure)) FILTER (abs(h.figure - m.figure) > 1e-6) AS mean_abs_change
+FROM {_one_row_per_feature(NBA_FEATURE_ROWS)} h
+LEFT JOIN {_one_row_per_feature(nba_feature_rows("player_props", "player_game_logs"))} m
+  ON h.player_id = m.player_id AND h.game_id = m.game_id AND h.prop_type = m.prop_type
+ AND h.bookmaker IS NOT DISTINCT FROM m.bookmaker AND h.feature = m.feature
+GROUP BY ALL
+"""

@@ -1,19 +1,19 @@
 """Ranking, settling and recapping the stored picks."""
 
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.operators import ranking, recaps, settlement
-from lineflow.plans import nba_stats
+from lineflow.plans import morning, nba_stats
 from lineflow.plans.picks import settle_picks
 from lineflow.queries.context import RUN_DATE, read, trial_warehouse
 from lineflow.sports import MLB, NBA
 from lineflow.tables import NAME_MAPPINGS, RECOMMENDATIONS
 
 _NBA_RUN_TIME = datetime.combine(RUN_DATE, nba_stats.RUN_TIME)
-_MLB_RUN_TIME = datetime.combine(RUN_DATE, time(16))
+_MLB_RUN_TIME = datetime.combine(RUN_DATE, morning.MLB_SETTLEMENT_TIME)
 _OUTCOME = ("rec_id", "action", "actual_result", "actual_stat_value", "settled_at")
 
 
@@ -73,5 +73,10 @@ def accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return recaps.accuracy_summary(*read(spark, data_dir, RECOMMENDATIONS))
 
 
+def pick_profit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each betting strategy's daily profit at the quoted prices, with return and drawdown."""
+    return recaps.profit_ledger(*read(spark, data_dir, RECOMMENDATIONS))
+
+
 def _basketball(picks: DataFrame) -> DataFrame:
     return picks.where(F.col("sport") == NBA.code)

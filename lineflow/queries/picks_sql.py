@@ -106,3 +106,25 @@ SELECT sport, game_date, count(*) FILTER (top_result) AS top_10_hits,
 FROM (SELECT *, IF(pick_rank <= 10, actual_result, NULL) AS top_result FROM recommendations)
 GROUP BY sport, game_date
 """
+
+# Amounts are whole ten-thousandths until the end, so that rounding is exact.
+PICK_PROFIT_LEDGER = """
+WITH bets AS (
+    SELECT *, (implied_prob * 10000)::BIGINT AS p, 10000 * (10000 - p) AS gain,
+           IF(actual_result, sign(gain) * ((2 * abs(gain) + p) // (2 * p)), -10000) AS won
+    FROM recommendations WHERE actual_result IS NOT NULL AND implied_prob > 0
+), days AS (
+    SELECT sport, strategy, game_date, count(*) AS bets, sum(won) AS day_won,
+           sum(sum(won)) OVER so_far AS total, sum(count(*)) OVER so_far AS staked
+    FROM (SELECT *, 'all' AS strategy FROM bets
+          UNION ALL SELECT *, 'positive_edge' FROM bets WHERE edge > 0
+          UNION ALL SELECT *, 'top_10' FROM bets WHERE pick_rank <= 10)
+    GROUP BY sport, strategy, game_date
+    WINDOW so_far AS (PARTITION BY sport, strategy ORDER BY game_date)
+)
+SELECT sport, strategy, game_date, bets, day_won::BIGINT * 0.0001 AS profit,
+       total::BIGINT * 0.0001 AS total_profit, total / 10000 / staked AS total_roi,
+       (greatest(max(total) OVER (PARTITION BY sport, strategy ORDER BY game_date), 0)
+        - total)::BIGINT * 0.0001 AS drawdown
+FROM days
+"""

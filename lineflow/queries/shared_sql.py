@@ -284,8 +284,17 @@ BATTER_LINES = f"""(
 )"""
 
 
-def feature_rows(player: str, logs: str, game: str, stat: str, types: str, label: str) -> str:
-    """A sport's feature rows; ``label`` is the aggregate of a day's stats, first game first."""
+def feature_rows(
+    player: str, logs: str, game: str, stat: str, types: str, label: str, by_morning: tuple = ()
+) -> str:
+    """A sport's feature rows; ``label`` is the aggregate of a day's stats, first game first.
+
+    Of the tables ``by_morning``, a date sees only what had been fetched by 15:40 that day.
+    """
+
+    def known(table: str, day: str) -> str:
+        return f"fetched_at <= {day} + TIME '15:40'" if table in by_morning else "true"
+
     return f"""(
         WITH series AS (
             SELECT {player} AS player_id, game_id, prop_type, bookmaker, player_name,
@@ -295,13 +304,13 @@ def feature_rows(player: str, logs: str, game: str, stat: str, types: str, label
                        AS line_movement
             FROM player_props JOIN games USING (game_id)
             WHERE outcome = 'Over' AND {player} IS NOT NULL AND prop_type IN {types}
-              AND commence_time IS NOT NULL
+              AND commence_time IS NOT NULL AND {known("player_props", LOCAL_DATE)}
             WINDOW same AS (PARTITION BY {player}, game_id, prop_type, bookmaker)
             QUALIFY row_number() OVER (same ORDER BY {CLOSING_FIRST}) = 1
         ), paired AS (
             SELECT d.*, l.game_date AS played, {game}, log_id, matchup, {stat} AS stat
             FROM (SELECT DISTINCT player_id, game_date, prop_type FROM series) d
-            JOIN {logs} l USING (player_id)
+            JOIN {logs} l USING (player_id) WHERE {known(logs, "d.game_date")}
         ), history AS (
             SELECT player_id, game_date, prop_type,
                    avg(stat) FILTER (age <= 5) AS rolling_avg_5g,
@@ -329,9 +338,14 @@ def feature_rows(player: str, logs: str, game: str, stat: str, types: str, label
     )"""
 
 
-NBA_FEATURE_ROWS = feature_rows(
-    "nba_player_id", "player_game_logs", "nba_game_id", NBA_STAT, NBA_TYPES, "first"
-)
+def nba_feature_rows(*by_morning: str) -> str:
+    """The basketball ``feature_rows``."""
+    return feature_rows(
+        "nba_player_id", "player_game_logs", "nba_game_id", NBA_STAT, NBA_TYPES, "first", by_morning
+    )
+
+
+NBA_FEATURE_ROWS = nba_feature_rows()
 
 # The open basketball picks before the example day that a log decides.
 GRADED_NBA_PICKS = f"""(

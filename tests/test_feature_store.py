@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from lineflow.plans.feature_store import backfill_features, daily_features
+from lineflow.plans.feature_store import backfill_features, daily_features, refresh_labels
 from lineflow.sources.archives import read_training_history
 from lineflow.sports import MLB, NBA
 from lineflow.tables import BATTER_LOGS, GAMES, PLAYER_LOGS, PLAYER_PROPS
@@ -64,6 +64,21 @@ def test_a_backfill_builds_only_missing_dates(quoted):
     assert values(quoted.read(NBA.features), "actual_stat_value") == [2, 25]
 
 
+def test_labels_are_judged_against_the_stored_line_and_other_dates_stay(quoted):
+    backfill_features(quoted, NBA)
+    files = set(quoted.read(NBA.features).inputFiles())
+    store(quoted, PLAYER_PROPS, [])
+    store_points(quoted, {10: 99, 12: 25})
+    assert values(refresh_labels(quoted, NBA, march(12)), "label_status") == ["kept", "open"]
+    for status in ("labelled", "kept"):
+        rows = refresh_labels(quoted, NBA, march(13))
+        assert values(rows, "line", "rolling_avg_5g", "actual_result", "label_status") == [
+            (24.5, 25, 1, status),
+            (25, 25, 0, "kept"),
+        ]
+    assert len(files & set(quoted.read(NBA.features).inputFiles())) == 1
+
+
 def test_a_doubleheader_is_summed(quoted):
     over = {"outcome": "Over", "prop_type": "batter_hits", "mlb_player_id": 7}
     store(quoted, PLAYER_PROPS, [{"game_id": "g10", "point": 1.5}], **over)

@@ -1,7 +1,7 @@
 """The life of a model from training to picks, and the whole morning."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from lineflow.errors import MissingInputError
 from lineflow.ml import registry
 from lineflow.ml.trees import Boosting
 from lineflow.operators.ranking import rank_picks
-from lineflow.plans import feature_store, markets, morning, picks, training
+from lineflow.plans import feature_store, markets, mlb_stats, morning, picks, training
 from lineflow.queries import models
 from lineflow.queries.features_sql import MLB_FEATURES_BACKFILL, NBA_FEATURES_BACKFILL
 from lineflow.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def assert_ranked_picks_of(issued, features) -> None:
 def test_trained_models_fit_at_least_as_well_as_the_market(spark, odd_dir, query, features, pooled):
     labelled = duck(odd_dir).sql(f"{features} WHERE actual_result IS NOT NULL")
     market = labelled.select(f"{KEY}, implied_prob_over").df()
-    fitted = query(spark, odd_dir).toPandas().merge(market, validate="one_to_one")
+    fitted = query(spark, odd_dir, QUICK).toPandas().merge(market, validate="one_to_one")
     assert len(fitted) == len(market)
     for rows in [fitted] if pooled else (rows for _, rows in fitted.groupby("prop_type")):
         assert rows.sort_values("raw_prob")["model_prob"].is_monotonic_increasing
@@ -88,7 +88,7 @@ def test_only_promoted_versions_score(spark, odd_dir, tmp_path):
 def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(stop_at: tuple[object, str]):
         def stop(*_, **__):
-            raise InterruptedError
+            raise InterruptedError("out of time")
 
         with monkeypatch.context() as patch:
             patch.setattr(*stop_at, stop)
@@ -100,6 +100,8 @@ def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_pat
     outcomes = morning.stage_outcomes(Warehouse(spark, tmp_path), TODAY)
     assert list(outcomes.values()) == ["succeeded", "succeeded", "failed", "not run", "not run"]
     assert Warehouse(spark, tmp_path).read(NBA.features).isEmpty()
+    failed = Warehouse(spark, tmp_path).read(tables.MORNING_REPORTS).where("error IS NOT NULL")
+    assert values(failed, "item", "error") == [("features", "InterruptedError: out of time")]
 
     issued = run(stop_at=(markets, "daily_market_load"))
     house = Warehouse(spark, tmp_path)
@@ -109,3 +111,20 @@ def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_pat
     assert values(report.where("section = 'stage'"), "outcome") == ["succeeded"] * 5
     top_picks = values(report.where("section = 'top picks'"), "outcome")
     assert sum(map(int, top_picks)) == min(10, issued.count())
+
+
+def test_a_baseball_morning_scores_the_day_and_settles_earlier_ones(spark, odd_dir, tmp_path):
+    house, by_hand = (Warehouse(spark, tmp_path / name, source=odd_dir) for name in "ab")
+    result = morning.mlb_morning_run(house, TODAY, QUICK)
+    assert_ranked_picks_of(house.read(tables.SCORED_PICKS), house.read(MLB.features))
+    new, earlier = result.where("action = 'scored'"), result.where("action != 'scored'")
+    assert values(new, "pick_rank") == values(house.read(tables.SCORED_PICKS), "pick_rank")
+
+    mlb_stats.daily_stats_load(by_hand, TODAY)
+    settled = picks.settle_picks(by_hand, MLB, datetime(2026, 4, 12, 16))
+    expected = settled.where(f"sport = 'MLB' AND game_date != '{TODAY}'")
+    assert_same_rows(earlier.select(expected.columns), expected)
+    assert "settled" in values(earlier, "action")
+    stored = (one.read(tables.RECOMMENDATIONS) for one in (house, Warehouse(spark, odd_dir)))
+    assert_same_rows(*(rows.where("sport = 'NBA'") for rows in stored))
+    assert_same_rows(morning.mlb_morning_run(house, TODAY, QUICK), result)
