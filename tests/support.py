@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -20,6 +21,8 @@ NOON = datetime(2026, 4, 12, 12)
 
 def data_dir(name: str) -> str:
     """One folder of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -73,6 +76,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_declared_shape(listing: Path, query: str, types: list[tuple], rows: list[dict]) -> None:
+    """A result has the columns and types that ``listing`` gives its query, and no key twice."""
+    declared = re.search(rf"^{query}:(.*\n(?: .*\n)*)", listing.read_text(), re.MULTILINE)[1]
+    columns = re.findall(r"(\*?)(\w+) (\w+(?:\([\d,]+\))?)", declared)
+    assert types == [(name, kind) for _, name, kind in columns], types
+    if key := [name for star, name, _ in columns if star]:
+        assert len({tuple(row[name] for name in key) for row in rows}) == len(rows), key
+
+
 def frame(spark: SparkSession, table: Table, rows: list[dict], **shared) -> DataFrame:
     """Rows of ``table``. Columns left out take ``shared``, else a serial id, noon or null."""
     serial_id = next(iter(table.types))
