@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,11 @@ BUCKET_SUFFIXES = 4096
 _SUFFIXES_AT_ONCE = 20_000
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
-# Bit n of ``open`` and ``repeated`` stands for the window that starts n words before the anchor.
+# Bit n of ``open`` stands for the window that starts n words before the anchor, if it is not yet
+# known to repeat. A row without any is just a span of ``words`` from ``position`` on that does.
 _SUFFIX = (
     "bucket long, doc_rank long, doc_tag long, position long, "
-    "open long, repeated long, left binary, right binary"
+    "open long, left binary, right binary, words long"
 )
 _CUT = "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
 
@@ -64,22 +66,28 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     def suffixes(block: pa.Table, frequency: Frequency) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in ("doc_rank", "doc_tag")])
         found = _recurring_suffixes(block, frequency, min_words, reach)
-        return pa.Table.from_batches(_settle(batch, reach) for batch in found)
+        still_open, spans = zip(*(_settle(batch, min_words, reach) for batch in found))
+        spans = _joined(pa.concat_tables(spans))
+        spans = spans.append_column("bucket", spans["doc_tag"])
+        return pa.concat_tables([*still_open, spans], promote_options="default")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            batch = _settle(pa.concat_batches([*unfinished, batch]), reach, spread=False)
-            bucket, still_open, repeated = _numbers(batch, "bucket", "open", "repeated")
-            unfinished = [batch.filter((bucket == bucket[-1]) & (still_open != 0))]
-            yield _spans(batch.filter(repeated != 0), min_words)
+            rows = pa.table(batch)
+            arrived = rows.filter(pc.is_valid(rows["open"])).drop_columns("words")
+            still_open, spans = _settle(pa.concat_tables([*unfinished, arrived]), min_words, reach)
+            unfinished = [still_open.filter(pc.equal(still_open["bucket"], rows["bucket"][-1]))]
+            known = rows.select(spans.column_names).drop_null()
+            yield from pa.concat_tables([known, spans]).to_batches()
 
     texts = documents.where("text IS NOT NULL").select(*named(key), "text")
     spans = (
         map_with_frequencies(texts, anchors, suffixes, _SUFFIX)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "right")
-        .mapInArrow(compare, "doc_rank long, doc_tag long, start long, end long")
+        .mapInArrow(compare, "doc_rank long, doc_tag long, position long, words long")
+        .selectExpr(*key, "position AS start", "position + words AS end")
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
@@ -108,7 +116,7 @@ def _minimisers(words: Words, width: int, reach: int) -> tuple[np.ndarray, np.nd
 
 def _recurring_suffixes(
     block: pa.Table, frequency: Frequency, width: int, reach: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[pa.Table]:
     """The suffixes whose anchor occurs again, with the context that their windows cover."""
     words = Words(block["text"])
     grams, starts, chosen = _minimisers(words, width, reach)
@@ -129,28 +137,27 @@ def _recurring_suffixes(
     ranks, tags = _numbers(block, "doc_rank", "doc_tag")
     for part in np.array_split(np.arange(len(chosen)), len(chosen) // _SUFFIXES_AT_ONCE + 1):
         at, owners = chosen[part], words.owners[chosen[part]]
-        yield pa.record_batch(
+        yield pa.table(
             {
                 "bucket": buckets[part],
                 "doc_rank": ranks[owners],
                 "doc_tag": tags[owners],
                 "position": at - words.bounds[owners],
                 "open": windows[part],
-                "repeated": np.zeros(len(part), np.int64),
                 "left": _pack(symbols.take(at[:, None] - 1 - steps, mode="clip")),
                 "right": _pack(symbols.take(at[:, None] + width - reach + steps, mode="clip")),
             }
         )
 
 
-def _settle(suffixes: pa.RecordBatch, reach: int, spread: bool = True) -> pa.RecordBatch:
-    """Move each open window that equals an earlier one among ``suffixes`` to the repeated ones.
+def _settle(suffixes: pa.Table, width: int, reach: int) -> tuple[pa.Table, pa.Table]:
+    """Find the open windows that equal an earlier one among ``suffixes``.
 
-    The earliest of equal windows stays open, so this can run before the shuffle as well as after
-    it. A suffix with nothing left open needs no context, nor, with ``spread``, its bucket.
+    Returns the suffixes that still have open windows, and a span for each that had repeated ones.
+    The earliest of equal windows stays open, so this can run before the shuffle as well as after.
     """
-    names = ("bucket", "doc_rank", "doc_tag", "position", "open", "repeated")
-    buckets, ranks, tags, positions, windows, repeated = _numbers(suffixes, *names)
+    names = ("bucket", "doc_rank", "doc_tag", "position", "open")
+    buckets, ranks, tags, positions, windows = _numbers(suffixes, *names)
     left, right = (
         from_binary(suffixes[side], np.uint32)[0].reshape(-1, reach) for side in ("left", "right")
     )
@@ -165,15 +172,17 @@ def _settle(suffixes: pa.RecordBatch, reach: int, spread: bool = True) -> pa.Rec
         earliest = np.unique(left_runs << 32 | right_runs, return_index=True)[1]
         found[np.delete(members, earliest)] |= 1 << before
 
+    # A suffix's windows all overlap in its anchor, so the repeated ones cover a single span.
+    nearest, furthest = _bit_range(found)
+    span = {"position": positions - furthest, "words": furthest - nearest + np.int64(width)}
+    spans = pa.table({"doc_rank": ranks, "doc_tag": tags, **span}).filter(found != 0)
+
     windows = windows & ~found
     nearest, furthest = _bit_range(windows)
-    steps, settled = np.arange(reach), windows == 0
-    if spread:
-        buckets = np.where(settled, tags, buckets)
-    left = _pack(left * (steps < furthest[:, None]))
-    right = _pack(right * (steps < np.where(settled, 0, reach - nearest)[:, None]))
-    columns = [buckets, ranks, tags, positions, windows, repeated | found, left, right]
-    return pa.record_batch(columns, names=[*names, "left", "right"]).cast(suffixes.schema)
+    left = _pack(left * (np.arange(reach) < furthest[:, None]))
+    right = _pack(right * (np.arange(reach) < reach - nearest[:, None]))
+    columns = [buckets, ranks, tags, positions, windows, left, right]
+    return pa.table(columns, names=[*names, "left", "right"]).filter(windows != 0), spans
 
 
 def _compare_neighbours(buckets: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,15 +196,17 @@ def _compare_neighbours(buckets: np.ndarray, context: np.ndarray) -> tuple[np.nd
     return np.argsort(order), differs.argmax(axis=1) - 2
 
 
-def _spans(suffixes: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The words that a suffix's repeated windows cover. They all overlap in the anchor."""
-    positions, repeated = _numbers(suffixes, "position", "repeated")
-    nearest, furthest = _bit_range(repeated)
-    return (
-        suffixes.select(["doc_rank", "doc_tag"])
-        .append_column("start", pa.array(positions - furthest))
-        .append_column("end", pa.array(positions - nearest + width))
-    )
+def _joined(spans: pa.Table) -> pa.Table:
+    """One row for each run of a document's spans that overlap or touch."""
+    spans = spans.sort_by([(name, "ascending") for name in ("doc_rank", "doc_tag", "position")])
+    ranks, tags, starts, words = _numbers(spans, *spans.column_names)
+    # Laying the documents far apart on one line lets a single running maximum serve them all.
+    documents = np.searchsorted(run_starts(ranks, tags), np.arange(len(spans)), "right")
+    starts = starts + (documents << 32)
+    reached = np.maximum.accumulate(starts + words)
+    firsts = np.flatnonzero(starts > np.append(0, reached)[:-1])
+    words = np.maximum.reduceat(reached, firsts) - starts[firsts]
+    return spans.take(firsts).drop_columns("words").append_column("words", pa.array(words))
 
 
 def _bit_range(masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +218,7 @@ def _pack(matrix: np.ndarray) -> pa.Array:
     return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+def _numbers(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in names]
 
 
