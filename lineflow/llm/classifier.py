@@ -76,13 +76,18 @@ def fit_neighbour_model(
         .toArrow()
         .sort_by("id")
     )
-    rows = from_binary(examples["bag"], np.float32)[0].reshape(-1, _TERMS)
+    rows = from_binary(examples["bag"], np.float32)[0].reshape(-1, _TERMS).copy()
+    marks = examples["label"].to_numpy().copy()
+    # Arrow would otherwise keep the memory of the collected examples for the rest of the job.
+    del examples
+    pa.default_memory_pool().release_unused()
+
     holders = np.count_nonzero(rows, axis=0)
     weights = (1 + np.log((1 + len(rows)) / (1 + holders))).astype(np.float32)
     rows = _unit(rows * weights)
     axes = np.linalg.eigh((rows.T @ rows).astype(np.float64)).eigenvectors[:, -dimensions:]
     axes = axes.astype(np.float32)
-    return NeighbourModel(weights, axes, _unit(rows @ axes), examples["label"].to_numpy())
+    return NeighbourModel(weights, axes, _unit(rows @ axes), marks)
 
 
 def score_by_neighbours(
