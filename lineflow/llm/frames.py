@@ -1,7 +1,9 @@
 """DataFrame plumbing that the text operators share."""
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from lineflow.session import scratch_folder
 
 BROADCAST_BYTES = 32 << 20
+# Releasing takes some tenths of a second, so it waits for this much work to have been done.
+RELEASE_SECONDS = 3
 _LAST_RANK = 2**63 - 1
 
 Store = Callable[[DataFrame], DataFrame]
@@ -78,14 +82,19 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that computes rows once into a compressed table in the shared folder.
 
     The tables outlive any executor but not the ``with`` block, whose end removes the new folder
-    that was made for them. Whatever is needed later must be checkpointed first.
+    that was made for them. Whatever is needed later must be checkpointed first. The shuffles and
+    broadcasts that led to a table are released as the work goes on, so that they do not pile up.
     """
-    folder = scratch_folder(spark, purpose)
+    folder, released_at = scratch_folder(spark, purpose), monotonic()
 
     def store(rows: DataFrame) -> DataFrame:
+        nonlocal released_at
         table = f"{folder}/{uuid4().hex}"
         codec = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
         rows.write.options(**codec).parquet(table)
+        if monotonic() - released_at >= RELEASE_SECONDS:
+            _release_finished_work(spark)
+            released_at = monotonic()
         return spark.read.schema(rows.schema).parquet(table)
 
     try:
@@ -96,5 +105,11 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
+def _release_finished_work(spark: SparkSession) -> None:
+    """Spark frees a shuffle or broadcast only once Python and the JVM have collected its plan."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _unused_name() -> str:
     return f"_{uuid4().hex}"
