@@ -68,8 +68,12 @@ def start_over(house: Warehouse, table: Table) -> None:
 
 
 def append_in_arrival_order(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``rows`` under new serial ids and return them as written."""
-    return house.append(table, numbered(house, table, rows, ARRIVAL))
+    """Add ``rows`` under new serial ids and return them as written.
+
+    The sort that numbers them also gathers each fetch date, so a log kept by date shuffles once.
+    """
+    by_date = table.partition_by == ("fetch_date",)
+    return house.append(table, numbered(house, table, rows, ARRIVAL), gathered=by_date)
 
 
 def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

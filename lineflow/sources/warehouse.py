@@ -115,9 +115,12 @@ class Warehouse:
             self._changing = False
             self._load()
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as written."""
-        folders = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Add ``rows`` and return them as written.
+
+        Rows that are already ``gathered`` by the table's partitions are not shuffled again.
+        """
+        folders = self._write(table, rows, gathered)
         with self._lock:
             held = self._contents(table)
             self._tables[table.name] = replace(held, folders=held.folders + folders)
@@ -192,7 +195,7 @@ class Warehouse:
             *(f"nvl({name}, '') AS {name}" if name in blanks else name for name in table.types)
         )
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, gathered: bool = False) -> list[str]:
         self._require_transaction()
         folder = f"write=w{uuid4().hex}"
         path = f"{self.location}/{table.name}/{folder}"
@@ -202,7 +205,7 @@ class Warehouse:
             return [folder]
         rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in table.derived.items()))
         # Rebalancing gathers each small partition in one file and spreads a hot one over many.
-        rows = rows.hint("rebalance", *table.partition_by)
+        rows = rows if gathered else rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(path)
         return self._folders_of(table, folder)
 
