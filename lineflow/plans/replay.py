@@ -52,7 +52,7 @@ def _replay_statistics(house: Warehouse, raw: DataFrame) -> None:
 
     def baseball() -> None:
         rosters.load_mlb_players(house, raw)
-        mlb_stats.load_batter_logs(house, raw, final_games)
+        mlb_stats.load_batter_logs(house, mlb_feed.parse_boxscores(raw), final_games)
 
     run_together(
         house.spark,

@@ -75,16 +75,18 @@ def is_usable() -> Column:
 def documents(
     raw: DataFrame, wanted: Collection[str], shape: str, params: Sequence[str] = ()
 ) -> DataFrame:
-    """The usable responses of ``wanted``, with the request's ``params`` and a parsed ``body``."""
+    """The successful calls of ``wanted``, with the request's ``params`` and a parsed ``body``.
+
+    The body is null if the response is not usable.
+    """
 
     def opened(envelope: Column) -> Column:
-        body = F.try_variant_get(envelope, "$[0]", shape)
-        return F.struct(body.alias("body"), _is_whole(envelope).alias("whole"))
+        body = F.when(_is_whole(envelope), F.try_variant_get(envelope, "$[0]", shape))
+        return F.struct(body.alias("body"))
 
     # Parsing inside a generator keeps later filters from each parsing the text again.
     document = F.inline(F.transform(F.array(_envelope()), opened))
-    parsed = successes(raw, wanted).select("*", *(param(n).alias(n) for n in params), document)
-    return parsed.where("whole AND body IS NOT NULL")
+    return successes(raw, wanted).select("*", *(param(n).alias(n) for n in params), document)
 
 
 def entries(
