@@ -51,6 +51,8 @@ _SESSION = {
 # A local JVM does the executors' work too, and compiles many short stages.
 _LOCAL_JVM = {
     "spark.driver.memory": "4g",
+    # Every stage allocates a whole block for its broadcast, and boosting runs thousands of stages.
+    "spark.broadcast.blockSize": "256k",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=6"
         " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
