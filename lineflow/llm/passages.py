@@ -89,15 +89,17 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
         .mapInArrow(compare, "doc_rank long, doc_tag long, position long, words long")
         .selectExpr(*key, "position AS start", "position + words AS end")
         .groupBy(*key)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.sort_array(F.collect_list("end")).alias("ends"),
+        )
     )
-    spans = materialize(spans.withColumn("spans", _merged(F.col("spans"))))
-    spans = broadcast_if_light(spans, 16 + 32 * F.size("spans"))
+    spans = broadcast_if_light(materialize(_merged(spans)), 32 + 16 * F.size("starts"))
 
     def cut(match: Column) -> Column:
         # Only the texts that lose something pass through Python.
         shortened = F.udf(_cut, _CUT, useArrow=True)(
-            F.when(match.isNotNull(), F.col("text")), match.spans.start, match.spans.end
+            F.when(match.isNotNull(), F.col("text")), match.starts, match.ends
         )
         return shortened.withField("text", F.coalesce(shortened.text, F.col("text")))
 
@@ -222,17 +224,18 @@ def _numbers(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in names]
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans with those that overlap or touch made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        return F.when(span.start > last.end, F.array_append(merged, span)).otherwise(
-            F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        )
+def _merged(spans: DataFrame) -> DataFrame:
+    """Make one of the spans that overlap or touch, in one pass over each row's lists.
 
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+    ``starts`` and ``ends`` are each sorted, so there is a gap exactly where an end lies before the
+    next start: all spans that have begun by then have also ended.
+    """
+    return spans.withColumns(
+        {
+            "starts": F.expr("filter(starts, (at, n) -> nvl(get(ends, n - 1) < at, true))"),
+            "ends": F.expr("filter(ends, (at, n) -> nvl(at < get(starts, n + 1), true))"),
+        }
+    )
 
 
 def _cut(text: str | None, starts: list[int], ends: list[int]) -> tuple:

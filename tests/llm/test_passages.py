@@ -67,6 +67,13 @@ def test_buckets_may_span_batches_and_odd_ids_have_their_order(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_text_with_very_many_separate_repeats(spark):
+    marks = [f"mark{number}" for number in range(30_000)]
+    text = " again and again ".join(marks)
+    found = drop_repeated_passages(documents(spark, [(1, "again and again"), (2, text)]), 3)
+    assert values(found, "doc_id", "text") == [(1, "again and again"), (2, " ".join(marks))]
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["too short", "too short"]])
 def test_tables_without_passages_stay_as_they_are(spark, texts):
     found = drop_repeated_passages(documents(spark, enumerate(texts)))
