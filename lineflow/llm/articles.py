@@ -2,14 +2,16 @@
 
 The wrapper knows what the site's pages have in common. Text that is the same on all of them is
 template, text in links is navigation, and the article is the region with most of the rest. What the
-markup says about itself, such as ``<nav>`` or ``class="comments"``, is believed.
+markup says about itself, such as ``<nav>`` or ``class="comments"``, is believed, unless that would
+discard the page's only headline along with most of its text.
 """
 
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from lineflow.llm.wrappers import HEADINGS, NEUTRAL, PROSE, SLOT, VARIABLE, Term
+from lineflow.llm.markup import HEADINGS
+from lineflow.llm.wrappers import NEUTRAL, PROSE, SLOT, VARIABLE, Term
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
@@ -24,7 +26,12 @@ _FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 # Classes such as ``has-sidebar`` describe an element's contents or topic, not the element.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|tag|(?:\S*[-_])?(?:has|no|with|without))[-_]\S*")
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:category|tag|(?:\S*[-_])?(?:has|no|with|without))[-_]\S*"
+    r"|(?<!\S)comments?[-_](?:closed|disabled|enabled|open)(?!\S)"
+)
+# Elements that sites put around a whole page, under any name.
+_FRAMES = frozenset({"div", "form", "section", "table", "td"})
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # A text is template once this many pages agree on it.
@@ -48,15 +55,23 @@ class _Region(NamedTuple):
         """Fixed text only breaks ties, as on a site whose pages are all the same."""
         return self.variable + (self.chars - self.linked) / 1000
 
+    @property
+    def leads(self) -> bool:
+        """Whether it has the headline, and running text to go with it."""
+        return self.headline and 2 * self.body > self.variable
+
 
 def article_blocks(wrapper: Term) -> list[int]:
     """The numbers of the article's blocks, from a wrapper that was generalised with the page."""
-    regions: dict[Term, _Region] = {}
-    _survey(wrapper, regions, in_article=False)
+    regions = _regions(wrapper)
 
     def parts(term: Term) -> list[Term]:
         return [part for part in term.parts if part in regions]
 
+    def contents(term: Term, skip_fixed: bool) -> Iterator[int]:
+        for part in parts(term):
+            yield from whole(part, skip_fixed and not _is_authored(part, term))
+
     def whole(term: Term, skip_fixed: bool) -> Iterator[int]:
         region = regions[term]
         if term.label == SLOT:
@@ -66,7 +81,7 @@ def article_blocks(wrapper: Term) -> list[int]:
         elif term.tag in HEADINGS:
             yield from (block for one in term.walk() if one in regions for block in one.blocks)
         elif term.tag == "p" or region.linked <= _MAX_LINKED_SHARE * region.chars:
-            yield from (block for part in parts(term) for block in whole(part, skip_fixed))
+            yield from contents(term, skip_fixed)
 
     def narrow(term: Term, skip_fixed: bool) -> Iterator[int]:
         boxes = [part for part in parts(term) if part.tag not in PROSE]
@@ -78,7 +93,7 @@ def article_blocks(wrapper: Term) -> list[int]:
         running = sum(regions[part].weight for part in loose if part.tag not in HEADINGS)
         is_body = term.tag == "article" or term.repeated or 3 * running >= regions[term].weight
         if is_body or not boxes:
-            yield from (block for part in parts(term) for block in whole(part, skip_fixed))
+            yield from contents(term, skip_fixed)
             return
         best = max(boxes, key=lambda box: _appeal(box, regions[box]))
         yield from (block for part in loose for block in whole(part, skip_fixed))
@@ -93,13 +108,38 @@ def article_blocks(wrapper: Term) -> list[int]:
     return sorted(narrow(wrapper, regions[wrapper].body > 0))
 
 
+def _is_authored(part: Term, parent: Term) -> bool:
+    """Whether this is a plain quote, list or the like that only some articles have.
+
+    Where all of them agree on its text, they are copies of one article, and it is no template.
+    """
+    is_plain = part.label != SLOT and (part.label in PROSE or part.label == "table")
+    return is_plain and part.pages < parent.pages
+
+
 def _appeal(box: Term, region: _Region) -> float:
-    """A box counts more if it is an article, or has the headline and running text to go with it."""
-    leads = box.tag == "article" or (region.headline and 2 * region.body > region.variable)
-    return region.weight * (_HEADLINE_BONUS if leads else 1)
+    """A box counts more if it is an article or reads like one."""
+    return region.weight * (_HEADLINE_BONUS if box.tag == "article" or region.leads else 1)
+
+
+def _regions(wrapper: Term) -> dict[Term, _Region]:
+    """The region of each term of the page that is no furniture.
 
+    A frame may only look like furniture, as a page-wide form or ``class="sidebar-left"`` does. It
+    is let in if that gives the page a headline that it lacked, and most of its text.
+    """
+    strict: dict[Term, _Region] = {}
+    page = _measure(wrapper, strict, in_article=False, admit_frames=False)
+    if page.headline or page.landmark:
+        return strict
+    lenient: dict[Term, _Region] = {}
+    framed = _measure(wrapper, lenient, in_article=False, admit_frames=True)
+    return lenient if framed.weight > 2 * page.weight else strict
 
-def _survey(term: Term, regions: dict[Term, _Region], in_article: bool) -> _Region:
+
+def _measure(
+    term: Term, regions: dict[Term, _Region], in_article: bool, admit_frames: bool
+) -> _Region:
     """Sum up each term that the page has, and leave furniture out of ``regions``."""
     if term.label == SLOT:
         chars, linked = term.chars / term.pages, term.linked / term.pages
@@ -111,17 +151,19 @@ def _survey(term: Term, regions: dict[Term, _Region], in_article: bool) -> _Regi
     tag, _, names = term.label.partition(" ")
     inner: dict[Term, _Region] = {}
     inside = in_article or tag == "article"
-    parts = [_survey(part, inner, inside) for part in term.parts if part.blocks is not None]
+    present = (part for part in term.parts if part.blocks is not None)
+    parts = [_measure(part, inner, inside, admit_frames) for part in present]
     chars, linked, variable, body, headlines, landmarks = map(sum, zip(_Region(), *parts))
     headline = bool(headlines) or (tag == "h1" and variable > 0)
     is_main = tag == "main" or (tag == "article" and any(one.tag == "h1" for one in inner))
-    landmark = is_main or bool(landmarks)
-    if not landmark and _is_furniture(tag, names, holds_title=in_article or headline):
+    body = 0 if tag in HEADINGS else body
+    region = _Region(chars, linked, variable, body, headline, is_main or bool(landmarks))
+    is_frame = admit_frames and tag in _FRAMES and region.leads and "hidden" not in names.split()
+    if not (region.landmark or is_frame) and _is_furniture(tag, names, in_article or headline):
         return _Region()
     regions |= inner
-    body = 0 if tag in HEADINGS else body
-    regions[term] = _Region(chars, linked, variable, body, headline, landmark)
-    return regions[term]
+    regions[term] = region
+    return region
 
 
 def _is_furniture(tag: str, names: str, holds_title: bool) -> bool:

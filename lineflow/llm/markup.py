@@ -27,6 +27,8 @@ _INLINE = frozenset(
 )
 # Inline elements that count as blocks when they are hidden.
 _HIDEABLE = frozenset({"a", "font", "small", "span"})
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset({"br", "hr"})
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
 _ENDS = {
@@ -77,7 +79,7 @@ def tokens(html: str) -> Iterator[str | Block | None]:
         if tag == "a":
             in_link = not ending and "href" in attributes.lower()
         if tag in _INLINE and not open_counts[tag]:
-            if ending or tag not in _HIDEABLE or "hidden" not in _names(attributes):
+            if ending or tag not in _HIDEABLE or "hidden" not in _names(tag, attributes):
                 continue
         if parts:
             yield from _block(parts, linked)
@@ -92,7 +94,7 @@ def tokens(html: str) -> Iterator[str | Block | None]:
             while open_tags and open_tags[-1] in ended:
                 yield from close()
             if len(open_tags) < _MAX_DEPTH:
-                yield " ".join([tag, *sorted(_names(attributes))]) if attributes else tag
+                yield " ".join([tag, *sorted(_names(tag, attributes))]) if attributes else tag
             open_tags.append(tag)
             open_counts[tag] += 1
 
@@ -110,12 +112,15 @@ def _block(parts: list[str], linked: int) -> Iterator[Block]:
         yield Block(text, min(linked, len(text)))
 
 
-def _names(attributes: str) -> set[str]:
-    """An element's classes, id and role, and ``hidden`` if it is not shown."""
+def _names(tag: str, attributes: str) -> set[str]:
+    """An element's classes, id and role, and ``hidden`` if it is not shown.
+
+    A heading's id is left out, as it usually spells the heading's own text.
+    """
     names = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
+        if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
             names.update(_DIGITS.sub("", value).split())
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value.lower())):
             names.add("hidden")

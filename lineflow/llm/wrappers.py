@@ -10,13 +10,12 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from lineflow.llm.markup import Block
+from lineflow.llm.markup import HEADINGS, Block
 
 SLOT = "#text"
 VARIABLE = 0
 
 # The elements that running text is written in. They come in any order, so a run is one group.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {SLOT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Without a class, these say nothing about what they hold.
 NEUTRAL = frozenset({"div", "table", "td", "tr"})

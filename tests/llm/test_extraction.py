@@ -29,6 +29,9 @@ TEMPLATES = {
         <div class=b>{first}{rest}</div><div class=z>{advert}</div></div><div>{fixed}</div>""",
     "table": """<table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}</table>""",
+    "framed": """<form id=whole><div class=nav>{menu}</div><div class="page sidebar-left">
+        <div class=xa><h1>{title}</h1>{first}{rest}</div><div class=sidebar>{advert}</div>
+        <div class=comments>{comments}</div></div></form><div>{fixed}</div>""",
 }
 
 
@@ -62,6 +65,17 @@ def test_articles_are_found_with_and_without_telling_markup(spark):
     assert [row[1:] for row in found] == [(url, article) for url, _, article in pages]
 
 
+@pytest.mark.parametrize("copies", [3, 30])
+def test_copies_of_an_article_keep_the_elements_that_no_other_page_has(spark, copies):
+    rare = "<blockquote><p>a quote</blockquote><table><tr><td>a cell</table><ol><li>a step</ol>"
+    bodies = [(f"<p>story {n}", f"story {n}") for n in range(10)]
+    bodies += [(f"<p>much copied{rare}", "much copied\na quote\na cell\na step")] * copies
+    layout = "<article>{}<div class=xa><p>Printed daily</div></article><aside>offer {}</aside>"
+    rows = [(n, "http://a.example", layout.format(body, n)) for n, (body, _) in enumerate(bodies)]
+    found = values(extract_main_text(small_frame(spark, rows, PAGES)), "page_id", "text")
+    assert [text for _, text in found] == [article for _, article in bodies]
+
+
 def test_mismatches_become_slots_optionals_and_repeats(spark):
     pages = [
         "<h1>Books</h1><dl><dt>A<dd>1</dl>",
@@ -86,8 +100,11 @@ def test_mismatches_become_slots_optionals_and_repeats(spark):
         ("<form><main><p>inside</p></main></form>", "inside"),
         ("<div>" * 5000 + "deep", "deep"),
         ('<a b="' * 20_000, ""),
+        ("<article class='post comments-open'><h2 id=related-work>a</h2><p>b</article>", "a\nb"),
+        ("<div class=banner><h1>a</h1>buy it</div><p>a story, untitled", "a story, untitled"),
+        ("<div hidden><h1>a</h1><p>not shown</div><aside><h1>b</h1><p>beside it</aside>", ""),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_single_pages(html, text):
     assert extraction._extract(html, None) == text
