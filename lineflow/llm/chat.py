@@ -47,24 +47,17 @@ def format_chats(
         return F.struct(
             F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n")).alias("head"),
             F.regexp_replace(turn.text, r"<(\\*+\|)", r"<\\$1").alias("body"),
-            turn.role.isin(*trained_roles).alias("trained"),
-        )
-
-    def advance(state: Column, turn: Column) -> Column:
-        start = state.position + F.length(turn["head"])
-        end = start + F.length(turn.body)
-        longer = F.concat(state.spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct(
-            (end + len(TURN_END)).alias("position"),
-            F.when(turn.trained, longer).otherwise(state.spans).alias("spans"),
         )
 
     turns = F.transform("turns", written)
     texts = F.transform(turns, lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END)))
-    no_spans = "CAST(array() AS array<struct<start: long, end: long>>)"
-    spans = F.aggregate(turns, F.expr(f"struct(0L AS position, {no_spans} AS spans)"), advance)
+    spans = F.udf(_loss_spans, "array<struct<start: long, end: long>>", useArrow=True)(
+        F.transform(turns, lambda turn: F.length(turn["head"])),
+        F.transform(turns, lambda turn: F.length(turn.body)),
+        F.transform("turns", lambda turn: turn.role.isin(*trained_roles)),
+    )
     return canonical_turns(records, layouts).withColumns(
-        {"formatted": F.array_join(texts, ""), "loss_spans": spans.spans}
+        {"formatted": F.array_join(texts, ""), "loss_spans": spans}
     )
 
 
@@ -82,12 +75,27 @@ def read_turns(formatted: Column) -> Column:
 
 def texts_under_mask(formatted: Column, spans: Column) -> Column:
     """The original text of each of the loss ``spans``."""
-
-    def read(span: Column) -> Column:
-        start, length = (span.start + 1).cast("int"), (span.end - span.start).cast("int")
-        return _unescaped(formatted.substr(start, length))
-
-    return F.transform(spans, read)
+    cut = F.udf(_slices, "array<string>", useArrow=True)
+    return F.transform(cut(formatted, spans.start, spans.end), _unescaped)
+
+
+def _loss_spans(heads: list[int] | None, bodies: list[int], trained: list[bool]) -> list | None:
+    """Running totals of the lengths. SQL would copy the list at every turn."""
+    if heads is None:
+        return None
+    spans, position = [], 0
+    for head, body, is_trained in zip(heads, bodies, trained):
+        if is_trained:
+            spans.append((position + head, position + head + body))
+        position += head + body + len(TURN_END)
+    return spans
+
+
+def _slices(text: str | None, starts: list[int] | None, ends: list[int]) -> list[str] | None:
+    """The text of each span. SQL's ``substr`` would count from the text's start every time."""
+    if text is None or starts is None:
+        return None
+    return [text[start:end] for start, end in zip(starts, ends)]
 
 
 def _unescaped(body: Column) -> Column:

@@ -103,3 +103,16 @@ def test_rows_gather_in_turn_order_with_nulls_and_repeats(spark):
     }
     assert gather_messages(small_frame(spark, [], ROWS)).collect() == []
     assert format_chats(json_records(spark, [])).collect() == []
+
+
+def test_a_conversation_of_very_many_turns_keeps_its_whole_mask(spark):
+    # Made up for the test: two speakers who count in turn.
+    rows = spark.range(60_000).selectExpr(
+        "1 AS conv_id",
+        "id AS turn",
+        "IF(id % 2 = 0, 'user', 'assistant') AS role",
+        "'é<|' || id AS text",
+    )
+    chats = format_chats(gather_messages(rows).selectExpr("to_json(struct(messages)) AS record"))
+    trained = chats.select(texts_under_mask(F.col("formatted"), F.col("loss_spans"))).first()[0]
+    assert trained == [f"é<|{turn}" for turn in range(1, 60_000, 2)]
