@@ -1,0 +1,157 @@
+"""Blocks of lines that may be within a share of edits of each other. All of it is Spark SQL.
+
+Short lines meet if deleting characters makes them equal (Bocek, Hunt and Stiller, 2007), which
+misses no pair. Longer lines get a MinHash signature (Broder, 1997) of their character n-grams, and
+meet if it agrees in any of 140 combinations of four values. Lines that have half of their n-grams
+in common, as is usual when a fifth of the words differ, meet more than 99 times in 100.
+"""
+
+from fractions import Fraction
+from functools import reduce
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lineflow.functions.columns import exprs
+from lineflow.llm.frames import Store
+from lineflow.session import spread
+
+SHORT_CHARS = 19
+# The n-gram width for a pair whose longer line has at most so many characters. The longer lines
+# are, the more narrow n-grams they share by chance.
+WIDTHS = {47: 3, 127: 4, 767: 5, 4095: 6, 2**31 - 1: 8}
+
+# A signature keeps a byte of each minimum. A number holds seven, with a spare bit above each.
+PARTS, PART_VALUES, VALUE_BITS = 10, 7, 9
+HASHES = PARTS * PART_VALUES
+# Unrelated lines that meet by chance agree in about ten values, and similar ones in 30 or more.
+MIN_AGREEING = 19
+# No difference between two steps occurs twice, so no two keys share more than one value.
+KEYS = [
+    [(start + step) % HASHES for step in steps]
+    for steps in ((0, 1, 3, 7), (0, 5, 13, 22))
+    for start in range(HASHES)
+]
+
+_SPARE_BITS = sum(256 << VALUE_BITS * place for place in range(PART_VALUES))
+# Many keys are shuffled in several passes, so that few of them are on disk at a time.
+_PASS_ROWS, _MAX_PASSES = 6_000_000, 14
+# Larger blocks are handed on whole, without a look at their pairs.
+_SIFTED_MEMBERS = 256
+
+
+def line_blocks(lines: DataFrame, tolerance: Fraction, store: Store) -> DataFrame:
+    """The entries for ``similar_groups`` of ``lines``, which have a ``node`` and its ``form``."""
+    forms = lines.groupBy("node").agg(*exprs("first(form) AS form", "count(*) AS priority"))
+    signed = store(signatures(forms, tolerance))
+    count = min(ceil(signed.count() * len(KEYS) / _PASS_ROWS), _MAX_PASSES)
+    passes = [_signature_keys(signed, KEYS[start::count]) for start in range(count)]
+    passes.append(_deletion_keys(lines, tolerance))
+    members = (store(_blocks(keys, signed, tolerance)) for keys in passes)
+    return reduce(DataFrame.union, members).distinct().join(signed, ["node", "width"])
+
+
+def may_be_similar(one: Column, other: Column, tolerance: Fraction) -> Column:
+    """Whether two entries are alike enough in length and signature to compare their text."""
+
+    def agreeing(part: int) -> Column:
+        # The subtraction borrows the spare bit above exactly the values that differ.
+        tops = F.lit(_SPARE_BITS)
+        differing = one.signature[part].bitwiseXOR(other.signature[part])
+        return F.bit_count((tops - differing).bitwiseAND(tops))
+
+    lengths = one["length"].cast("long"), other["length"].cast("long")
+    gap, longer = F.abs(lengths[0] - lengths[1]), F.greatest(*lengths)
+    alike_in_length = gap * tolerance.denominator <= longer * tolerance.numerator
+    return alike_in_length & (sum(map(agreeing, range(PARTS))) >= MIN_AGREEING)
+
+
+def signatures(forms: DataFrame, tolerance: Fraction) -> DataFrame:
+    """Each ``node`` with its ``priority``, ``length`` and a ``signature`` per n-gram ``width``.
+
+    A form gets the width of its own length and of any longer form that it could resemble. Short
+    forms get width 0, at which all signatures are equal.
+    """
+    spans, start = [f"(0, 1, {SHORT_CHARS})"], SHORT_CHARS + 1
+    for end, width in WIDTHS.items():
+        spans.append(f"({width}, {ceil(start * (1 - tolerance))}, {end})")
+        start = end + 1
+    fitting = f"filter(array({', '.join(spans)}), span -> length BETWEEN span.col2 AND span.col3)"
+    # In UTF-16, an n-gram can be cut out without reading all that comes before it.
+    padded = "encode(concat(space(width - 1), form, space(width - 1)), 'UTF-16BE') AS units"
+    last = "IF(width = 0, 1, octet_length(units) - 2 * width + 1)"
+    grams = (
+        forms.withColumn("length", F.length("form"))
+        .selectExpr("*", f"explode({fitting}.col1) AS width")
+        .selectExpr("* EXCEPT (form)", padded)
+        .selectExpr("*", f"explode(sequence(1, {last}, 2)) AS start")
+        .selectExpr("*", "xxhash64(substring(units, start, 2 * width)) AS gram")
+    )
+    least = grams.groupBy("node", "width", "priority", "length").agg(
+        *(F.expr(f"min(xxhash64({seed}, gram)) AS least_{seed}") for seed in range(HASHES))
+    )
+    parts = (
+        " | ".join(
+            f"shiftleft(least_{PART_VALUES * part + place} & 255, {VALUE_BITS * place})"
+            for place in range(PART_VALUES)
+        )
+        for part in range(PARTS)
+    )
+    signature = f"array({', '.join(parts)}) AS signature"
+    return least.selectExpr("node", "width", "priority", "length", signature)
+
+
+def _deletion_keys(lines: DataFrame, tolerance: Fraction) -> DataFrame:
+    """A ``key`` for all that remains of a short form when up to the tolerated share is deleted."""
+    above, below = tolerance.as_integer_ratio()
+    shorter = "transform(sequence(1, length(rest) + 1), place -> overlay(rest, '', place, 1))"
+    rests = (
+        f"aggregate(array_repeat(0, int(length(form) * {above} DIV {below})), array(form),"
+        f" (rests, step) -> array_distinct(flatten(transform(rests, rest -> {shorter}))))"
+    )
+    short = lines.where(F.length("form") <= SHORT_CHARS).select("node", "form").distinct()
+    short = spread(short, "node").selectExpr("node", f"explode({rests}) AS rest")
+    return short.selectExpr("node", "0 AS width", "xxhash64(rest) AS key")
+
+
+def _signature_keys(signed: DataFrame, keys: list[list[int]]) -> DataFrame:
+    """A ``key`` for each combination: its values, below its number so that only like keys meet."""
+
+    def value(at: str) -> str:
+        part = f"signature[int({at} DIV {PART_VALUES})]"
+        return f"shiftright({part}, {at} % {PART_VALUES} * {VALUE_BITS}) & 255"
+
+    places = ", ".join(str((number, *key)) for number, key in enumerate(keys))
+    values = " | ".join(f"shiftleft({value(at)}, {8 * byte})" for byte, at in enumerate("abcd"))
+    return (
+        signed.where("width > 0")
+        .selectExpr("*", f"inline(array({places})) AS (number, a, b, c, d)")
+        .selectExpr("node", "width", f"shiftleft(bigint(number), 32) | {values} AS key")
+    )
+
+
+def _blocks(keys: DataFrame, signed: DataFrame, tolerance: Fraction) -> DataFrame:
+    """The ``block`` of each node that shares a key with a node that it may be similar to.
+
+    Near copies share many keys. A block is named after its least node, which merges such repeats.
+    """
+    sharing = Window.partitionBy("key", "width")
+    members = (
+        keys.withColumns({"size": F.count("*").over(sharing), "least": F.min("node").over(sharing)})
+        .where("size > 1")
+        .join(signed, ["node", "width"])
+        .withColumn("unsifted", F.when(F.col("size") > _SIFTED_MEMBERS, F.col("node")))
+    )
+    gathered = members.groupBy("key", "width", "least", "unsifted").agg(
+        F.collect_list(F.struct("node", "length", "signature")).alias("members")
+    )
+    one, other = F.col("one"), F.col("other")
+    partners = (one.node != other.node) & may_be_similar(one, other, tolerance)
+    return (
+        gathered.withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("members"))
+        .where(F.isnotnull("unsifted") | partners)
+        .select("one.node", "width", F.xxhash64("least", "width").alias("block"))
+        .distinct()
+    )
