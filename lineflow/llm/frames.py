@@ -1,9 +1,7 @@
 """DataFrame plumbing that the text operators share."""
 
-import gc
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +10,14 @@ from pyspark.sql import functions as F
 from lineflow.session import scratch_folder
 
 BROADCAST_BYTES = 32 << 20
-# Releasing takes some tenths of a second, so it waits for this much work to have been done.
-RELEASE_SECONDS = 3
 _LAST_RANK = 2**63 - 1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # The tables hold hashes and texts, which hardly repeat.
+    "parquet.enable.dictionary": "false",
+}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +46,7 @@ def using(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of the same name."""
-    holder = _unused_name()
+    holder = unused_name()
     rows = rows.withColumn(holder, struct)
     fields = rows.schema[holder].dataType.names
     return rows.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
@@ -60,7 +63,7 @@ def with_found(
     ``keys`` maps columns of ``found``, which holds each key once, to expressions over ``rows``.
     ``fields`` gets the match as a struct, or null. No name on either side can clash.
     """
-    holder = _unused_name()
+    holder = unused_name()
     match = F.col(holder)
     same = [value == match[name] for name, value in keys.items()]
     joined = rows.join(found.select(F.struct("*").alias(holder)), same, "left")
@@ -77,39 +80,44 @@ def broadcast_if_light(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFr
     return F.broadcast(rows) if total <= BROADCAST_BYTES else rows
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function that computes rows once into a compressed table in the shared folder.
+class ScratchTables:
+    """Compressed tables in a new shared folder, where they outlive any executor."""
 
-    The tables outlive any executor but not the ``with`` block, whose end removes the new folder
-    that was made for them. Whatever is needed later must be checkpointed first. The shuffles and
-    broadcasts that led to a table are released as the work goes on, so that they do not pile up.
-    """
-    folder, released_at = scratch_folder(spark, purpose), monotonic()
-
-    def store(rows: DataFrame) -> DataFrame:
-        nonlocal released_at
-        table = f"{folder}/{uuid4().hex}"
-        codec = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-        rows.write.options(**codec).parquet(table)
-        if monotonic() - released_at >= RELEASE_SECONDS:
-            _release_finished_work(spark)
-            released_at = monotonic()
-        return spark.read.schema(rows.schema).parquet(table)
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._folder = spark, scratch_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
 
-    try:
-        yield store
-    finally:
-        context = spark.sparkContext
-        made = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table, and read that."""
+        path = f"{self._folder}/{uuid4().hex}"
+        rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, table: DataFrame | None = None) -> None:
+        """Remove one of these tables after its last reader, or else all of them."""
+        context = self._spark.sparkContext
+        path = self._folder if table is None else self._paths.pop(table)
+        made = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
-def _release_finished_work(spark: SparkSession) -> None:
-    """Spark frees a shuffle or broadcast only once Python and the JVM have collected its plan."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[ScratchTables]:
+    """Tables that last until the end of the ``with`` block; checkpoint what is needed later.
+
+    No step reads another's shuffle, so meanwhile Spark removes each as soon as its query ends.
+    """
+    tables, cleanup = ScratchTables(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield tables
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        tables.release()
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid4().hex}"
