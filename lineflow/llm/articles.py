@@ -1,13 +1,12 @@
-"""Which slots of a site's wrapper hold a page's article.
+"""Which slots of a page hold its article, by what the site's wrapper knows about them.
 
-The wrapper knows what the site's pages have in common. Text that is the same on all of them is
-template, text in links is navigation, and the article is the region with most of the rest. What the
-markup says about itself, such as ``<nav>`` or ``class="comments"``, is believed, unless that would
-discard the page's only headline along with most of its text.
+Text that is the same on all pages is template, text in links is navigation, and the article is the
+region with most of the rest. Markup that names an element outright, such as ``<nav>`` or
+``class="comments"``, is believed, since comments and adverts vary just as articles do. A mere word
+in a class, as in ``related-work``, is a hint that running text which varies overrules.
 """
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from lineflow.llm.markup import HEADINGS
@@ -18,12 +17,21 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select template "
     "video".split()
 )
-_FURNITURE_WORDS = frozenset(
+_FURNITURE_NOUNS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "comments complementary contentinfo dialog disqus footer masthead menu modal nav navbar "
+    "navigation pager pagination popup promo replies reply sidebar signup sponsor sponsored "
+    "toolbar topbar widget".split()
+)
+_FURNITURE_WORDS = _FURNITURE_NOUNS | frozenset(
+    "consent cookie cookies copyright foot gdpr newsletter notice related share sharing social "
+    "subscribe".split()
+)
+# Words in classes that say how or where something is shown, and not what it is.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content inner item items "
+    "left link links list outer panel posts right section slot stories text thread top unit wrap "
+    "wrapper".split()
 )
 # Classes such as ``has-sidebar`` describe an element's contents or topic, not the element.
 _DESCRIPTIVE = re.compile(
@@ -32,6 +40,8 @@ _DESCRIPTIVE = re.compile(
 )
 # Elements that sites put around a whole page, under any name.
 _FRAMES = frozenset({"div", "form", "section", "table", "td"})
+# Elements that may be a single link. Whether they are navigation shows in what holds them.
+_ITEMS = frozenset({"blockquote", "dd", "dt", "li", "p", "td", "th", "tr"})
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # A text is template once this many pages agree on it.
@@ -41,14 +51,20 @@ _HEADLINE_BONUS = 4
 
 
 class _Region(NamedTuple):
-    """What lies in a term on the page at hand, in mean characters over the site's pages."""
+    """What lies in a term of the page, in mean characters over the site's pages.
+
+    ``variable`` text is neither fixed nor linked. Of that, ``body`` lies outside headings, and
+    ``prose`` inside the elements of running text.
+    """
 
     chars: float = 0
     linked: float = 0
     variable: float = 0
     body: float = 0
-    headline: bool = False
-    landmark: bool = False
+    prose: float = 0
+    titles: int = 0
+    headlines: int = 0
+    landmarks: int = 0
 
     @property
     def weight(self) -> float:
@@ -58,63 +74,90 @@ class _Region(NamedTuple):
     @property
     def leads(self) -> bool:
         """Whether it has the headline, and running text to go with it."""
-        return self.headline and 2 * self.body > self.variable
-
+        return self.headlines > 0 and 2 * self.body > self.variable
 
-def article_blocks(wrapper: Term) -> list[int]:
-    """The numbers of the article's blocks, from a wrapper that was generalised with the page."""
-    regions = _regions(wrapper)
 
-    def parts(term: Term) -> list[Term]:
-        return [part for part in term.parts if part in regions]
+Regions = dict[Term, _Region]
 
-    def contents(term: Term, skip_fixed: bool) -> Iterator[int]:
-        for part in parts(term):
-            yield from whole(part, skip_fixed and not _is_authored(part, term))
 
-    def whole(term: Term, skip_fixed: bool) -> Iterator[int]:
-        region = regions[term]
+def article_slots(page: Term) -> set[Term]:
+    """The slots of the article, in a page that was read through its site's wrapper."""
+    in_article, slots = _inside_articles(page), set()
+    regions = _regions(page, in_article)
+    waiting = _article_parts(page, regions)
+    for term, parent, skip_fixed in waiting:
+        region, is_own = regions[term], _is_authored(term, parent)
+        skip_fixed &= not is_own
+        may_link = is_own or term.tag in _ITEMS or (term in in_article and _is_plain(term))
         if term.label == SLOT:
-            # The page at hand is counted twice, as the wrapper was also learned from it.
-            if not (skip_fixed and term.digest != VARIABLE and term.pages > MIN_TEMPLATE_PAGES):
-                yield from term.blocks
+            slots.update(() if skip_fixed and _is_fixed(term) else [term])
         elif term.tag in HEADINGS:
-            yield from (block for one in term.walk() if one in regions for block in one.blocks)
-        elif term.tag == "p" or region.linked <= _MAX_LINKED_SHARE * region.chars:
-            yield from contents(term, skip_fixed)
-
-    def narrow(term: Term, skip_fixed: bool) -> Iterator[int]:
-        boxes = [part for part in parts(term) if part.tag not in PROSE]
-        loose = [part for part in parts(term) if part.tag in PROSE]
-        if marked := [box for box in boxes if regions[box].landmark and term.tag != "article"]:
+            slots.update(part for part in _walk(term, regions) if part.label == SLOT)
+        elif may_link or region.linked <= _MAX_LINKED_SHARE * region.chars:
+            waiting += ((part, term, skip_fixed) for part in term.parts if part in regions)
+    return slots
+
+
+def _article_parts(page: Term, regions: Regions) -> list[tuple[Term, Term, bool]]:
+    """Narrow the page down to the article's terms.
+
+    Each comes with the term that it is judged within, and whether fixed text in it is template.
+    """
+    found, waiting = [], [(page, regions[page].body > 0)]
+    for term, skip_fixed in waiting:
+        parts = [part for part in term.parts if part in regions]
+        boxes = [part for part in parts if part.tag not in PROSE]
+        loose = [part for part in parts if part.tag in PROSE]
+        if marked := [box for box in boxes if regions[box].landmarks and term.tag != "article"]:
             best = max(marked, key=lambda box: regions[box].weight)
-            yield from narrow(best, regions[best].body > 0)
-            return
+            waiting.append((best, regions[best].body > 0))
+            continue
         running = sum(regions[part].weight for part in loose if part.tag not in HEADINGS)
-        is_body = term.tag == "article" or term.repeated or 3 * running >= regions[term].weight
-        if is_body or not boxes:
-            yield from contents(term, skip_fixed)
-            return
+        if term.tag == "article" or term.repeated or 3 * running >= regions[term].weight or not boxes:
+            found += ((part, term, skip_fixed) for part in parts)
+            continue
         best = max(boxes, key=lambda box: _appeal(box, regions[box]))
-        yield from (block for part in loose for block in whole(part, skip_fixed))
         for box in boxes:
             if box is best or (box.label == best.label and box.label not in NEUTRAL):
-                yield from narrow(box, skip_fixed)
-            elif not regions[best].headline:
-                titles = (one for one in box.walk() if one.tag == "h1" and one in regions)
-                for title in titles:
-                    yield from whole(title, skip_fixed) if regions[title].variable else ()
+                waiting.append((box, skip_fixed))
+            elif not regions[best].headlines:
+                titles = (one for one in _walk(box, regions) if one.tag == "h1")
+                loose += (title for title in titles if regions[title].variable)
+        found += ((part, part, skip_fixed) for part in loose)
+    return found
 
-    return sorted(narrow(wrapper, regions[wrapper].body > 0))
+
+def _walk(term: Term, regions: Regions) -> list[Term]:
+    """A term and all below it, without furniture."""
+    terms = [term]
+    for one in terms:
+        terms += (part for part in one.parts if part in regions)
+    return terms
+
+
+def _inside_articles(page: Term) -> set[Term]:
+    inside = set()
+    for term in page.walk():
+        if term in inside or term.tag == "article":
+            inside.update(term.parts)
+    return inside
+
+
+def _is_fixed(slot: Term) -> bool:
+    return slot.digest != VARIABLE and slot.pages >= MIN_TEMPLATE_PAGES
+
+
+def _is_plain(term: Term) -> bool:
+    """Whether this is a quote, list or the like without any class."""
+    return term.label != SLOT and (term.label in PROSE or term.label == "table")
 
 
 def _is_authored(part: Term, parent: Term) -> bool:
-    """Whether this is a plain quote, list or the like that only some articles have.
+    """Whether this is a plain element that only some articles have.
 
     Where all of them agree on its text, they are copies of one article, and it is no template.
     """
-    is_plain = part.label != SLOT and (part.label in PROSE or part.label == "table")
-    return is_plain and part.pages < parent.pages
+    return _is_plain(part) and bool(part.optional) and part.pages < parent.pages
 
 
 def _appeal(box: Term, region: _Region) -> float:
@@ -122,52 +165,56 @@ def _appeal(box: Term, region: _Region) -> float:
     return region.weight * (_HEADLINE_BONUS if box.tag == "article" or region.leads else 1)
 
 
-def _regions(wrapper: Term) -> dict[Term, _Region]:
-    """The region of each term of the page that is no furniture.
+def _regions(page: Term, in_article: set[Term]) -> Regions:
+    """The region of each term of the page that is no furniture itself.
 
     A frame may only look like furniture, as a page-wide form or ``class="sidebar-left"`` does. It
     is let in if that gives the page a headline that it lacked, and most of its text.
     """
-    strict: dict[Term, _Region] = {}
-    page = _measure(wrapper, strict, in_article=False, admit_frames=False)
-    if page.headline or page.landmark:
+
+    def measure(admit_frames: bool) -> Regions:
+        regions = {}
+        for term in reversed(page.walk()):
+            region = _summed(term, [regions[part] for part in term.parts if part in regions])
+            is_hidden = "hidden" in term.label.split()[1:]
+            is_frame = admit_frames and term.tag in _FRAMES and region.leads and not is_hidden
+            is_furniture = is_hidden or _is_furniture(term, region, term in in_article)
+            if region.landmarks or is_frame or not is_furniture:
+                regions[term] = region
+        return regions
+
+    strict = measure(admit_frames=False)
+    if strict[page].headlines or strict[page].landmarks:
         return strict
-    lenient: dict[Term, _Region] = {}
-    framed = _measure(wrapper, lenient, in_article=False, admit_frames=True)
-    return lenient if framed.weight > 2 * page.weight else strict
+    lenient = measure(admit_frames=True)
+    return lenient if lenient[page].weight > 2 * strict[page].weight else strict
 
 
-def _measure(
-    term: Term, regions: dict[Term, _Region], in_article: bool, admit_frames: bool
-) -> _Region:
-    """Sum up each term that the page has, and leave furniture out of ``regions``."""
+def _summed(term: Term, parts: list[_Region]) -> _Region:
     if term.label == SLOT:
         chars, linked = term.chars / term.pages, term.linked / term.pages
-        fixed = term.digest != VARIABLE and term.pages > MIN_TEMPLATE_PAGES
-        free = 0 if fixed else chars - linked
-        regions[term] = _Region(chars, linked, free, free)
-        return regions[term]
-
-    tag, _, names = term.label.partition(" ")
-    inner: dict[Term, _Region] = {}
-    inside = in_article or tag == "article"
-    present = (part for part in term.parts if part.blocks is not None)
-    parts = [_measure(part, inner, inside, admit_frames) for part in present]
-    chars, linked, variable, body, headlines, landmarks = map(sum, zip(_Region(), *parts))
-    headline = bool(headlines) or (tag == "h1" and variable > 0)
-    is_main = tag == "main" or (tag == "article" and any(one.tag == "h1" for one in inner))
-    body = 0 if tag in HEADINGS else body
-    region = _Region(chars, linked, variable, body, headline, is_main or bool(landmarks))
-    is_frame = admit_frames and tag in _FRAMES and region.leads and "hidden" not in names.split()
-    if not (region.landmark or is_frame) and _is_furniture(tag, names, in_article or headline):
-        return _Region()
-    regions |= inner
-    regions[term] = region
-    return region
-
-
-def _is_furniture(tag: str, names: str, holds_title: bool) -> bool:
-    words = {word.lower() for word in _WORD.findall(_DESCRIPTIVE.sub("", names))}
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or "hidden" in names.split():
-        return True
-    return (tag == "header" or "header" in words) and not holds_title
+        free = 0 if _is_fixed(term) else chars - linked
+        return _Region(chars, linked, variable=free, body=free)
+    total, tag = _Region(*map(sum, zip(*parts))), term.tag
+    return total._replace(
+        body=0 if tag in HEADINGS else total.body,
+        prose=0 if tag in HEADINGS else total.body if tag in _ITEMS | PROSE else total.prose,
+        titles=total.titles + (tag == "h1"),
+        headlines=total.headlines + (tag == "h1" and total.variable > 0),
+        landmarks=total.landmarks + (tag == "main" or (tag == "article" and total.titles > 0)),
+    )
+
+
+def _is_furniture(term: Term, region: _Region, in_article: bool) -> bool:
+    tag, *names = _DESCRIPTIVE.sub("", term.label).split(" ")
+    phrases = [
+        [word for word in map(str.lower, _WORD.findall(name)) if word not in _LAYOUT_WORDS]
+        for name in names
+    ]
+    if tag == "header" or any("header" in words for words in phrases):
+        if not (in_article or region.headlines):
+            return True
+    hints = [words for words in phrases if not _FURNITURE_WORDS.isdisjoint(words)]
+    outright = (words[-1] in _FURNITURE_NOUNS or _FURNITURE_WORDS >= set(words) for words in hints)
+    reads_as_article = region.prose > region.linked
+    return tag in _FURNITURE_TAGS or any(outright) or (bool(hints) and not reads_as_article)

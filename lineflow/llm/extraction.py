@@ -1,11 +1,13 @@
 """The main text of web pages, read through wrappers that are induced from each host's pages.
 
 Most pages of a host fold into a few shapes, so Spark first sums the evidence per shape and slot.
-The shapes of a host are then aligned in several parts, and the parts with each other. No HTML is
-shuffled for this, and no task gets all pages of a large host.
+The shapes of a host are then aligned in several parts, and the parts with each other. Each shape is
+read through the wrapper once, and its pages learn only which slots to keep. No HTML is shuffled for
+this, no page is sent a wrapper, and no task gets all pages of a large host.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from itertools import batched, groupby
 from operator import itemgetter
 from zlib import crc32
@@ -13,38 +15,74 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from lineflow.functions.columns import exprs
-from lineflow.llm.articles import article_blocks
-from lineflow.llm.frames import broadcast_if_light, with_found
-from lineflow.llm.markup import Block, tokens
-from lineflow.llm.wrappers import SLOT, VARIABLE, Term, generalise, page_expression
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lineflow.functions.columns import ColumnOrName, exprs
+from lineflow.llm.articles import article_slots
+from lineflow.llm.frames import broadcast_if_light, unused_name, with_found
+from lineflow.llm.markup import tokens
+from lineflow.llm.wrappers import VARIABLE, Term, generalise, page_expression, read_through
 from lineflow.session import materialize
 
-# A wrapper that outgrows this forgets its rarest terms. Pages that have them lose no text: such
-# parts are judged by the page's own evidence.
-MAX_WRAPPER_TERMS = 2000
-
 _PARTS_PER_HOST = 32
-_SHAPE = "shape string, slots array<struct<chars: long, linked: long, digest: long>>"
+_PART, _SHAPE_KEY = ("host", "part"), ("host", "shape_id")
+_SHAPE = "id long, shape string, slots array<struct<chars: long, linked: long, digest: long>>"
+_BLOCKS = "shape_id long, slots array<int>, texts array<string>"
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host``, as ``Term`` JSON, learned from all of its pages.
 
-    The result is stored in the shared folder. Pages without a host or ``html`` take no part.
+    It has every term of the host's templates, however many. It leaves out elements whose classes
+    only one page has, as that page knows all about them. The result is stored in the shared folder.
+    """
+    return materialize(_wrappers(_samples(pages)))
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Add ``text``, the article in each whole ``html``, and ``n_chars``, its code points.
+
+    ``wrappers`` are those of ``induce_wrappers``, by default of these pages. Blocks are joined by
+    line breaks, in page order. Within a block, references are decoded and ASCII white space
+    becomes single spaces. A page without an article, or with null ``html``, has an empty text. One
+    whose ``url`` is null or names no host is a site by itself. Broken markup is repaired, and
+    nothing is shortened at any length or depth. Repeated rows get the same text, columns of the
+    added names are replaced, and an empty table stays empty.
     """
-    shapes = pages.select(_host().alias("host"), "html").dropna()
-    shapes = shapes.select("host", F.udf(_shape, _SHAPE, useArrow=True)("html").alias("page"))
+    samples = _samples(pages)
+    chosen = materialize(_choose(samples, _wrappers(samples) if wrappers is None else wrappers))
+    chosen = broadcast_if_light(chosen, F.octet_length("host") + F.size("in_article"))
+    holder = unused_name()
+    page = F.col(holder)
+
+    def article(match: Column) -> Column:
+        kept = F.filter(page.texts, lambda _, block: match.in_article[page.slots[block]])
+        return F.struct(F.concat_ws("\n", kept).alias("text"))
+
+    read = pages.withColumn(holder, F.udf(_blocks, _BLOCKS, useArrow=True)("html"))
+    found = with_found(read, chosen, {"host": _host(), "shape_id": page.shape_id}, article)
+    return found.drop(holder).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _host() -> Column:
+    host = F.regexp_extract("url", r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1)
+    return F.coalesce(F.nullif(F.lower(host), F.lit("")), F.expr("'#' || xxhash64(html)"))
+
+
+def _samples(pages: DataFrame) -> DataFrame:
+    """Each shape of each host as a ``wrapper`` with the evidence of all of its ``pages``."""
+    shapes = pages.where("html IS NOT NULL").select(
+        _host().alias("host"), F.udf(_shape, _SHAPE, useArrow=True)("html").alias("page")
+    )
     slots = (
-        shapes.selectExpr("host", "xxhash64(page.shape) AS shape_id", "page")
-        .selectExpr(
+        shapes.selectExpr(
             "host",
-            "shape_id",
+            "page.id AS shape_id",
             "inline(transform(arrays_zip(page.slots, array(page.shape)), (both, place) ->"
             " struct(place, both.slots AS slot, both.`1` AS shape)))",
         )
-        .groupBy("host", "shape_id", "place")
+        .groupBy(*_SHAPE_KEY, "place")
         .agg(
             *exprs(
                 "max(shape) AS shape",
@@ -55,113 +93,110 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             )
         )
     )
-    shapes = slots.groupBy("host", "shape_id").agg(
+    shapes = slots.groupBy(*_SHAPE_KEY).agg(
         *exprs(
             "max(shape) AS shape",
             "max(pages) AS pages",
             "sort_array(collect_list(array(place, chars, linked, digest))) AS slots",
         )
     )
-    samples = shapes.select(
-        "host",
-        F.pmod("shape_id", F.lit(_PARTS_PER_HOST)).alias("part"),
-        "pages",
-        F.udf(_sample, "string", useArrow=True)("shape", "pages", "slots").alias("wrapper"),
+    sample = F.udf(_sample, "string", useArrow=True)("shape", "pages", "slots")
+    part = F.pmod("shape_id", F.lit(_PARTS_PER_HOST)).alias("part")
+    return materialize(shapes.select(*_SHAPE_KEY, part, "pages", sample.alias("wrapper")))
+
+
+def _wrappers(samples: DataFrame) -> DataFrame:
+    """Each host's commonest sample, generalised with each further one."""
+    labels = "array_distinct(transform(from_json(wrapper, 'array<array<string>>'), t -> t[0]))"
+    private = (
+        samples.selectExpr(*_SHAPE_KEY, "pages", f"explode({labels}) AS label")
+        .where("contains(label, ' ')")
+        .groupBy("host", "label")
+        .agg(*exprs("sum(pages) AS pages", "max(shape_id) AS shape_id"))
+        .where("pages = 1")
+        .groupBy(*_SHAPE_KEY)
+        .agg(F.collect_list("label").alias("private"))
     )
-    parts = _align_in_turn(samples).withColumn("part", F.lit(0))
-    return materialize(_align_in_turn(parts).select("host", "pages", "wrapper"))
-
-
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Add ``text``, the article in each whole ``html``, and ``n_chars``, its code points.
-
-    ``wrappers`` are those of ``induce_wrappers``, by default of these pages. Blocks are joined by
-    line breaks, in page order. Within a block, references are decoded and ASCII white space
-    becomes single spaces. A page without an article, or with null ``html``, has an empty text. One
-    whose ``url`` is null or has no wrapper is judged by itself alone. Broken markup is repaired,
-    and nothing is shortened. Repeated rows get the same text, columns of the added names are
-    replaced, and an empty table stays empty.
-    """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    wrappers = broadcast_if_light(wrappers, F.length("host") + F.length("wrapper"))
-    extract = F.udf(_extract, "string", useArrow=True)
-    return with_found(
-        pages,
-        wrappers,
-        {"host": _host()},
-        lambda match: F.struct(extract("html", match.wrapper).alias("text")),
-    ).withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _host() -> Column:
-    host = F.regexp_extract("url", r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1)
-    return F.nullif(F.lower(host), F.lit(""))
-
-
-def _read(html: str) -> tuple[Term, list[Block], list[tuple[int, int, int]]]:
-    """A page's expression, its blocks, and the characters, links and digest of each slot."""
+    order, schema = [F.desc("pages"), "wrapper"], "host string, pages long, wrapper string"
+    parts = _per_part(samples.join(private, list(_SHAPE_KEY), "left"), order, _align, schema)
+    return _per_part(parts.withColumn("part", F.lit(0)), order, _align, schema)
+
+
+def _choose(samples: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each slot of each shape, whether it is ``in_article``."""
+    copies = samples.select(*_PART).distinct().join(wrappers, "host")
+    rows = samples.unionByName(copies, allowMissingColumns=True)
+    schema = "host string, shape_id long, in_article array<boolean>"
+    return _per_part(rows, [F.asc_nulls_first("shape_id")], _choose_slots, schema)
+
+
+def _per_part(
+    rows: DataFrame,
+    order: list[ColumnOrName],
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    """Stream the rows of each host and part through ``work``, in ``order``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*_PART))
+        for results in batched((result for _, part in parts for result in work(part)), 256):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.repartition(*_PART).sortWithinPartitions(*_PART, *order).mapInArrow(stream, schema)
+
+
+def _align(samples: Iterator[dict]) -> Iterator[dict]:
+    wrapper = None
+    for row in samples:
+        sample, private = Term.from_json(row["wrapper"]), set(row.get("private") or ())
+        for term in sample.walk():
+            term.parts = [part for part in term.parts if part.label not in private]
+        wrapper = generalise(wrapper, sample) if wrapper else sample
+    yield {"host": row["host"], "pages": wrapper.pages, "wrapper": wrapper.to_json()}
+
+
+def _choose_slots(rows: Iterator[dict]) -> Iterator[dict]:
+    wrapper = None
+    for row in rows:
+        shape = Term.from_json(row["wrapper"])
+        if row["shape_id"] is None:
+            wrapper = shape
+            continue
+        article = article_slots(read_through(wrapper, shape) if wrapper else shape)
+        yield row | {"in_article": [slot in article for slot in shape.slots()]}
+
+
+def _shape(html: str) -> tuple[int, str, list]:
+    """A page's shape with its id, and the characters, links and digest of each slot."""
     expression, blocks = page_expression(tokens(html))
-    evidence = []
-    for term in expression.walk():
-        if term.label == SLOT:
-            text = "".join(blocks[number].text for number in term.blocks)
-            linked = sum(blocks[number].linked for number in term.blocks)
-            evidence.append((len(text), linked, len(text) << 32 | crc32(text.encode())))
-    return expression, blocks, evidence
-
-
-def _with_evidence(expression: Term, pages: int, evidence: list) -> Term:
-    slots = iter(evidence)
-    for term in expression.walk():
-        term.pages = pages
-        if term.label == SLOT:
-            term.chars, term.linked, term.digest = next(slots)[-3:]
-    return expression
-
-
-def _shape(html: str) -> tuple[str, list]:
-    expression, _, evidence = _read(html)
-    return expression.to_json(), evidence
+    shape, evidence = expression.to_json(), []
+    for slot in expression.slots():
+        text = "".join(blocks[number].text for number in slot.blocks)
+        linked = sum(blocks[number].linked for number in slot.blocks)
+        evidence.append((len(text), linked, len(text) << 32 | crc32(text.encode())))
+    return _shape_id(shape), shape, evidence
 
 
 def _sample(shape: str, pages: int, evidence: list) -> str:
-    return _with_evidence(Term.from_json(shape), pages, evidence).to_json()
-
-
-def _align_in_turn(samples: DataFrame) -> DataFrame:
-    """One wrapper per host and part: its commonest sample, generalised with each further one."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def wrappers() -> Iterator[dict]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for _, group in groupby(rows, itemgetter("host", "part")):
-                first = next(group)
-                wrapper = Term.from_json(first["wrapper"])
-                for row in group:
-                    generalise(_bounded(wrapper), Term.from_json(row["wrapper"]))
-                yield first | {"pages": wrapper.pages, "wrapper": _bounded(wrapper).to_json()}
-
-        return map(pa.RecordBatch.from_pylist, batched(wrappers(), 256))
-
-    return (
-        samples.selectExpr("host", "bigint(part) AS part", "pages", "wrapper")
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", F.desc("pages"), "wrapper")
-        .mapInArrow(align, "host string, part long, pages long, wrapper string")
-    )
+    sample = Term.from_json(shape)
+    for term in sample.walk():
+        term.pages = pages
+    for slot, figures in zip(sample.slots(), evidence):
+        _, slot.chars, slot.linked, slot.digest = figures
+    return sample.to_json()
 
 
-def _bounded(wrapper: Term) -> Term:
-    terms = wrapper.walk()
-    if len(terms) > MAX_WRAPPER_TERMS:
-        common = set(sorted(terms, key=lambda term: -term.pages)[:MAX_WRAPPER_TERMS])
-        for term in common:
-            term.parts = [part for part in term.parts if part in common]
-    return wrapper
+def _blocks(html: str | None) -> tuple[int, list[int], list[str]]:
+    """The id of a page's shape, and the slot and text of each of its blocks."""
+    expression, blocks = page_expression(tokens(html or ""))
+    slots = [0] * len(blocks)
+    for place, slot in enumerate(expression.slots()):
+        for number in slot.blocks:
+            slots[number] = place
+    return _shape_id(expression.to_json()), slots, [block.text for block in blocks]
 
 
-def _extract(html: str | None, wrapper: str | None) -> str:
-    expression, blocks, evidence = _read(html or "")
-    page = _with_evidence(expression, 1, evidence)
-    aligned = generalise(Term.from_json(wrapper), page) if wrapper else page
-    return "\n".join(blocks[number].text for number in article_blocks(aligned))
+def _shape_id(shape: str) -> int:
+    return int.from_bytes(blake2b(shape.encode(), digest_size=8).digest(), signed=True)

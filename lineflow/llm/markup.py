@@ -40,8 +40,6 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Deeper elements give their text to their ancestor, as they do in browsers.
-_MAX_DEPTH = 80
 
 
 class Block(NamedTuple):
@@ -64,8 +62,7 @@ def tokens(html: str) -> Iterator[str | Block | None]:
 
     def close() -> Iterator[None]:
         open_counts[open_tags.pop()] -= 1
-        if len(open_tags) < _MAX_DEPTH:
-            yield None
+        yield None
 
     for match in _TOKEN.finditer(html):
         if match.start() > position:
@@ -93,8 +90,7 @@ def tokens(html: str) -> Iterator[str | Block | None]:
             ended = () if tag in _INLINE else ("p", *_ENDS.get(tag, ()))
             while open_tags and open_tags[-1] in ended:
                 yield from close()
-            if len(open_tags) < _MAX_DEPTH:
-                yield " ".join([tag, *sorted(_names(tag, attributes))]) if attributes else tag
+            yield " ".join([tag, *sorted(_names(tag, attributes))]) if attributes else tag
             open_tags.append(tag)
             open_counts[tag] += 1
 

@@ -4,6 +4,8 @@ A wrapper is a nested sequence of elements and text slots, in which groups may b
 repeated, but there are no alternatives. One page is a wrapper that matches itself. Aligning it with
 another generalises it: where texts differ, a slot becomes variable; where one side has elements
 that the other lacks, they become optional; and where a stretch follows itself, it becomes repeated.
+
+Broken pages nest thousands of elements, so nothing here recurses.
 """
 
 import json
@@ -28,8 +30,8 @@ class Term:
 
     A repeated group is a run of ``repeated`` terms, of which all but the first are ``joined``.
     ``pages`` counts the pages that have the term. A slot also sums their ``chars`` and ``linked``
-    characters, and has a ``digest`` of their text until two of them differ. ``blocks`` numbers the
-    text blocks of the page at hand, and is ``None`` in terms that it does not have.
+    characters, and has a ``digest`` of their text until two of them differ. While a single page is
+    read, ``blocks`` numbers a slot's text blocks.
     """
 
     label: str
@@ -41,7 +43,7 @@ class Term:
     linked: int = 0
     digest: int = VARIABLE
     parts: list["Term"] = field(default_factory=list)
-    blocks: list[int] | None = None
+    blocks: list[int] = field(default_factory=list)
 
     @property
     def tag(self) -> str:
@@ -54,42 +56,50 @@ class Term:
             terms.extend(term.parts)
         return terms
 
+    def slots(self) -> list["Term"]:
+        """The text slots, in an order that pages of the same shape share."""
+        return [term for term in self.walk() if term.label == SLOT]
+
     def to_json(self) -> str:
         def fields(term: Term) -> list:
             flags = (int(flag) for flag in (term.optional, term.repeated, term.joined))
             evidence = term.pages, term.chars, term.linked, term.digest
-            return [term.label, *flags, *evidence, [fields(part) for part in term.parts]]
+            return [term.label, *flags, *evidence, len(term.parts)]
 
-        return json.dumps(fields(self), separators=(",", ":"))
+        return json.dumps([fields(term) for term in self.walk()], separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Term":
-        def build(fields: list) -> Term:
-            return Term(*fields[:-1], [build(part) for part in fields[-1]])
-
-        return build(json.loads(text))
+        listed = json.loads(text)
+        terms, start = [Term(*fields[:-1]) for fields in listed], 1
+        for term, (*_, parts) in zip(terms, listed):
+            term.parts, start = terms[start : start + parts], start + parts
+        return terms[0]
 
     def __str__(self) -> str:
         """The expression for what the term holds, such as ``(<li>#variable</li>)+``."""
-        if self.label == SLOT:
-            return "#variable" if self.digest == VARIABLE else "#fixed"
-        groups: list[tuple[bool, list[str]]] = []
-        for part in self.parts:
-            text = str(part) if part.label == SLOT else f"<{part.label}>{part}</{part.tag}>"
-            if not (part.joined and groups and groups[-1][0]):
-                groups.append((part.repeated, []))
-            groups[-1][1].append(f"({text})?" if part.optional else text)
-        return "".join(f"({''.join(all_)})+" if many else "".join(all_) for many, all_ in groups)
+        held = {slot: "#variable" if slot.digest == VARIABLE else "#fixed" for slot in self.slots()}
+        for term in reversed(self.walk()):
+            groups: list[tuple[bool, list[str]]] = []
+            for part in term.parts:
+                text = held.pop(part)
+                text = text if part.label == SLOT else f"<{part.label}>{text}</{part.tag}>"
+                if not (part.joined and groups and groups[-1][0]):
+                    groups.append((part.repeated, []))
+                groups[-1][1].append(f"({text})?" if part.optional else text)
+            runs = (f"({''.join(all_)})+" if many else "".join(all_) for many, all_ in groups)
+            held.setdefault(term, "".join(runs))
+        return held[self]
 
 
 def page_expression(stream: Iterable[str | Block | None]) -> tuple[Term, list[Block]]:
     """The wrapper of a single page, with its repeats folded, and the page's text blocks."""
-    path, blocks = [Term("page", blocks=[])], []
+    path, blocks = [Term("page")], []
     for token in stream:
         if token is None:
             _fold(path.pop())
         elif isinstance(token, str):
-            path[-1].parts.append(element := Term(token, blocks=[]))
+            path[-1].parts.append(element := Term(token))
             path.append(element)
         else:
             path[-1].parts.append(Term(SLOT, blocks=[len(blocks)]))
@@ -100,27 +110,41 @@ def page_expression(stream: Iterable[str | Block | None]) -> tuple[Term, list[Bl
 
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Widen ``wrapper`` in place to match all that ``sample`` does. This uses up ``sample``."""
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.joined |= sample.joined
-    wrapper.pages += sample.pages
-    wrapper.chars += sample.chars
-    wrapper.linked += sample.linked
-    if wrapper.digest != sample.digest:
-        wrapper.digest = VARIABLE
-    if wrapper.blocks is None:
-        wrapper.blocks = sample.blocks
-    else:
-        wrapper.blocks += sample.blocks or ()
-
-    parts = []
-    for mine, theirs in _align(wrapper.parts, sample.parts):
-        parts.append(generalise(mine, theirs) if mine and theirs else mine or theirs)
-        parts[-1].optional |= not (mine and theirs)
-    wrapper.parts = parts
+    pairs = [(wrapper, sample)]
+    for term, other in pairs:
+        term.optional |= other.optional
+        term.repeated |= other.repeated
+        term.joined |= other.joined
+        term.pages += other.pages
+        term.chars += other.chars
+        term.linked += other.linked
+        term.blocks += other.blocks
+        if term.digest != other.digest:
+            term.digest = VARIABLE
+
+        aligned, term.parts = _align(term.parts, other.parts), []
+        for mine, theirs in aligned:
+            term.parts.append(mine or theirs)
+            if mine and theirs:
+                pairs.append((mine, theirs))
+            else:
+                term.parts[-1].optional = True
     return wrapper
 
 
+def read_through(wrapper: Term, sample: Term) -> Term:
+    """Give each term of ``sample`` what the wrapper knows about the term that it matches."""
+    pairs = [(wrapper, sample)]
+    for known, term in pairs:
+        term.optional |= known.optional
+        term.repeated |= known.repeated
+        term.pages, term.chars, term.linked = known.pages, known.chars, known.linked
+        if term.digest != known.digest:
+            term.digest = VARIABLE
+        pairs += filter(all, _align(known.parts, term.parts))
+    return sample
+
+
 def _fold(element: Term) -> None:
     """Merge each stretch of parts into a like one just before it, making a repeated group."""
     if len(element.parts) < 2:
@@ -158,37 +182,50 @@ def _alike(one: Term, other: Term) -> bool:
 
 def _kinds(term: Term) -> set[str]:
     """The labels of what a term holds, looking through neutral elements."""
-    kinds = set()
-    for part in term.parts:
-        kinds |= _kinds(part) if part.label in NEUTRAL else {part.label}
-    return kinds
+    parts = list(term.parts)
+    for part in parts:
+        parts += part.parts if part.label in NEUTRAL else ()
+    return {part.label for part in parts} - NEUTRAL
 
 
 def _align(mine: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
     """Both sequences in order, with terms paired so that as much structure as possible matches."""
-    if len(mine) == len(theirs) and all(map(_alike, mine, theirs)):
-        yield from zip(mine, theirs)
-        return
-
-    def gain(one: Term, other: Term) -> int:
-        return 1 + len(_kinds(one) & _kinds(other)) if one.label == other.label else -1
-
-    best = [[0] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
-    for i in reversed(range(len(mine))):
-        for j in reversed(range(len(theirs))):
-            paired = best[i + 1][j + 1] + gain(mine[i], theirs[j])
-            best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
+    labels = [term.label for term in mine]
+    if labels == [term.label for term in theirs]:
+        if len(set(labels)) == len(labels) or all(map(_alike, mine, theirs)):
+            yield from zip(mine, theirs)
+            return
+    i = j = 0
+    for next_i, next_j in [*_best_pairs(mine, theirs), (len(mine), len(theirs))]:
+        yield from ((term, None) for term in mine[i:next_i])
+        yield from ((None, term) for term in theirs[j:next_j])
+        i, j = next_i + 1, next_j + 1
+        yield from zip(mine[next_i:i], theirs[next_j:j])
+
+
+def _best_pairs(mine: list[Term], theirs: list[Term]) -> Iterator[tuple[int, int]]:
+    """The places of the heaviest common subsequence. Labels of one side only cost nothing."""
+    common = {term.label for term in mine} & {term.label for term in theirs}
+    rows, columns = (
+        [(at, term.label, _kinds(term)) for at, term in enumerate(side) if term.label in common]
+        for side in (mine, theirs)
+    )
+
+    def gain(i: int, j: int) -> int:
+        (_, label, kinds), (_, other_label, other_kinds) = rows[i], columns[j]
+        return 1 + len(kinds & other_kinds) if label == other_label else -1
+
+    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+    for i in reversed(range(len(rows))):
+        for j in reversed(range(len(columns))):
+            best[i][j] = max(best[i + 1][j + 1] + gain(i, j), best[i + 1][j], best[i][j + 1])
 
     i = j = 0
-    while i < len(mine) and j < len(theirs):
-        if best[i][j] == best[i + 1][j + 1] + gain(mine[i], theirs[j]):
-            yield mine[i], theirs[j]
+    while i < len(rows) and j < len(columns):
+        if best[i][j] == best[i + 1][j + 1] + gain(i, j):
+            yield rows[i][0], columns[j][0]
             i, j = i + 1, j + 1
         elif best[i][j] == best[i + 1][j]:
-            yield mine[i], None
             i += 1
         else:
-            yield None, theirs[j]
             j += 1
-    yield from ((term, None) for term in mine[i:])
-    yield from ((None, term) for term in theirs[j:])

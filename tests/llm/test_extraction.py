@@ -1,14 +1,17 @@
 """All pages here are made up for the tests, and some are broken on purpose."""
 
 import re
+from functools import reduce
 from html import unescape
 from random import Random
 
 import pytest
 
-from lineflow.llm import extraction, queries
+from lineflow.llm import frames, queries
+from lineflow.llm.articles import article_slots
 from lineflow.llm.extraction import extract_main_text, induce_wrappers
-from lineflow.llm.wrappers import Term
+from lineflow.llm.markup import Block, tokens
+from lineflow.llm.wrappers import Term, generalise, page_expression, read_through
 from lineflow.session import small_frame
 from tests.llm.support import assert_clashes_survive, prose, with_clashes
 from tests.support import duck, records, values
@@ -58,6 +61,75 @@ def site(name: str, pages: int) -> list[tuple[str, str, str]]:
     return found
 
 
+def sample(html: str) -> tuple[Term, list[Block]]:
+    page, blocks = page_expression(tokens(html))
+    for term in page.walk():
+        text = "".join(blocks[number].text for number in term.blocks)
+        term.pages, term.chars, term.digest = 1, len(text), hash(text)
+        term.linked = sum(blocks[number].linked for number in term.blocks)
+    return page, blocks
+
+
+def page_by_page(pages: list[str]) -> list[str]:
+    """The articles of one site, through a wrapper that takes in one page after the other."""
+    wrapper, articles = reduce(generalise, (sample(html)[0] for html in pages)), []
+    for page, blocks in map(sample, pages):
+        slots = article_slots(read_through(wrapper, page))
+        numbers = sorted(number for slot in slots for number in slot.blocks)
+        articles.append("\n".join(blocks[number].text for number in numbers))
+    return articles
+
+
+def extracted(spark, *sites: list[str]) -> list[str]:
+    pages = [(f"http://{host}.example", html) for host, own in enumerate(sites) for html in own]
+    rows = small_frame(spark, [(n, *page) for n, page in enumerate(pages)], PAGES).repartition(5)
+    return [text for _, text in values(extract_main_text(rows), "page_id", "text")]
+
+
+def test_distributed_induction_equals_taking_pages_in_turn(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    sites = [[html for _, html, _ in site(name, size)] for name in TEMPLATES for size in (2, 4, 60)]
+    found = extracted(spark, *sites)
+    assert found == [article for pages in sites for article in page_by_page(pages)]
+    assert found != [page_by_page([html])[0] for pages in sites for html in pages]
+
+
+def test_text_that_varies_overrules_a_misleading_class(spark):
+    parts = [
+        "<section id=related-work><h2>Earlier</h2><p>{}</p></section>",
+        "<section id=social-policy><h2>Earlier</h2><p>{}</p></section>",
+        "<h2>Earlier</h2><p class=share-price>{}</p>",
+        "<h2>Earlier</h2><ul><li><a href=/paper>{}</a></ul>",
+    ]
+    layout = """<article><h1>title {n}</h1><p>story {n}</p>{part}
+        <div class=share-this><p>Tell a friend</p></div><div class=ad-slot><p>offer {n}</p></div>
+        <div class=related-reading><p><a href=/more>more {n}</a></p></div>
+        <div class=reader-comments><p>opinion {n}</p></div></article>"""
+    sites = [[layout.format(n=n, part=part.format(f"own {n}")) for n in range(10)] for part in parts]
+    articles = [f"title {n}\nstory {n}\nEarlier\nown {n}" for n in range(10)]
+    assert extracted(spark, *sites) == articles * len(parts)
+
+
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    page = "<nav>MENU</nav><article><h1>T</h1><p>body {}</p></article><footer>FOOT</footer>"
+    sites = [["<div>" * depth + page.format(n) for n in range(2)] for depth in (70, 85, 20_000)]
+    assert extracted(spark, *sites) == ["T\nbody 0", "T\nbody 1"] * 3
+
+
+def test_a_host_with_thousands_of_terms_forgets_no_fixed_text(spark):
+    names = prose(Random(4), 700, 10**9).split()
+    layout = "<article class=x{0}><p>story {1}<div class=y{0}>Printed daily</div></article>"
+    pages = [layout.format(name, n) for name in names for n in range(3)]
+    assert extracted(spark, pages) == ["story 0", "story 1", "story 2"] * len(names)
+
+
+def test_classes_of_a_single_page_do_not_swell_the_wrapper(spark):
+    names = prose(Random(5), 50, 10**9).split()
+    rows = [(1, "http://a.example", f"<h1>Site</h1><div class=x{name}>{name}") for name in names]
+    (wrapper,) = values(induce_wrappers(small_frame(spark, rows, PAGES)), "wrapper")
+    assert str(Term.from_json(wrapper)) == "<h1>#fixed</h1>"
+
+
 def test_articles_are_found_with_and_without_telling_markup(spark):
     pages = [page for name in TEMPLATES for page in site(name, 40)]
     rows = small_frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(pages)], PAGES)
@@ -107,11 +179,10 @@ def test_mismatches_become_slots_optionals_and_repeats(spark):
     ids=range(11),
 )
 def test_single_pages(html, text):
-    assert extraction._extract(html, None) == text
+    assert page_by_page([html]) == [text]
 
 
-def test_odd_rows_copies_and_sites_without_a_pattern(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", 12)
+def test_odd_rows_copies_and_sites_without_a_pattern(spark):
     random, blocks = Random(3), [f"block {number}" for number in range(20_000)]
     styles = ["<p>{}", "<h3>{}</h3>", "<pre>{}</pre>"]
     long = "".join(random.choice(styles).format(block) for block in blocks)
