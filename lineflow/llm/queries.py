@@ -6,8 +6,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineflow.llm import bpe
+from lineflow.llm import bpe, whitening
 from lineflow.llm.classifier import fit_neighbour_model, score_by_neighbours
+from lineflow.llm.divergence import source_divergence
 from lineflow.llm.extraction import extract_main_text
 from lineflow.llm.frames import broadcast_if_light
 from lineflow.llm.jaccard import near_duplicate_groups
@@ -16,10 +17,12 @@ from lineflow.llm.neighbours import nearest_neighbours
 from lineflow.llm.packing import cut_into_pieces, place_pieces
 from lineflow.llm.passages import drop_repeated_passages
 from lineflow.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from lineflow.llm.token_counts import chars_within, with_prefix_counts
 from lineflow.session import apply_defaults
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+TOKEN_LIMIT = 512
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -94,6 +97,39 @@ def packed_pieces(
     return packing_index(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along each of the four leading components, with the fit's figures."""
+    rows = whitening.on_grid(read(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit_whitening(rows, components=4)
+    measured = whitening.whiten(rows.withColumn("deviation", whitening.deviation(model)), model)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's distance from the others of its language, and its 200 most telling terms."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, whether they exceed 512, and how many characters would fit."""
+    tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return with_prefix_counts(read(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        chars_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``documents`` by the ``quality`` labels of four fifths of the ids."""
     taught = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label"))

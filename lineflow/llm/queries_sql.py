@@ -77,3 +77,40 @@ SELECT query_id,
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           {_ASCII_LOWER} AS lowered
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT node, lang, source,
+           unnest(regexp_extract_all(lowered, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS MATERIALIZED (
+    SELECT lang, term, count(*) AS n,
+           1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT node) >= 3
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM texts
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, q, coalesce(own, 0) AS count,
+           1 + 1000000000::HUGEINT * (count + 1)
+               // sum(count + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS own FROM uses GROUP BY ALL)
+      USING (lang, source, term)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE count > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
