@@ -74,7 +74,7 @@ def term_counts(texts: DataFrame) -> DataFrame:
 
 
 def level_bitmaps(counts: DataFrame) -> DataFrame:
-    """Per group and ``count``, the set of its ``term_id``s: the ``bits`` of each filled ``word``."""
+    """Per group and ``count``, its set of ``term_id``s: the ``bits`` of each filled ``word``."""
     word = F.shiftright("term_id", 6).alias("word")
     bits = F.expr("bit_or(shiftleft(1L, int(term_id & 63))) AS bits")
     return counts.groupBy(*_GROUP, "count", word).agg(bits)
@@ -118,13 +118,13 @@ def _vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
 def _group_totals(groups: DataFrame, kept: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each group's number of ``absent`` terms, and the smoothed totals of it and its language."""
     own = kept.groupBy(*_GROUP).agg(*exprs("count(*) AS present", "sum(count) AS uses"))
-    langs = vocabulary.groupBy("lang").agg(*exprs("count(*) AS size", "sum(lang_count) AS all_uses"))
+    langs = vocabulary.groupBy("lang").agg(*exprs("count(*) AS size", "sum(lang_count) AS every"))
     known = lookup(lookup(groups, own, _GROUP), langs, ["lang"]).fillna(0)
     return known.selectExpr(
         *_GROUP,
         "size - present AS absent",
         "greatest(uses + size, 1) AS total",
-        "all_uses + size AS lang_total",
+        "every + size AS lang_total",
     )
 
 

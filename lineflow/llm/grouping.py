@@ -15,7 +15,8 @@ from lineflow.llm.frames import Store, broadcast_if_light
 from lineflow.operators.components import connected_components
 from lineflow.operators.joins import lookup
 
-SLICE_MEMBERS = 512
+# A block is cut into slices of so many members, and of fewer where pairs are tested in the join.
+SLICE_MEMBERS, TESTED_SLICE_MEMBERS = 512, 128
 
 Plausible = Callable[[Column, Column], Column]
 Verify = Callable[[DataFrame], DataFrame]
@@ -31,43 +32,82 @@ def similar_groups(
     their entries, taken as structs, share a block and are ``plausible``, and if ``verify`` keeps
     their row (``node``, ``other``). Both tests must be symmetric. No pair is verified twice.
     """
+    members, tried, groups = _groups_around_heads(entries, plausible, verify, store)
+    untried = _across_groups(_of_mixed_blocks(members, groups, store), SLICE_MEMBERS, plausible)
+    untried = _keep(untried.join(tried, ["node", "other"], "left_anti"), store)
+    return groups if untried.isEmpty() else _merged(groups, verify(untried), store)
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return store(rows.hint("rebalance"))
 
-    shared = keep(entries.groupBy("block").count().where("count > 1"))
+def tested_groups(
+    entries: DataFrame, plausible: Plausible, items: DataFrame, similar: Plausible, store: Store
+) -> DataFrame:
+    """The ``similar_groups`` where a column can tell if two nodes' rows of ``items`` are similar.
+
+    Items that share a block without being similar, such as lines with a stock passage, must still
+    all be compared. Here that happens inside the join of slices, in a pair's least block, so an
+    item travels once per slice and only links come out.
+    """
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        sides = with_both_sides(pairs, items, store)
+        return sides.where(similar(F.col("left"), F.col("right"))).select("node", "other")
+
+    def linked(one: Column, other: Column) -> Column:
+        in_least_block = F.array_min(F.array_intersect(one.blocks, other.blocks)) >= one.block
+        return plausible(one, other) & F.when(in_least_block, similar(one["item"], other["item"]))
+
+    members, _, groups = _groups_around_heads(entries, plausible, verify, store)
+    members = _keep(_of_mixed_blocks(members, groups, store), store)
+    if members.isEmpty():
+        return groups
+    carried = (
+        _wanted(items, members.select("node"))
+        .select("node", F.struct("*").alias("item"))
+        .join(members.groupBy("node").agg(F.collect_set("block").alias("blocks")), "node")
+    )
+    entry = F.struct("entry.*", "item", "blocks")
+    members = store(members.join(carried, "node").withColumn("entry", entry).drop("item", "blocks"))
+    return _merged(groups, _across_groups(members, TESTED_SLICE_MEMBERS, linked), store)
+
+
+def _keep(rows: DataFrame, store: Store) -> DataFrame:
+    return store(rows.hint("rebalance"))
+
+
+def _groups_around_heads(
+    entries: DataFrame, plausible: Plausible, verify: Verify, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members of shared blocks, their pairs with the heads, and the groups that these give."""
+    shared = _keep(entries.groupBy("block").count().where("count > 1"), store)
     members = entries.select("block", "node", F.struct(*entries.columns).alias("entry"))
-    members = keep(lookup(members, broadcast_if_light(shared), ["block"], "inner"))
+    members = _keep(lookup(members, broadcast_if_light(shared), ["block"], "inner"), store)
 
     best = F.max_by("entry", F.struct("entry.priority", "node")).alias("head")
     with_heads = lookup(members, members.groupBy("block").agg(best), ["block"], "inner")
-    tried = keep(_pairs(with_heads, plausible, "entry", "head"))
-    groups = keep(connected_components(verify(tried).hint("rebalance")))
+    tried = _keep(_pairs(with_heads, plausible, "entry", "head"), store)
+    return members, tried, _keep(connected_components(verify(tried).hint("rebalance")), store)
 
-    untried = _pairs_across_groups(members.where("count > 2"), groups, plausible, keep)
-    untried = keep(untried.join(tried, ["node", "other"], "left_anti"))
-    if untried.isEmpty():
-        return groups
-    links = verify(untried).unionByName(groups.withColumnRenamed("component", "other"))
-    return keep(connected_components(links.hint("rebalance")))
 
+def _merged(groups: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    links = links.unionByName(groups.withColumnRenamed("component", "other"))
+    return _keep(connected_components(links.hint("rebalance")), store)
 
-def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, plausible: Plausible, keep: Store
-) -> DataFrame:
-    """Pair the members outside a block's largest group with each slice of the block."""
-    members = lookup(members, broadcast_if_light(groups), ["node"]).select(
-        "block",
-        "entry",
-        F.coalesce("component", "node").alias("group"),
-        F.ceil(F.col("count") / SLICE_MEMBERS).alias("slices"),
-    )
+
+def _of_mixed_blocks(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+    """The members of blocks that still span groups, with their ``group`` and the ``largest``."""
+    members = lookup(members.where("count > 2"), broadcast_if_light(groups), ["node"])
+    members = members.selectExpr("* EXCEPT (component)", "nvl(component, node) AS group")
     sizes = members.groupBy("block", "group").count()
     mixed = sizes.groupBy("block").agg(
         F.max_by("group", "count").alias("largest"), F.count("*").alias("groups")
     )
-    mixed = broadcast_if_light(keep(mixed.where("groups > 1")))
-    members = lookup(members, mixed, ["block"], "inner")
+    mixed = broadcast_if_light(_keep(mixed.where("groups > 1"), store))
+    return lookup(members, mixed, ["block"], "inner")
+
+
+def _across_groups(members: DataFrame, slice_members: int, wanted: Plausible) -> DataFrame:
+    """Pair the members outside a block's largest group with each slice of the block."""
+    members = members.withColumn("slices", F.ceil(F.col("count") / slice_members))
     outsiders = members.where("group != largest").selectExpr(
         "block",
         "entry AS outsider",
@@ -79,7 +119,7 @@ def _pairs_across_groups(
         .join(outsiders.hint("merge"), ["block", "slice"])
         .where("group = largest OR group < outside_group")
     )
-    return _pairs(met, plausible, "entry", "outsider")
+    return _pairs(met, wanted, "entry", "outsider")
 
 
 def _pairs(rows: DataFrame, plausible: Plausible, left: str, right: str) -> DataFrame:
@@ -96,9 +136,12 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, store: Store) -> DataFra
 
     Only the items that occur in a pair are carried into the joins, each of them once.
     """
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    items = lookup(items, broadcast_if_light(wanted), ["node"], "left_semi")
-    items = store(items.dropDuplicates(["node"]))
+    items = store(_wanted(items, pairs.select(F.explode(F.array("node", "other")).alias("node"))))
     items = items.select("node", F.struct("*")).hint("merge")
     pairs = pairs.join(items.toDF("node", "left"), "node")
     return pairs.join(items.toDF("other", "right"), "other")
+
+
+def _wanted(items: DataFrame, nodes: DataFrame) -> DataFrame:
+    found = lookup(items, broadcast_if_light(nodes.distinct()), ["node"], "left_semi")
+    return found.dropDuplicates(["node"])

@@ -80,7 +80,7 @@ def truncate(counted: DataFrame, budget: Column | int) -> DataFrame:
 
 
 class PrefixCounter:
-    """The merges of a tokenizer, laid out for counting prefixes. Tokens are known by their bytes."""
+    """A tokenizer's merges, laid out for counting prefixes. Tokens are known by their bytes."""
 
     def __init__(self, tokenizer_file: str | Path):
         settings = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -176,12 +176,13 @@ class PrefixCounter:
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    changes = [settings.get("normalizer"), splitter.get("add_prefix_space"), *map(model.get, extras)]
+    changes = [settings.get("normalizer"), splitter.get("add_prefix_space")]
+    changes += map(model.get, extras)
     for token in settings["added_tokens"]:
         changes += map(token.get, ("lstrip", "rstrip", "single_word"))
     kind = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
     if kind != ("BPE", "ByteLevel", True) or any(changes):
-        raise ValueError("Prefix counts need a byte-level BPE tokenizer that leaves texts unchanged")
+        raise ValueError("Prefix counts need a byte-level BPE tokenizer that changes no text")
 
 
 def _byte_symbols() -> dict[int, int]:

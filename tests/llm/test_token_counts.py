@@ -89,5 +89,5 @@ def test_the_query_counts_as_the_library_does(spark, odd_dir, encoded_sizes):
     sizes = encoded_sizes([text for _, text in listed])
     found = queries.token_counts(spark, odd_dir)
     assert values(found, *found.columns[:4]) == sorted(
-        (doc_id, len(text.encode()), size, size > 512) for (doc_id, text), size in zip(listed, sizes)
+        (doc_id, len(text.encode()), n, n > 512) for (doc_id, text), n in zip(listed, sizes)
     )

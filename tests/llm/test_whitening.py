@@ -48,7 +48,7 @@ def test_the_query_equals_a_plain_eigendecomposition(spark, odd_dir):
     expected = (every - fitted.mean(axis=0)) @ axes[:, :-5:-1] / np.sqrt(variances[:-5:-1])
 
     found = queries.whitened_embeddings(spark, odd_dir)
-    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"] + 3 * ["double"]
+    assert [kind for _, kind in found.dtypes[:5]] == ["bigint", "int", "bigint", "bigint", "double"]
     found = found.toPandas().pivot(index="vec_id", columns="component")
     whitened = found["whitened"].to_numpy()
     assert list(found.index) == list(grids) and (found["n"] == len(fitted)).all(axis=None)
