@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lineflow.functions.columns import exprs
 from lineflow.operators import features
 from lineflow.operators.features import PLAYER_DAY, ROLLING
+from lineflow.operators.intervals import join_valid, while_among_last
 from lineflow.operators.joins import lookup
 from lineflow.session import materialize
 from lineflow.sports import Sport
@@ -73,8 +74,10 @@ def skew_audit(props: DataFrame, games: DataFrame, logs: DataFrame, sport: Sport
 def _known_form(days: DataFrame, logs: DataFrame, sport: Sport) -> DataFrame:
     """Each player's rolling figures per day, from the earlier logs that were known by then.
 
-    Late logs leave gaps that older ones fill, so there is no single timeline to slide along. Only
-    the last few logs per date and arrival can matter, which bounds a player's logs by the calendar.
+    Late logs leave gaps that older ones fill, so there is no single timeline to slide along. But
+    each log matters for one stretch of days: from when it is both past and known, until enough
+    later games are. Only the last few logs per date and arrival can matter at all, which bounds a
+    player's logs by the calendar.
     """
     measures = features.rolling_measures(sport)
     deepest = max(measure.games for measure in measures.values())
@@ -84,8 +87,10 @@ def _known_form(days: DataFrame, logs: DataFrame, sport: Sport) -> DataFrame:
         return rows.withColumn("age", F.row_number().over(backwards)).where(f"age <= {deepest}")
 
     logs = logs.withColumnRenamed("game_date", "played")
-    met = days.join(latest(logs, "player_id", "played", "known_from"), "player_id")
-    known = latest(met.where("played < game_date AND known_from <= game_date"), *PLAYER_DAY)
+    logs = logs.withColumn("valid_from", F.expr("greatest(played + 1, known_from)"))
+    logs = latest(logs, "player_id", "played", "valid_from")
+    stretches = while_among_last(logs, "player_id", ["played", *sport.log_order], deepest)
+    known = latest(join_valid(days, stretches, *PLAYER_DAY), *PLAYER_DAY)
     figures = (
         f"{aggregate}(IF(age <= {games}, {column}, NULL)) AS {name}"
         for name, (aggregate, column, games) in measures.items()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lineflow.operators import joins, keyed, ordering, pairing
+from lineflow.operators import intervals, joins, keyed, ordering, pairing
 from lineflow.operators.components import connected_components
 from lineflow.operators.pairing import greedy_match
 from lineflow.operators.trailing import LastGames, trailing_as_of
@@ -128,6 +128,41 @@ def test_trailing_figures_see_only_earlier_dates(spark, as_on_a_cluster):
     assert_same_rows(found, [expected(*day) for day in days])
 
 
+def test_the_interval_join_equals_testing_every_pair(spark):
+    dice, start = random.Random(7), date(1969, 6, 1)
+    days = [(dice.randrange(3), start + timedelta(dice.randrange(2000))) for _ in range(200)]
+    facts = []
+    for number in range(300):
+        first = start + timedelta(dice.randrange(2000))
+        length = dice.choice([None, -3, 0, 1, 16, 17, 64, 300, 1024, 1025, 2_000_000])
+        facts.append((number % 3, number, first, first + timedelta(length) if length else None))
+    facts.append((0, 300, days[0][1], days[0][1]))
+    found = intervals.join_valid(
+        small_frame(spark, days, "key int, day date"),
+        small_frame(spark, facts, "key int, fact int, valid_from date, valid_until date"),
+        "key",
+        "day",
+    )
+    assert values(found, "day", "fact") == sorted(
+        (day, number)
+        for key, day in days
+        for own, number, first, until in facts
+        if key == own and first <= day < (until or date.max)
+    )
+
+
+def test_a_day_meets_its_last_known_facts_and_few_others(spark):
+    dice, start = random.Random(9), date(2026, 1, 1)
+    known = [start + timedelta(game + dice.choice([1] * 9 + [4, 60])) for game in range(400)]
+    days = [start + timedelta(day) for day in range(500)]
+    facts = small_frame(spark, enumerate(known), "game int, valid_from date")
+    facts = intervals.while_among_last(facts.withColumn("key", F.lit(0)), "key", ["game"], 5)
+    asked = small_frame(spark, [(0, day) for day in days], "key int, day date")
+    met = set(values(intervals.join_valid(asked, facts, "key", "day"), "day", "game"))
+    last = {(day, game) for day in days for game in [g for g in range(400) if known[g] <= day][-5:]}
+    assert last <= met and len(met) < 1.2 * len(last)
+
+
 def test_components_of_a_chain_a_star_and_random_links(spark):
     dice = random.Random(3)
     links = [(n, n + 1) for n in range(200)] + [(500, n) for n in range(501, 700)]
@@ -154,7 +189,8 @@ def matched(spark, left: list, right: list, options: dict, **limits) -> dict:
     return dict(values(pairs, "left_id", "right_id"))
 
 
-def test_greedy_matching_equals_taking_pairs_one_by_one(spark):
+@pytest.mark.parametrize("limits", [{}, {"class_rows_per_task": 3}], ids=["whole", "sliced"])
+def test_greedy_matching_equals_taking_pairs_one_by_one(spark, limits):
     dice, left, right, options = random.Random(4), [], [], {}
     for puzzle in range(60):
         classes = range(3 * puzzle, 3 * puzzle + 3)
@@ -168,7 +204,7 @@ def test_greedy_matching_equals_taking_pairs_one_by_one(spark):
         for j, b in enumerate(right)
         if (a, b) in options
     )
-    assert matched(spark, left, right, options) == expected
+    assert matched(spark, left, right, options, **limits) == expected
 
 
 def test_greedy_matching_pairs_off_hot_classes_of_either_side(spark, as_on_a_cluster):
@@ -185,3 +221,22 @@ def test_interleaved_classes_on_both_sides_take_few_steps(spark, monkeypatch):
     pairs = matched(spark, [0, 1] * 5000, [1, 0] * 5000, options)
     assert pairs == {item: item for item in range(10_000)}
     assert steps.call_count <= 2
+
+
+def test_interleaved_classes_with_different_options_take_few_steps(spark, monkeypatch):
+    steps = Mock(wraps=pairing._pair_off)
+    monkeypatch.setattr(pairing, "_pair_off", steps)
+    dice = random.Random(5)
+    left, right = dice.choices(range(3), k=10_000), dice.choices(range(5), k=10_000)
+    options = {(0, 0): 0, (0, 1): 0, (1, 1): 0, (1, 2): 0, (2, 2): 0}
+    options |= {(0, 3): 1, (1, 3): 1, (1, 4): 1, (2, 0): 1}
+
+    expected = {}
+    free = {kind: [j for j, b in enumerate(right) if b == kind] for kind in range(5)}
+    for cost in (0, 1):
+        for i, a in enumerate(left):
+            offers = [free[b] for b in free if free[b] and options.get((a, b)) == cost]
+            if offers and i not in expected:
+                expected[i] = min(offers).pop(0)
+    assert matched(spark, left, right, options) == expected
+    assert steps.call_count <= 2
