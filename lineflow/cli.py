@@ -17,11 +17,14 @@ from lineflow.ml.models import Training
 from lineflow.plans import (
     feature_store,
     identities,
+    incremental_stats,
     markets,
     mlb_stats,
     morning,
     nba_stats,
     picks,
+    prop_tally,
+    repair,
     replay,
     training,
     upkeep,
@@ -42,8 +45,10 @@ JOBS: dict[str, Callable] = {
     "nba-stats-backfill": nba_stats.stats_backfill,
     "mlb-stats-load": mlb_stats.daily_stats_load,
     "mlb-stats-backfill": mlb_stats.stats_backfill,
+    "stats-load": incremental_stats.load_new_statistics,
     "replay": replay.replay_raw_log,
     "resolve-names": identities.resolve_names,
+    "apply-reviews": repair.apply_reviewed_mappings,
     "link-games": identities.link_games,
     "features": feature_store.daily_features,
     "features-backfill": feature_store.backfill_features,
@@ -51,6 +56,7 @@ JOBS: dict[str, Callable] = {
     "train": training.train_prop_models,
     "train-pooled": training.train_pooled_model,
     "promote": registry.promote_version,
+    "roll-back": registry.undo_promotion,
     "score": picks.score_day,
     "settle": picks.settle_picks,
     "morning": morning.morning_run,
@@ -58,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "migrate-picks": upkeep.migrate_picks,
     "migrate-game-times": upkeep.migrate_game_times,
     "compact": upkeep.compact,
+    "recount-props": prop_tally.recount,
     "unused-folders": upkeep.unused_folders,
     "show": Warehouse.read,
     "stream-odds": loads.stream_odds,
@@ -65,6 +72,7 @@ JOBS: dict[str, Callable] = {
     "stream-games": loads.stream_games,
     "stream-batter-logs": loads.stream_batter_logs,
     "stream-lines": monitors.stream_current_lines,
+    "current-lines": monitors.current_lines,
     "stream-hourly": monitors.stream_hourly_quotes,
     "stream-settle": live.stream_settlements,
     "stream-picks": live.stream_live_picks,

@@ -1,28 +1,32 @@
-"""Model versions and which of them is in production, kept as warehouse tables."""
+"""Model versions and which of them is in production.
+
+A version is a saved Spark ML pipeline under the warehouse's ``models`` folder, and a row of
+``model_runs`` that describes it. Neither ever changes.
+"""
 
 import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.errors import MissingInputError
 from lineflow.functions.wording import promotion_verdict
+from lineflow.ml.models import Training, save_models
 from lineflow.ml.split import VALIDATION_DAYS
-from lineflow.ml.trees import Boosting
-from lineflow.operators.keyed import upsert
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import Sport
 from lineflow.tables import MODEL_RUNS, PRODUCTION_MODELS, SKIPPED_MODELS
 
 
-def register(house: Warehouse, sport: Sport, models: DataFrame, settings: Boosting) -> DataFrame:
-    """Save ``models`` as new versions, judged against production, which does not change."""
+def register(house: Warehouse, sport: Sport, trained: Training) -> DataFrame:
+    """Save the models as new versions, judged against production, which does not change."""
+    models = save_models(trained, f"{house.location}/models/{sport.code}")
     earlier = house.read(MODEL_RUNS).where(F.col("sport") == sport.code)
     newest = earlier.groupBy("model_scope").agg(F.max("version").alias("newest"))
     to_beat = production_models(house, sport).selectExpr("model_scope", "roc_auc AS production_auc")
     verdict = promotion_verdict("roc_auc", "production_auc")
-    parameters = json.dumps(asdict(settings) | {"validation_days": VALIDATION_DAYS})
+    parameters = json.dumps(asdict(trained.settings) | {"validation_days": VALIDATION_DAYS})
     runs = (
         models.join(newest, "model_scope", "left")
         .join(to_beat, "model_scope", "left")
@@ -54,27 +58,53 @@ def production_models(house: Warehouse, sport: Sport) -> DataFrame:
 
 
 def promote(house: Warehouse, runs: DataFrame) -> None:
-    """Put ``runs``, at most one per sport and scope, into production."""
+    """Put ``runs``, at most one per sport and scope, into production, noting what they replace."""
+    key = list(PRODUCTION_MODELS.key)
+    with house.transaction():
+        promoted = runs.selectExpr(*key, "version AS promoted")
+        both = house.read(PRODUCTION_MODELS).join(promoted, key, "full")
+        replaced = "IF(promoted != version, array_append(earlier, version), nvl(earlier, array()))"
+        changes = {"version": F.coalesce("promoted", "version"), "earlier": F.expr(replaced)}
+        house.replace(PRODUCTION_MODELS, both.withColumns(changes))
+
+
+def roll_back(house: Warehouse, scopes: DataFrame) -> None:
+    """Undo the last promotion of each sport and scope. Undoing the first leaves it no model."""
+    key = list(PRODUCTION_MODELS.key)
     with house.transaction():
-        chosen = upsert(house.read(PRODUCTION_MODELS), runs, PRODUCTION_MODELS.key)
-        house.replace(PRODUCTION_MODELS, chosen)
+        current = house.read(PRODUCTION_MODELS)
+        restored = (
+            current.join(scopes, key, "left_semi")
+            .where("size(earlier) > 0")
+            .selectExpr(*key, "element_at(earlier, -1)", "slice(earlier, 1, size(earlier) - 1)")
+        )
+        house.replace(PRODUCTION_MODELS, current.join(scopes, key, "left_anti").union(restored))
 
 
 def promote_version(house: Warehouse, sport: Sport, model_scope: str, version: int) -> DataFrame:
     """Put one saved version into production, as a person does after reading its metrics."""
-    run = house.read(MODEL_RUNS).where(
-        (F.col("sport") == sport.code)
-        & (F.col("model_scope") == model_scope)
-        & (F.col("version") == version)
-    )
+    run = house.read(MODEL_RUNS).where(_is(sport, model_scope) & (F.col("version") == version))
     if run.isEmpty():
         raise MissingInputError(f"{sport.code} has no version {version} of {model_scope}")
     promote(house, run)
     return house.read(PRODUCTION_MODELS)
 
 
+def undo_promotion(house: Warehouse, sport: Sport, model_scope: str) -> DataFrame:
+    """Go back to the version that was in production before the last promotion."""
+    chosen = house.read(PRODUCTION_MODELS).where(_is(sport, model_scope))
+    if chosen.isEmpty():
+        raise MissingInputError(f"{sport.code} has no production model of {model_scope}")
+    roll_back(house, chosen)
+    return house.read(PRODUCTION_MODELS)
+
+
 def report_skipped(house: Warehouse, sport: Sport, step: str, skipped: DataFrame) -> None:
     """Note the scopes that the latest run of ``step`` left out, each with its ``reason``."""
     rows = skipped.withColumns({"sport": F.lit(sport.code), "step": F.lit(step)})
     same_step = (F.col("sport") == sport.code) & (F.col("step") == step)
     house.replace_where(SKIPPED_MODELS, same_step, rows)
+
+
+def _is(sport: Sport, model_scope: str) -> Column:
+    return (F.col("sport") == sport.code) & (F.col("model_scope") == model_scope)

@@ -39,7 +39,7 @@ def build_features(props: DataFrame, dates: DataFrame, logs: DataFrame, sport: S
 def over_series(props: DataFrame, sport: Sport) -> DataFrame:
     """The market side of the features, from a batch or a stream of snapshots."""
     ends = (
-        _modelled_overs(props, sport)
+        modelled_overs(props, sport)
         .withColumnRenamed(sport.player_id, "player_id")
         .where("player_id IS NOT NULL")
         .groupBy(*FEATURE_KEY)
@@ -105,7 +105,7 @@ def rolling_feature(feature: str, sport: Sport) -> Column:
 def label_coverage(props: DataFrame, games: DataFrame, logs: DataFrame, sport: Sport) -> DataFrame:
     """Per date and prop type, how many series get a label and why the others get none."""
     series = (
-        _modelled_overs(props, sport)
+        modelled_overs(props, sport)
         .where("player_name IS NOT NULL")
         .groupBy("game_id", "player_name", "prop_type", "bookmaker")
         .agg(closing("prop_id", "point", sport.player_id).alias("closing"))
@@ -148,7 +148,8 @@ def day_stats(logs: DataFrame, sport: Sport) -> DataFrame:
     )
 
 
-def _modelled_overs(props: DataFrame, sport: Sport) -> DataFrame:
+def modelled_overs(props: DataFrame, sport: Sport) -> DataFrame:
+    """The over quotes of the prop types that the sport models."""
     return props.where("outcome = 'Over'").where(F.col("prop_type").isin(*sport.stats))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# The most values that a scan is asked for one by one.
+SOUGHT_VALUES = 500
 
 
 def lookup(
@@ -40,6 +42,17 @@ def not_before(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return history.where(F.col(column) >= batch.select(F.min(column)).scalar())
 
 
+def seek(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``history`` that may share a ``column`` value with ``batch``; a real join must follow.
+
+    A few values go into the scan, which then skips the buckets, files and pages that lack them.
+    """
+    values = batch.select(column).dropna().distinct().take(SOUGHT_VALUES + 1)
+    if len(values) > SOUGHT_VALUES:
+        return not_before(history, batch, column)
+    return history.where(F.col(column).isin([value for (value,) in values]))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows`` and, if they are few, spare the other side of a join its shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

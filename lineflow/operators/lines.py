@@ -18,6 +18,9 @@ from lineflow.sports import SPORTS, sport_code
 PROP_SERIES = ("game_id", "player_name", "prop_type", "bookmaker", "outcome")
 GAME_SERIES = ("game_id", "bookmaker", "market_type", "outcome_name")
 
+# What a summary keeps of a series' two ends, the columns that order them first.
+_ENDS = {"opening": ("at", "id", "line"), "current": ("at", "id", "line", "price")}
+
 
 def prop_line_movement(props: DataFrame) -> DataFrame:
     """The opening and closing quote of every prop series, in a batch or a stream."""
@@ -41,6 +44,35 @@ def prop_line_movement(props: DataFrame) -> DataFrame:
     )
 
 
+def line_summaries(props: DataFrame) -> DataFrame:
+    """Per prop series, the ``merged_lines`` of its snapshots in ``props``."""
+    fields = {"at": "last_update", "id": "prop_id", "line": "point", "price": "price"}
+    ends = (f"{fields[name]} AS {end}_{name}" for end, names in _ENDS.items() for name in names)
+    snapshots = _with_all(props, *PROP_SERIES).selectExpr(*PROP_SERIES, "1L AS snapshots", *ends)
+    return merged_lines(snapshots)
+
+
+def merged_lines(summaries: DataFrame) -> DataFrame:
+    """One summary per series, with its opening and current quote, from summaries of its parts.
+
+    The result is the same however the snapshots were divided, and can be merged again.
+    """
+    first, last = (
+        f"struct({end}_at IS NULL, {', '.join(f'{end}_{name}' for name in names)})"
+        for end, names in _ENDS.items()
+    )
+    merged = summaries.groupBy(*PROP_SERIES).agg(
+        *exprs("sum(snapshots) AS snapshots", f"min({first}) AS opening", f"max({last}) AS current")
+    )
+    return merged.select(
+        *PROP_SERIES,
+        "snapshots",
+        *(f"{end}.{end}_{name}" for end, names in _ENDS.items() for name in names),
+        to_hundredths(F.expr("current.current_line - opening.opening_line")).alias("line_movement"),
+        implied_probability("current.current_price").alias("current_prob"),
+    )
+
+
 def game_line_changes(odds: DataFrame) -> DataFrame:
     """Every game-market snapshot whose price or point differs from the one before it."""
     own = ["odds_id", *GAME_SERIES, "last_update", "price", "point"]

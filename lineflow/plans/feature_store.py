@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lineflow.functions.columns import exprs, within
 from lineflow.operators.features import build_features, game_dates, relabel
-from lineflow.operators.joins import lookup, prefilter
-from lineflow.plans import markets
+from lineflow.operators.joins import lookup, matching, prefilter
+from lineflow.plans import prop_tally
 from lineflow.session import materialize
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import Sport
@@ -40,7 +40,7 @@ def backfill_features(
     """
     in_range = within("game_date", date_from, date_to)
     with house.transaction():
-        held = {date.fromisoformat(day) for (day,) in house.partitions(sport.features)}
+        held = _held_dates(house, sport)
         if held and refresh_unlabelled:
             labelled = labelled_features(house, sport).where(in_range).select("game_date")
             held = {day for (day,) in labelled.distinct().collect()}
@@ -62,6 +62,27 @@ def backfill_features(
     )
 
 
+def rebuild_games(house: Warehouse, sport: Sport, changed: DataFrame) -> DataFrame:
+    """Build the rows of the games that ``changed`` again, and return them.
+
+    ``changed`` has their ``game_id`` and ``game_date``. A date that the store lacks is built whole,
+    one that is left without rows disappears, and no other date is touched.
+    """
+    dates, stored = game_dates(house.read(GAMES)), house.read(sport.features)
+    lacking = dates.where(~F.col("game_date").isin(list(_held_dates(house, sport))))
+    games = matching(dates, changed, ["game_id"]).union(matching(lacking, changed, ["game_date"]))
+    games = materialize(games.distinct())
+    rows = materialize(_rows_of(house, sport, games))
+
+    def exchange(old: DataFrame) -> DataFrame:
+        return old.join(games.select("game_id"), "game_id", "left_anti").unionByName(rows)
+
+    # A game that was postponed may be stored under another date than it has now.
+    touched = games.union(matching(stored.select(*games.columns), games, ["game_id"]))
+    house.rewrite(sport.features, touched, exchange)
+    return rows
+
+
 def refresh_labels(house: Warehouse, sport: Sport, run_date: date) -> DataFrame:
     """Label the stored rows dated before ``run_date`` whose box scores have arrived since.
 
@@ -88,13 +109,20 @@ def labelled_features(house: Warehouse, sport: Sport, before: date | None = None
     return rows if before is None else rows.where(F.col("game_date") < before)
 
 
+def _held_dates(house: Warehouse, sport: Sport) -> set[date]:
+    return {date.fromisoformat(day) for (day,) in house.partitions(sport.features)}
+
+
 def _build(house: Warehouse, sport: Sport, wanted: Column) -> DataFrame:
-    dates = game_dates(house.read(GAMES)).where(wanted)
-    props = prefilter(markets.props_around(house, dates), dates, "game_id")
-    rows = build_features(props, dates, house.read(sport.logs), sport)
+    rows = _rows_of(house, sport, game_dates(house.read(GAMES)).where(wanted))
     return house.replace_partitions(sport.features, rows)
 
 
+def _rows_of(house: Warehouse, sport: Sport, dates: DataFrame) -> DataFrame:
+    props = prefilter(prop_tally.props_around(house, dates), dates, "game_id")
+    return build_features(props, dates, house.read(sport.logs), sport)
+
+
 def _calendar(house: Warehouse, date_from: date | None, date_to: date | None) -> DataFrame:
     """Every date of a range whose open ends reach as far as the games do."""
     ends = game_dates(house.read(GAMES)).select(

@@ -5,7 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.operators.keyed import new_rows, with_serial_ids
+from lineflow.operators.joins import seek
+from lineflow.operators.keyed import first_per_key, with_serial_ids
+from lineflow.session import materialize
 from lineflow.sources import raw_log
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
@@ -76,9 +78,18 @@ def append_in_arrival_order(house: Warehouse, table: Table, rows: DataFrame) ->
     return house.append(table, numbered(house, table, rows, ARRIVAL), gathered=by_date)
 
 
+def unstored(house: Warehouse, log: Table, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose keys a bucketed ``log`` does not hold.
+
+    Only the pages of their games are read, and the log's own files are joined without a shuffle.
+    """
+    stored = seek(house.read(log), rows, log.bucket_by[0])
+    return rows.join(stored, list(log.bucket_by), "left_anti")
+
+
 def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Add the first row of every key that the log does not hold yet, and return those rows."""
-    fresh = new_rows(house.read(table), rows, table.key, ARRIVAL)
+    fresh = unstored(house, table, materialize(first_per_key(rows, table.key, ARRIVAL)))
     return append_in_arrival_order(house, table, fresh)
 
 

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 
 from lineflow import tables
-from lineflow.plans import intake, markets, mlb_stats, nba_stats, rosters, summaries
+from lineflow.plans import intake, markets, mlb_stats, nba_stats, prop_tally, rosters, summaries
 from lineflow.session import materialize, run_together
 from lineflow.sources import market_feed, mlb_feed
 from lineflow.sources.raw_log import REQUIRED_ENDPOINTS
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import SPORTS, endpoints
 
+_KEPT_BY_LOADS = (
+    tables.LOADED_RESPONSES,
+    tables.PARSED_RESPONSES,
+    tables.QUARANTINE,
+    tables.SEEN_LISTINGS,
+    tables.SEEN_BATTING,
+    tables.WAITING_PLAYER_LOGS,
+    tables.WAITING_BATTER_LOGS,
+)
+
 
 def replay_raw_log(house: Warehouse) -> DataFrame:
     """Rebuild both sports' tables from nothing, as after a loss or a parser fix.
@@ -18,9 +28,9 @@ def replay_raw_log(house: Warehouse) -> DataFrame:
     """
     with house.transaction():
         raw = house.read(tables.RAW_RESPONSES)
-        for table in (*tables.NORMALIZED, tables.LOADED_RESPONSES, tables.QUARANTINE):
+        for table in (*tables.NORMALIZED, *_KEPT_BY_LOADS):
             intake.start_over(house, table)
-        markets.forget_prop_days(house)
+        prop_tally.forget(house)
         run_together(
             house.spark,
             lambda: _replay_markets(house, raw),

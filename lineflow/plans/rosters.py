@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.operators.keyed import net_changes, upsert
-from lineflow.plans import intake
+from lineflow.plans import intake, responses
+from lineflow.plans.responses import Delivery
 from lineflow.session import run_together
-from lineflow.sources import mlb_feed, nba_feed
+from lineflow.sources import mlb_feed, nba_feed, raw_log
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, NBA, Sport
@@ -40,6 +41,25 @@ def load_mlb_players(house: Warehouse, raw: DataFrame, by_season: bool = False)
     return _merge(house, PLAYERS, listed, mlb_feed.PLAYER_COLUMNS, order)
 
 
+def update_rosters(
+    house: Warehouse, new: Delivery, sport: Sport, season: str | None = None
+) -> None:
+    """Merge a sport's new team lists and then its new rosters, of one ``season`` or of all.
+
+    In basketball, only active players count. A table without news is not written.
+    """
+    feed = _FEEDS[sport]
+    if new.usable[feed.TEAM_LISTS]:
+        load_teams(house, responses.from_earliest(house, new, feed.TEAM_LISTS), sport)
+    if new.usable[feed.ROSTERS]:
+        calls = responses.from_earliest(house, new, feed.ROSTERS)
+        calls = raw_log.of_seasons(calls, [season]) if season else calls
+        if sport is NBA:
+            load_nba_players(house, calls, active_only=True)
+        else:
+            load_mlb_players(house, calls)
+
+
 def of_sport(house: Warehouse, table: Table, sport: Sport) -> DataFrame:
     """One sport's rows of a table that both share."""
     return house.read(table).where(F.col("sport") == sport.code)

@@ -3,13 +3,11 @@
 from lineflow.queries.shared_sql import (
     CLOSING_FIRST,
     LOCAL_DATE,
-    MLB_STAT,
-    MLB_TYPES,
+    MLB_FEATURE_ROWS,
     NBA_FEATURE_ROWS,
     NBA_STAT,
     NBA_TYPES,
     SEASON_RATINGS,
-    feature_rows,
     nba_feature_rows,
 )
 
@@ -29,9 +27,7 @@ NBA_FEATURES_BACKFILL = f"SELECT * FROM {NBA_FEATURE_ROWS}"
 
 NBA_FEATURES_DAILY = f"{NBA_FEATURES_BACKFILL} WHERE game_date = '2026-04-12'"
 
-MLB_FEATURES_BACKFILL = "SELECT * FROM " + feature_rows(
-    "mlb_player_id", "mlb_player_game_logs", "mlb_game_pk", MLB_STAT, MLB_TYPES, "sum"
-)
+MLB_FEATURES_BACKFILL = f"SELECT * FROM {MLB_FEATURE_ROWS}"
 
 MLB_FEATURES_DAILY = f"{MLB_FEATURES_BACKFILL} WHERE game_date = '2026-04-12'"
 

@@ -1,6 +1,11 @@
 """The name and link queries that DuckDB's SQL can state."""
 
-from lineflow.queries.shared_sql import LOCAL_DATE, SPORT_OF_GAME
+from lineflow.queries.shared_sql import (
+    LOCAL_DATE,
+    MLB_FEATURE_ROWS,
+    NBA_FEATURE_ROWS,
+    SPORT_OF_GAME,
+)
 
 PROP_PLAYER_ID_BACKFILL = f"""
 WITH mapped AS (
@@ -36,3 +41,41 @@ WITH official AS (
 SELECT * FROM chosen
 QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY abs(day_offset), nba_game_id) = 1
 """
+
+_BOTH_STORES = f"""
+    SELECT 'NBA' AS sport, * FROM {NBA_FEATURE_ROWS}
+    UNION ALL SELECT 'MLB', * FROM {MLB_FEATURE_ROWS}
+"""
+
+MAPPING_REVIEW_REPAIR = f"""
+WITH reviewed AS (
+    SELECT p.*, m.sport, m.player_id AS new_id,
+           IF(m.sport = 'NBA', nba_player_id, mlb_player_id) AS old_id
+    FROM player_props p LEFT JOIN games g USING (game_id)
+    LEFT JOIN player_name_mappings m
+      ON verified AND odds_api_name = player_name AND m.sport = {SPORT_OF_GAME}
+), touched AS (
+    SELECT DISTINCT sport, unnest([old_id, new_id]) AS player_id, game_id, prop_type, bookmaker
+    FROM reviewed WHERE outcome = 'Over' AND old_id IS DISTINCT FROM new_id
+), both_times AS (
+    SELECT *, false AS is_new FROM ({_BOTH_STORES})
+    UNION ALL SELECT *, true FROM (
+        WITH player_props AS (
+            SELECT * EXCLUDE (sport) REPLACE (
+                IF(sport = 'NBA', new_id, nba_player_id) AS nba_player_id,
+                IF(sport = 'MLB', new_id, mlb_player_id) AS mlb_player_id)
+            FROM reviewed
+        ) {_BOTH_STORES}
+    )
+)
+SELECT t.*, game_date,
+       CASE WHEN count(*) = 2 THEN 'rebuilt' WHEN bool_or(is_new) THEN 'added' ELSE 'removed'
+       END AS action,
+       max(line) FILTER (is_new) AS line, max(line_movement) FILTER (is_new) AS line_movement,
+       max(rolling_avg_10g) FILTER (is_new) AS rolling_avg_10g,
+       max(actual_result) FILTER (is_new) AS actual_result
+FROM touched t JOIN both_times f
+  ON f.sport = t.sport AND f.player_id = t.player_id AND f.game_id = t.game_id
+ AND f.prop_type = t.prop_type AND f.bookmaker IS NOT DISTINCT FROM t.bookmaker
+GROUP BY ALL
+"""

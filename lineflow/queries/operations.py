@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.functions.dates import from_instant, game_day, league_time
-from lineflow.operators import quality, selection
-from lineflow.plans import replay, upkeep
+from lineflow.operators import corrections, quality, selection
+from lineflow.operators.joins import matching
+from lineflow.plans import intake, replay, upkeep
 from lineflow.queries.context import NBA_SEASON, RUN_DATE, read, trial_warehouse
+from lineflow.sources import mlb_feed, nba_feed
 from lineflow.sources.warehouse import Warehouse
-from lineflow.tables import GAMES, NAME_MAPPINGS, PLAYER_LOGS, PLAYER_PROPS, PLAYERS, QUARANTINE
+from lineflow.sports import MLB, NBA
+from lineflow.tables import (
+    GAMES,
+    NAME_MAPPINGS,
+    PLAYER_LOGS,
+    PLAYER_PROPS,
+    PLAYERS,
+    QUARANTINE,
+    RAW_RESPONSES,
+    RECOMMENDATIONS,
+)
 
 
 def tracked_players(spark: SparkSession, data_dir: str, season: str = NBA_SEASON) -> DataFrame:
@@ -41,6 +53,20 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_summary(house.read(QUARANTINE))
 
 
+def stat_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stats that the providers changed after they were stored, and the picks that they overturn."""
+    raw, *graded = read(spark, data_dir, RAW_RESPONSES, RECOMMENDATIONS, NAME_MAPPINGS)
+    lines = {
+        NBA: intake.sound(nba_feed.player_log_entries(raw)).where("measure = 'Base'"),
+        MLB: matching(mlb_feed.batting_entries(raw), mlb_feed.final_listings(raw), ["mlb_game_pk"]),
+    }
+    basketball, baseball = (
+        corrections.correction_audit(own, *read(spark, data_dir, sport.logs), *graded, sport)
+        for sport, own in lines.items()
+    )
+    return basketball.unionByName(baseball)
+
+
 def load_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prop snapshots per sport and prop type, and how many name a known player."""
     return quality.load_volume(*read(spark, data_dir, PLAYER_PROPS, GAMES))

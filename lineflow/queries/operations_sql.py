@@ -1,6 +1,13 @@
 """The operational queries in DuckDB's SQL."""
 
-from lineflow.queries.shared_sql import LOCAL_START
+from lineflow.queries.shared_sql import (
+    BATTING_ENTRIES,
+    LOCAL_START,
+    MLB_STAT,
+    NBA_STAT,
+    PLAYER_LOG_ENTRIES,
+)
+from lineflow.sports import MLB, NBA, Sport
 
 TRACKED_PLAYERS = """
 WITH quoted AS (
@@ -82,3 +89,38 @@ SELECT bookmaker, period, count(*) AS quotes, count(DISTINCT game_id) AS games,
 FROM (SELECT *, unnest([fetched_at::DATE::VARCHAR, 'all']) AS period FROM player_props)
 WHERE COLUMNS(['bookmaker', 'game_id', 'player_name', 'prop_type']) IS NOT NULL GROUP BY ALL
 """
+
+
+def _corrections(sport: Sport, lines: str, stat: str) -> str:
+    logs, game = sport.logs.name, sport.log_order[0]
+    stats = [name for name, kind in sport.logs.types.items() if kind == "int"]
+    return f"""(
+    WITH newest AS (
+        FROM {lines} QUALIFY arrival = max(arrival) OVER (PARTITION BY player_id, {game})
+    ), compared AS (
+        SELECT log_id, unnest({stats}) AS stat, player_id, l.game_date,
+               unnest([{", ".join(f"l.{name}" for name in stats)}]) AS stored_value,
+               unnest([{", ".join(f"n.{name}" for name in stats)}]) AS new_value
+        FROM {logs} l JOIN newest n USING (player_id, {game}) WHERE l.fetched_at < reported_at
+    ), decided AS (
+        SELECT log_id, (MAP {sport.stats})[prop_type] AS stat, line, actual_result
+        FROM recommendations r
+        JOIN player_name_mappings m ON m.sport = r.sport AND odds_api_name = player_name
+        JOIN {logs} l ON l.player_id = m.player_id AND l.game_date = r.game_date
+        WHERE r.sport = '{sport.code}' AND line IS NOT NULL AND actual_result IS NOT NULL
+          AND {stat} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY {game}, log_id) = 1
+    )
+    SELECT '{sport.code}' AS sport, compared.*, count(line) AS picks,
+           count(*) FILTER (actual_result != (new_value > line)) AS overturned
+    FROM compared LEFT JOIN decided USING (log_id, stat)
+    WHERE new_value IS NOT NULL AND stored_value IS DISTINCT FROM new_value GROUP BY ALL
+    )"""
+
+
+_SOUND_BASE_ENTRIES = f"(FROM {PLAYER_LOG_ENTRIES} WHERE measure = 'Base' AND fault IS NULL)"
+
+STAT_CORRECTION_AUDIT = f"""
+SELECT * FROM {_corrections(NBA, _SOUND_BASE_ENTRIES, NBA_STAT)}
+UNION ALL FROM {_corrections(MLB, BATTING_ENTRIES, MLB_STAT)}
+"""

@@ -72,7 +72,8 @@ FROM {FINAL_GAMES}
 MLB_BATTER_LINES = f"SELECT * FROM {BATTER_LINES}"
 
 NBA_PLAYER_LOG_MERGE = f"""
-SELECT b.* EXCLUDE (fault, measure, response_id, e_no, arrival) REPLACE (usage AS usg_pct)
+SELECT b.* EXCLUDE (fault, measure, response_id, e_no, arrival, reported_at)
+           REPLACE (usage AS usg_pct)
 FROM {first_player_logs()} b LEFT JOIN (
     SELECT player_id, nba_game_id, first(usg_pct ORDER BY arrival) AS usage
     FROM {PLAYER_LOG_ENTRIES} WHERE measure = 'Advanced' GROUP BY ALL

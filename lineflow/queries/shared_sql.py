@@ -198,7 +198,7 @@ PLAYER_LOG_ENTRIES = f"""(
            {", ".join(f"{field(name, 'INT')} AS {name.lower()}" for name in _COUNTS)},
            CASE WHEN player_id IS NULL OR nba_game_id IS NULL OR season IS NULL THEN 'missing_key'
                 WHEN game_date IS NULL THEN 'bad_date' WHEN {_HAS_JUNK} THEN 'bad_value'
-           END AS fault, measure, response_id, e_no, arrival
+           END AS fault, measure, response_id, e_no, arrival, fetched_at AS reported_at
     FROM {entries("'nba_api/player_game_logs'")}
 )"""
 
@@ -262,7 +262,7 @@ def _batting(name: str) -> str:
     return field(f"stats.batting.{name}", "INT", "p")
 
 
-BATTER_LINES = f"""(
+BATTING_ENTRIES = f"""(
     WITH sides AS (
         SELECT game_pk, fetched_at, response_id, unnest([true, false]) AS is_home,
                unnest([body -> '$.teams.home', body -> '$.teams.away']) AS side
@@ -276,11 +276,15 @@ BATTER_LINES = f"""(
            {_batting("triples")} AS triples, {_batting("homeRuns")} AS home_runs,
            {_batting("rbi")} AS rbi, {_batting("runs")} AS runs, {_batting("baseOnBalls")} AS walks,
            {_batting("strikeOuts")} AS strikeouts, {_batting("stolenBases")} AS stolen_bases,
-           {_batting("totalBases")} AS total_bases
+           {_batting("totalBases")} AS total_bases, fetched_at AS reported_at,
+           row_number() OVER (ORDER BY fetched_at, response_id, is_home DESC, p_no) AS arrival
     FROM sides JOIN {FINAL_GAMES} ON mlb_game_pk = game_pk, {items("side", "$.players.*", "p")}
     WHERE player_id IS NOT NULL AND plate_appearances > 0
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY player_id, mlb_game_pk ORDER BY fetched_at, response_id, is_home DESC, p_no)
+)"""
+
+BATTER_LINES = f"""(
+    SELECT * EXCLUDE (reported_at, arrival) FROM {BATTING_ENTRIES}
+    QUALIFY arrival = min(arrival) OVER (PARTITION BY player_id, mlb_game_pk)
 )"""
 
 
@@ -346,6 +350,9 @@ def nba_feature_rows(*by_morning: str) -> str:
 
 
 NBA_FEATURE_ROWS = nba_feature_rows()
+MLB_FEATURE_ROWS = feature_rows(
+    "mlb_player_id", "mlb_player_game_logs", "mlb_game_pk", MLB_STAT, MLB_TYPES, "sum"
+)
 
 # The open basketball picks before the example day that a log decides.
 GRADED_NBA_PICKS = f"""(

@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Payloads are read whole, so splitting them into columns would only cost time.
+    "spark.sql.variant.writeShredding.enabled": "false",
     # Sketches per bookmaker or prop type and day are a few hundred groups; do not sort for those.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Jobs repeat the same stages in different places; without ids, their code is compiled once.
@@ -127,7 +129,7 @@ def _shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
-            if not _is_local(context.master):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="lineflow-")
         if in_use is None:

@@ -20,6 +20,8 @@ from lineflow.sources.raw_log import ARRIVAL, entries, text_fields
 from lineflow.sports import NBA
 from lineflow.tables import PLAYER_LOGS, TEAM_SEASON_STATS
 
+TEAM_LISTS, ROSTERS, BOXSCORES, TEAM_RESULTS, TEAM_RATINGS = NBA.stats_endpoints
+
 TEAM_COLUMNS = ("full_name", "abbreviation", "city", "nickname")
 PLAYER_COLUMNS = ("full_name", "player_position", "team_id", "team_abbreviation", "is_active")
 RATINGS = ("pace", "off_rating", "def_rating")
@@ -32,7 +34,7 @@ _GAME_FIELDS = ("GAME_ID", "GAME_DATE", "MATCHUP", "TEAM_ID", "WL")
 
 def teams(raw: DataFrame) -> DataFrame:
     """One row per listed team."""
-    listed = entries(raw, ["nba_api/teams"], text_fields("id", *TEAM_COLUMNS)).select(
+    listed = entries(raw, [TEAM_LISTS], text_fields("id", *TEAM_COLUMNS)).select(
         to_id("entry.id").alias("team_id"),
         F.lit(NBA.code).alias("sport"),
         *(f"entry.{name}" for name in TEAM_COLUMNS),
@@ -56,7 +58,7 @@ def players(raw: DataFrame) -> DataFrame:
         "POSITION",
         "ROSTERSTATUS",
     )
-    listed = entries(raw, ["nba_api/players"], fields).select(
+    listed = entries(raw, [ROSTERS], fields).select(
         to_id("entry.PERSON_ID").alias("player_id"),
         F.lit(NBA.code).alias("sport"),
         F.col("entry.DISPLAY_FIRST_LAST").alias("full_name"),
@@ -79,7 +81,7 @@ def player_log_entries(raw: DataFrame) -> DataFrame:
     fields = text_fields("PLAYER_ID", *_GAME_FIELDS, *_FRACTIONS, *_COUNTS, "USG_PCT")
     all_numbers = F.least(*(is_number(f"entry.{name}") for name in numeric))
     fractions = (f"try_cast(entry.{name} AS double) AS {own}" for name, own in _FRACTIONS.items())
-    listed = entries(raw, ["nba_api/player_game_logs"], fields, params=["season", "measure"])
+    listed = entries(raw, [BOXSCORES], fields, params=["season", "measure"])
     typed = listed.where("measure IN ('Base', 'Advanced')").select(
         "measure",
         to_id("entry.PLAYER_ID").alias("player_id"),
@@ -122,7 +124,7 @@ def player_logs(log_entries: DataFrame) -> DataFrame:
 def team_logs(raw: DataFrame) -> DataFrame:
     """One row per listed team result."""
     fields = text_fields(*_GAME_FIELDS, "TEAM_ABBREVIATION", "PTS", "PLUS_MINUS")
-    listed = entries(raw, ["nba_api/team_game_logs"], fields, params=["season"]).select(
+    listed = entries(raw, [TEAM_RESULTS], fields, params=["season"]).select(
         to_id("entry.TEAM_ID").alias("team_id"),
         F.col("entry.TEAM_ABBREVIATION").alias("team_abbreviation"),
         *_game_columns(),
@@ -141,7 +143,7 @@ def team_logs(raw: DataFrame) -> DataFrame:
 def season_stat_entries(raw: DataFrame) -> DataFrame:
     """One row per entry of the ``Advanced`` and ``Opponent`` season measures."""
     fields = text_fields("TEAM_ID", "TEAM_NAME", *map(str.upper, RATINGS), "OPP_PTS")
-    listed = entries(raw, ["nba_api/team_season_stats"], fields, params=["season", "measure"])
+    listed = entries(raw, [TEAM_RATINGS], fields, params=["season", "measure"])
     typed = listed.select(
         to_id("entry.TEAM_ID").alias("team_id"),
         "season",

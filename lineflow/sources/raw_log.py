@@ -65,27 +65,42 @@ def successes(raw: DataFrame, wanted: Collection[str]) -> DataFrame:
 
 def is_usable() -> Column:
     """Whether a call's response can be loaded; never null."""
-    shaped = F.when(
-        F.col("endpoint").startswith(_OBJECT_ENDPOINTS), F.col("response").rlike(r"\A\s*\{")
-    ).otherwise(F.col("response").rlike(r"\A\s*\["))
     whole = _is_whole(_envelope())
-    return ((F.col("status") == "success") & shaped & whole).eqNullSafe(True)
+    return ((F.col("status") == "success") & _is_shaped() & whole).eqNullSafe(True)
+
+
+def with_payloads(calls: DataFrame) -> DataFrame:
+    """Add whether each successful call is ``usable`` and, if so, its parsed ``payload``.
+
+    The feeds read such calls as they do raw ones, without parsing any text again.
+    """
+
+    def opened(envelope: Column) -> Column:
+        usable = (_is_shaped() & _is_whole(envelope)).eqNullSafe(True)
+        payload = F.when(usable, F.try_variant_get(envelope, "$[0]", "variant"))
+        return F.struct(usable.alias("usable"), payload.alias("payload"))
+
+    return calls.select("*", F.inline(F.transform(F.array(_envelope()), opened)))
 
 
 def documents(
     raw: DataFrame, wanted: Collection[str], shape: str, params: Sequence[str] = ()
 ) -> DataFrame:
-    """The successful calls of ``wanted``, with the request's ``params`` and a parsed ``body``.
+    """The successful calls of ``wanted``, with the request's ``params`` and a typed ``body``.
 
     The body is null if the response is not usable.
     """
 
-    def opened(envelope: Column) -> Column:
+    def of_payload(payload: Column) -> Column:
+        return F.struct(F.try_variant_get(payload, "$", shape).alias("body"))
+
+    def of_text(envelope: Column) -> Column:
         body = F.when(_is_whole(envelope), F.try_variant_get(envelope, "$[0]", shape))
         return F.struct(body.alias("body"))
 
+    source, opened = ("payload", of_payload) if "payload" in raw.columns else (_envelope(), of_text)
     # Parsing inside a generator keeps later filters from each parsing the text again.
-    document = F.inline(F.transform(F.array(_envelope()), opened))
+    document = F.inline(F.transform(F.array(source), opened))
     return successes(raw, wanted).select("*", *(param(n).alias(n) for n in params), document)
 
 
@@ -128,11 +143,13 @@ def text_fields(*names: str) -> str:
 
 def unreadable(raw: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Successful calls whose response cannot be loaded, as rows for the quarantine."""
-    return (
-        successes(raw, wanted)
-        .where(~is_usable())
-        .selectExpr("*", "CAST(array() AS array<int>) AS position", "'unreadable' AS reason")
-    )
+    return as_unreadable(successes(raw, wanted).where(~is_usable()))
+
+
+def as_unreadable(calls: DataFrame) -> DataFrame:
+    """Calls that are known to be unusable, as rows for the quarantine."""
+    no_position = "CAST(array() AS array<int>) AS position"
+    return calls.selectExpr(*RAW_RESPONSES.types, no_position, "'unreadable' AS reason")
 
 
 def require_endpoints(raw: DataFrame, needed: Collection[str]) -> None:
@@ -203,5 +220,11 @@ def _envelope() -> Column:
     return F.expr("try_parse_json('[' || response || ',' || xxhash64(response) || ']')")
 
 
+def _is_shaped() -> Column:
+    return F.when(
+        F.col("endpoint").startswith(_OBJECT_ENDPOINTS), F.col("response").rlike(r"\A\s*\{")
+    ).otherwise(F.col("response").rlike(r"\A\s*\["))
+
+
 def _is_whole(envelope: Column) -> Column:
     return F.try_variant_get(envelope, "$[1]", "bigint") == F.xxhash64("response")

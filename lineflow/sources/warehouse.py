@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lineflow.errors import ConcurrentWriteError, MissingInputError
 from lineflow.session import apply_defaults
+from lineflow.sources import buckets
 from lineflow.sources.files import Folder
 from lineflow.tables import Table
 
@@ -128,7 +129,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        self._tables[table.name] = _Contents(self._write(table, rows), keeps_start=False)
+        folders = self._write(table, rows, alone=True)
+        self._tables[table.name] = _Contents(folders, keeps_start=False)
         return self.read(table)
 
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> DataFrame:
@@ -188,25 +190,35 @@ class Warehouse:
         if not folders:
             return empty(self.spark, table)
         root = f"{self.location}/{table.name}"
-        reader = self.spark.read.schema(table.ddl).option("basePath", root)
+        if table.bucket_by:
+            rows = buckets.read(self.spark, table, root, {f: _partition_of(f) for f in folders})
+        else:
+            reader = self.spark.read.schema(table.ddl).option("basePath", root)
+            rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
         # An empty text comes back from a folder name as null.
         blanks = [name for name in table.partition_by if table.types.get(name) == "string"]
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(
+        return rows.selectExpr(
             *(f"nvl({name}, '') AS {name}" if name in blanks else name for name in table.types)
         )
 
-    def _write(self, table: Table, rows: DataFrame, gathered: bool = False) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, gathered: bool = False, alone: bool = False
+    ) -> list[str]:
         self._require_transaction()
-        folder = f"write=w{uuid4().hex}"
-        path = f"{self.location}/{table.name}/{folder}"
-        rows = _conform(table, rows)
-        if not table.partition_by:
-            rows.write.parquet(path)
-            return [folder]
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in table.derived.items()))
-        # Rebalancing gathers each small partition in one file and spreads a hot one over many.
-        rows = rows if gathered else rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(path)
+        root, folder = f"{self.location}/{table.name}", f"write=w{uuid4().hex}"
+        derived = (f"{sql} AS {name}" for name, sql in table.derived.items())
+        rows = _conform(table, rows).selectExpr("*", *derived)
+        if table.bucket_by:
+            count = buckets.bucket_count(self.spark, [] if alone else self._contents(table).folders)
+            folder += f"-{count}"
+            buckets.write(table, rows, f"{root}/{folder}", count)
+        elif table.partition_by:
+            # Rebalancing gathers each small partition in one file and spreads a hot one over many.
+            rows = rows if gathered else rows.hint("rebalance", *table.partition_by)
+            writer = rows.write.options(**table.write_options)
+            writer.partitionBy(*table.partition_by).parquet(f"{root}/{folder}")
+        else:
+            rows.write.options(**table.write_options).parquet(f"{root}/{folder}")
         return self._folders_of(table, folder)
 
     def _folders_of(self, table: Table, writes: str) -> list[str]:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.operators.joins import matching, prefilter
-from lineflow.operators.keyed import first_per_key, net_changes, upsert
+from lineflow.operators.joins import matching, seek
+from lineflow.operators.keyed import net_changes, upsert
 from lineflow.operators.resolution import with_mapped_ids
-from lineflow.plans import intake, markets, rosters
+from lineflow.plans import intake, markets, player_logs, rosters
 from lineflow.session import materialize, run_together
-from lineflow.sources import market_feed, mlb_feed
+from lineflow.sources import market_feed
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, endpoints
@@ -22,8 +22,6 @@ from lineflow.tables import (
     PLAYER_PROPS,
     PLAYERS,
     RAW_RESPONSES,
-    SEEN_BATTING,
-    SEEN_LISTINGS,
 )
 
 
@@ -60,16 +58,16 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
     """Keep the games current, and return them with the response that last listed each.
 
     The stream's state holds each game's earliest and newest listing, so an old poll that is
-    delivered late cannot undo a newer one.
+    delivered late cannot undo a newer one. A batch rewrites only the weeks of its games.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         if batch.isEmpty():
             return
-        games = house.read_partitions(GAMES, batch)
+        games = materialize(matching(seek(house.read(GAMES), batch, "game_id"), batch, GAMES.key))
         stored = games.selectExpr("game_id", "sport AS stored_sport", "true AS is_stored")
-        listed = prefilter(house.read(LISTED_GAMES), batch, "game_id")
+        listed = seek(house.read(LISTED_GAMES), batch, "game_id")
         listed = listed.select("game_id", "is_new").distinct()
         changes = (
             batch.join(stored, "game_id", "left")
@@ -78,9 +76,10 @@ def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
             .withColumn("sport", F.expr("IF(is_new, sport, stored_sport)"))
             .withColumnRenamed("response_id", "last_response_id")
         )
+        starts = games.select("commence_time").union(batch.select("commence_time"))
         run_together(
             house.spark,
-            lambda: house.rewrite(GAMES, batch, lambda rows: upsert(rows, changes, GAMES.key)),
+            lambda: house.rewrite(GAMES, starts, lambda rows: upsert(rows, changes, GAMES.key)),
             lambda: record_changes(house, LISTED_GAMES, changes, batch_id),
         )
 
@@ -101,39 +100,38 @@ def stream_batter_logs(house: Warehouse, raw_path: str, poll: Poll = Poll()) ->
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        listings, batting = run_together(
+        listed, scored = run_together(
             house.spark,
-            lambda: house.append(SEEN_LISTINGS, mlb_feed.final_listings(batch)),
-            lambda: house.append(SEEN_BATTING, mlb_feed.batting_entries(batch)),
+            lambda: player_logs.note_schedules(house, batch),
+            lambda: player_logs.note_boxscores(house, batch),
         )
-        _reload_games(house, listings.select("mlb_game_pk").union(batting.select("mlb_game_pk")))
+        _reload_games(house, materialize(listed.union(scored).distinct()))
 
     run_stream(house, "batter_logs", follow(house.spark, raw_path, RAW_RESPONSES, poll), load, poll)
     return house.read(BATTER_LOGS).where("streamed")
 
 
-def _reload_games(house: Warehouse, mentioned: DataFrame) -> None:
-    mentioned = materialize(mentioned.distinct())
-    seen = (house.read_partitions(table, mentioned) for table in (SEEN_LISTINGS, SEEN_BATTING))
-    logs, listings, batting = (
-        matching(prefilter(rows, mentioned, "mlb_game_pk"), mentioned, ["mlb_game_pk"])
-        for rows in (house.read(BATTER_LOGS), *seen)
-    )
-    lines = mlb_feed.batter_lines(batting, first_per_key(listings, ["mlb_game_pk"], ARRIVAL))
-    stored = logs.where("streamed IS NULL").select(*BATTER_LOGS.key).distinct()
-    lines = lines.join(stored, stored.columns, "left_anti")
+def _reload_games(house: Warehouse, games: DataFrame) -> None:
+    lines = materialize(player_logs.batting_lines(house, games))
+    _withdraw_outdated(house, games, lines)
     players = rosters.of_sport(house, PLAYERS, MLB)
+    lines = intake.unstored(house, BATTER_LOGS, lines)
     lines = materialize(intake.require_parent(lines, players, ["player_id"], "unknown_player"))
-    fresh = intake.numbered(house, BATTER_LOGS, intake.sound(lines), ARRIVAL)
-    outdated = logs.where("streamed")
-
-    def exchange(rows: DataFrame) -> DataFrame:
-        kept = rows.join(outdated.select("log_id"), "log_id", "left_anti")
-        return kept.unionByName(fresh.withColumn("streamed", F.lit(True)).select(*rows.columns))
-
-    dates = outdated.select("game_date").union(intake.sound(lines).select("game_date"))
+    fresh = intake.sound(lines).withColumn("streamed", F.lit(True))
     run_together(
         house.spark,
-        lambda: house.rewrite(BATTER_LOGS, dates, exchange),
+        lambda: intake.append_in_arrival_order(house, BATTER_LOGS, fresh),
         lambda: intake.set_aside(house, BATTER_LOGS, lines, "player_id"),
     )
+
+
+def _withdraw_outdated(house: Warehouse, games: DataFrame, lines: DataFrame) -> None:
+    """Take out streamed rows that differ from their ``lines``, as after a late earlier fetch.
+
+    Only this rewrites anything. Fetches that arrive in order are merely appended.
+    """
+    columns = [name for name in lines.columns if name in BATTER_LOGS.types]
+    streamed = player_logs.of_games(house.read(BATTER_LOGS).where("streamed"), games)
+    outdated = materialize(streamed.select(*columns).subtract(lines.select(*columns)))
+    keys = outdated.select(*BATTER_LOGS.key)
+    house.rewrite(BATTER_LOGS, outdated, lambda rows: rows.join(keys, keys.columns, "left_anti"))

@@ -4,26 +4,43 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lineflow.operators.lines import prop_line_movement
+from lineflow.operators.lines import line_summaries, merged_lines
 from lineflow.operators.quality import hourly_quotes
 from lineflow.sources.warehouse import Warehouse
+from lineflow.streaming import runner
 from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
-from lineflow.tables import CURRENT_LINES, HOURLY_QUOTES, PLAYER_PROPS, Table
+from lineflow.tables import CURRENT_LINES, HOURLY_QUOTES, PLAYER_PROPS
 
 
 def stream_current_lines(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
-    """Keep the opening and current line of every prop series, and return them."""
-    series = prop_line_movement(follow(house.spark, props_path, PLAYER_PROPS, poll))
-    so_far = {f"closing_{name}": f"current_{name}" for name in ("line", "price", "prob")}
-    return _maintain(house, CURRENT_LINES, series.withColumnsRenamed(so_far), poll)
+    """Keep the opening and current line of every prop series, and return them.
+
+    The stream holds no state, however many series there have been. Each batch adds a summary per
+    series to the table, so a snapshot counts however late it comes, and summaries are merged
+    whenever they have piled up.
+    """
+
+    def add(batch: DataFrame, _: int) -> None:
+        if house.write_count(CURRENT_LINES) >= runner.COMPACT_AFTER_WRITES:
+            house.replace(CURRENT_LINES, merged_lines(house.read(CURRENT_LINES)))
+        house.append(CURRENT_LINES, line_summaries(batch))
+
+    props = follow(house.spark, props_path, PLAYER_PROPS, poll)
+    run_stream(house, CURRENT_LINES.name, props, add, poll)
+    return current_lines(house)
+
+
+def current_lines(house: Warehouse) -> DataFrame:
+    """The opening and current line of every prop series that was streamed so far."""
+    lines = house.read(CURRENT_LINES)
+    if house.write_count(CURRENT_LINES) > 1:
+        lines = merged_lines(lines)
+    return lines.drop("opening_at", "opening_id", "current_at", "current_id")
 
 
 def stream_hourly_quotes(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep each bookmaker's volume, unresolved names and delays per hour, and return them."""
     hours = hourly_quotes(follow(house.spark, props_path, PLAYER_PROPS, poll))
-    return _maintain(house, HOURLY_QUOTES, hours, poll)
-
-
-def _maintain(house: Warehouse, table: Table, aggregate: DataFrame, poll: Poll) -> DataFrame:
-    run_stream(house, table.name, aggregate, partial(record_changes, house, table), poll)
-    return current_rows(house, table)
+    record = partial(record_changes, house, HOURLY_QUOTES)
+    run_stream(house, HOURLY_QUOTES.name, hours, record, poll)
+    return current_rows(house, HOURLY_QUOTES)

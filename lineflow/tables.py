@@ -4,8 +4,6 @@ import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
-BUCKETS = 16
-
 _COLUMN = re.compile(r"(\w+) (\w+(?:\([\d,]+\)|<\w+>)?)( NOT NULL)?")
 
 
@@ -14,7 +12,8 @@ class Table:
     """A declared table.
 
     ``partition_by`` names the columns that divide it into folders, and ``derived`` gives the
-    expression of any such column that is not part of the rows themselves.
+    expression of any such column that is not part of the rows themselves. ``bucket_by`` has Spark
+    bucket and sort the files by some columns, and ``write_options`` go to the Parquet writer.
     """
 
     name: str
@@ -22,6 +21,8 @@ class Table:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     derived: dict[str, str] = field(default_factory=dict)
+    bucket_by: tuple[str, ...] = ()
+    write_options: dict[str, str] = field(default_factory=dict)
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -33,10 +34,9 @@ class Table:
         """The columns that every written row must fill."""
         return frozenset(name for name, _, not_null in _COLUMN.findall(self.ddl) if not_null)
 
-
-def _bucketed_by(key: str) -> dict:
-    """Folders by a hash of ``key``, so that a few keys are read or rewritten without the rest."""
-    return {"partition_by": ("bucket",), "derived": {"bucket": f"pmod(hash({key}), {BUCKETS})"}}
+    def columns_without(self, *names: str) -> str:
+        """The declaration of all other columns, none of them required."""
+        return ", ".join(f"{name} {kind}" for name, kind in self.types.items() if name not in names)
 
 
 # What has landed
@@ -48,6 +48,14 @@ RAW_RESPONSES = Table(
     key=("response_id",),
     partition_by=("endpoint",),
 )
+PARSED_RESPONSES = Table(
+    "parsed_responses",
+    """response_id bigint NOT NULL, endpoint string NOT NULL, params string,
+    fetched_at timestamp_ntz NOT NULL, status string NOT NULL, usable boolean NOT NULL,
+    payload variant""",
+    key=("response_id",),
+    partition_by=("endpoint",),
+)
 LOADED_RESPONSES = Table("loaded_responses", "response_id bigint NOT NULL", key=("response_id",))
 LANDED_FILES = Table("landed_files", "file string NOT NULL", key=("file",))
 QUARANTINE = Table(
@@ -65,7 +73,13 @@ GAMES = Table(
     """game_id string NOT NULL, home_team string, away_team string, commence_time timestamp_ntz,
     season string, sport string, nba_game_id string""",
     key=("game_id",),
-    **_bucketed_by("game_id"),
+    partition_by=("start_week",),
+    derived={"start_week": "nvl(string(trunc(date(commence_time), 'week')), 'undated')"},
+    # Game ids have no order, so only a Bloom filter lets a lookup skip the other weeks.
+    write_options={
+        "parquet.bloom.filter.enabled#game_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    },
 )
 GAMES_WITH_INSTANTS = Table(
     "games_with_instants", GAMES.ddl.replace("timestamp_ntz", "timestamp_ltz"), key=GAMES.key
@@ -89,6 +103,13 @@ PLAYER_PROPS = Table(
 )
 # Which partitions of the props hold each game's quotes.
 PROP_DAYS = Table("prop_days", "game_id string, fetched_at date", key=("game_id", "fetched_at"))
+# The props counted by name and ids. Only those that may still gain an id keep their game and date.
+PROP_TALLY = Table(
+    "prop_tally",
+    """sport string, player_name string, nba_player_id bigint, mlb_player_id bigint, game_id string,
+    fetched_at date, prop_rows bigint""",
+    key=("sport", "player_name", "nba_player_id", "mlb_player_id", "game_id", "fetched_at"),
+)
 SCORES = Table(
     "scores",
     """game_id string NOT NULL, home_score int, away_score int, completed boolean,
@@ -126,6 +147,7 @@ PLAYER_LOGS = Table(
     ftm int, fta int, ft_pct double, usg_pct double, pts int, reb int, oreb int, dreb int, ast int,
     blk int, stl int, tov int, pf int, plus_minus int, fetched_at timestamp_ntz NOT NULL""",
     key=("player_id", "nba_game_id"),
+    bucket_by=("nba_game_id", "player_id"),
 )
 TEAM_LOGS = Table(
     "team_game_logs",
@@ -133,6 +155,7 @@ TEAM_LOGS = Table(
     nba_game_id string NOT NULL, season string NOT NULL, game_date date NOT NULL, matchup string,
     wl string, pts int, plus_minus int, fetched_at timestamp_ntz NOT NULL""",
     key=("team_id", "nba_game_id"),
+    bucket_by=("nba_game_id", "team_id"),
 )
 TEAM_SEASON_STATS = Table(
     "team_season_stats",
@@ -148,7 +171,44 @@ BATTER_LOGS = Table(
     triples int, home_runs int, rbi int, runs int, walks int, strikeouts int, stolen_bases int,
     total_bases int, fetched_at timestamp_ntz NOT NULL, streamed boolean""",
     key=("player_id", "mlb_game_pk"),
-    partition_by=("game_date",),
+    partition_by=("season",),
+    bucket_by=("mlb_game_pk", "player_id"),
+)
+
+# What the statistics loads keep from one run to the next
+
+_ARRIVAL = "fetched_at timestamp_ntz, response_id bigint, position array<int>"
+_BATTING = """plate_appearances int, at_bats int, hits int, doubles int, triples int, home_runs int,
+    rbi int, runs int, walks int, strikeouts int, stolen_bases int, total_bases int"""
+
+SEEN_LISTINGS = Table(
+    "seen_final_listings",
+    f"""mlb_game_pk string, game_date date, season string, home_team_id bigint,
+    away_team_id bigint, matchup string, {_ARRIVAL}""",
+    key=("response_id", "position"),
+    bucket_by=("mlb_game_pk",),
+)
+SEEN_BATTING = Table(
+    "seen_batting_entries",
+    f"""player_id bigint, mlb_game_pk string, is_home boolean, team_id bigint, {_BATTING},
+    {_ARRIVAL}""",
+    key=("response_id", "position"),
+    bucket_by=("mlb_game_pk",),
+)
+WAITING_BATTER_LOGS = Table(
+    "waiting_batter_logs",
+    f"""player_id bigint, mlb_game_pk string, season string, game_date date, matchup string,
+    team_id bigint, opponent_team_id bigint, {_BATTING}, {_ARRIVAL}""",
+    key=BATTER_LOGS.key,
+)
+WAITING_PLAYER_LOGS = Table(
+    "waiting_player_logs",
+    f"measure string, {PLAYER_LOGS.columns_without('log_id', 'fetched_at')}, {_ARRIVAL}",
+    key=(*PLAYER_LOGS.key, "measure"),
+)
+# The roster forms that the unresolved names were last compared with.
+COMPARED_ROSTER = Table(
+    "compared_roster", "sport string, form string, player_id bigint", key=("sport", "form")
 )
 
 # The tables that can be rebuilt from the raw log alone.
@@ -182,14 +242,13 @@ MODEL_RUNS = Table(
     cutoff date, train_rows bigint, val_rows bigint, roc_auc double, accuracy double,
     precision_score double, recall_score double, brier_score double, production_auc double,
     auc_delta double, verdict string, promotion_candidate boolean, inputs array<string>,
-    importances array<double>, depth int, base_margin double, split_inputs array<int>,
-    thresholds array<double>, leaves array<double>, knot_scores array<double>,
-    knot_probs array<double>""",
+    importances array<double>, path string NOT NULL""",
     key=("sport", "model_scope", "version"),
 )
+# ``earlier`` lists the versions that were in production before, the oldest first.
 PRODUCTION_MODELS = Table(
     "production_models",
-    "sport string NOT NULL, model_scope string NOT NULL, version int NOT NULL",
+    "sport string NOT NULL, model_scope string NOT NULL, version int NOT NULL, earlier array<int>",
     key=("sport", "model_scope"),
 )
 SCORED_PICKS = Table(
@@ -278,12 +337,13 @@ MORNING_SETTLEMENTS = Table(
 
 # What the streams keep. With a batch_id, a table holds changes and a key's newest row counts.
 
+# Each row sums up some of a series' snapshots, and a series' rows merge in any order.
 CURRENT_LINES = Table(
     "current_lines",
     """game_id string, player_name string, prop_type string, bookmaker string, outcome string,
-    snapshots bigint, opening_line decimal(10,2), current_line decimal(10,2),
-    current_price decimal(10,2), line_movement decimal(10,2), current_prob double,
-    batch_id bigint""",
+    snapshots bigint, opening_at timestamp_ntz, opening_id bigint, opening_line decimal(10,2),
+    current_at timestamp_ntz, current_id bigint, current_line decimal(10,2),
+    current_price decimal(10,2), line_movement decimal(10,2), current_prob double""",
     key=("game_id", "player_name", "prop_type", "bookmaker", "outcome"),
 )
 HOURLY_QUOTES = Table(
@@ -303,22 +363,6 @@ SETTLEMENTS = Table(
     batch_id bigint""",
     key=("rec_id",),
 )
-SEEN_LISTINGS = Table(
-    "seen_final_listings",
-    """mlb_game_pk string, game_date date, season string, home_team_id bigint, away_team_id bigint,
-    matchup string, fetched_at timestamp_ntz, response_id bigint, position array<int>""",
-    key=("response_id", "position"),
-    **_bucketed_by("mlb_game_pk"),
-)
-SEEN_BATTING = Table(
-    "seen_batting_entries",
-    """player_id bigint, mlb_game_pk string, is_home boolean, team_id bigint,
-    plate_appearances int, at_bats int, hits int, doubles int, triples int, home_runs int, rbi int,
-    runs int, walks int, strikeouts int, stolen_bases int, total_bases int,
-    fetched_at timestamp_ntz, response_id bigint, position array<int>""",
-    key=("response_id", "position"),
-    **_bucketed_by("mlb_game_pk"),
-)
 LIVE_SERIES = Table(
     "live_series",
     """sport string NOT NULL, game_date date NOT NULL, player_id bigint, game_id string,

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,29 @@ def raw_log_of(spark: SparkSession, *calls: dict) -> DataFrame:
     return frame(spark, RAW_RESPONSES, list(calls))
 
 
+def stop(*_, **__):
+    """Stands in for a step of a job, to stop the job there."""
+    raise InterruptedError
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles hand on."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def spoil_rows(table: DataFrame) -> None:
+    """Blank all but the footers of a test table's files, so that reading any row of them fails."""
+    for location in table.inputFiles():
+        path = Path(unquote(urlparse(location).path))
+        data = path.read_bytes()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        path.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 def _typed(value, kind: str):
     return Decimal(str(value)) if value is not None and kind.startswith("decimal") else value
 

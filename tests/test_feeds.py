@@ -164,3 +164,10 @@ def test_batter_lines(spark):
     mlb_feed.require_boxscores(games.limit(0))
     with pytest.raises(MissingInputError):
         mlb_feed.require_boxscores(games.where("mlb_game_pk = '3'"))
+
+
+@pytest.mark.parametrize("prepare", [lambda raw: raw, raw_log.with_payloads])
+def test_batting_counts_may_be_quoted_decimals(spark, prepare):
+    raw = raw_log_of(spark, boxscore(1, {"a": (7, "4.0", "2.0"), "b": (8, 3.0, 1.0)}, {}))
+    batting = mlb_feed.batting_entries(prepare(raw))
+    assert values(batting, "player_id", "plate_appearances", "hits") == [(7, 4, 2), (8, 3, 1)]

@@ -6,12 +6,12 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lineflow.ml import boosting, calibration, inputs, metrics, models, split
+from lineflow.ml.boosting import Boosting
 from lineflow.ml.scoring import walk_forward
-from lineflow.ml.trees import Boosting
 from lineflow.session import small_frame
 from lineflow.sports import NBA
 from tests.brute_force import isotonic, roc_auc
@@ -72,19 +72,20 @@ def test_scopes_without_enough_history_are_not_trained(spark):
     ]
 
 
-def test_a_model_comes_close_to_the_truth_on_held_out_days(history):
+def test_a_model_comes_close_to_the_truth_on_held_out_days(history, tmp_path):
     trained = train(history, Boosting())
-    held_out = models.predict(trained.rows.where("is_validation"), trained.models).toPandas()
+    held_out = models.predict(trained.rows.where("is_validation"), trained.fitted).toPandas()
     assert held_out["game_date"].nunique() == split.VALIDATION_DAYS
     assert roc_auc(held_out, "raw_prob") > roc_auc(held_out, "chance") - 0.02
     assert held_out.sort_values("raw_prob")["model_prob"].is_monotonic_increasing
     assert held_out["model_prob"].mean() == pytest.approx(held_out["actual_result"].mean())
 
-    (run,) = trained.models.collect()
+    saved = models.save_models(trained, str(tmp_path))
+    (run,) = saved.collect()
     errors = held_out["model_prob"] - held_out["actual_result"]
     assert run.roc_auc == pytest.approx(roc_auc(held_out, "model_prob"))
     assert run.brier_score == pytest.approx((errors**2).mean())
-    ranked = values(models.input_importances(trained.models), "importance_rank", "feature")
+    ranked = values(models.input_importances(saved), "importance_rank", "feature")
     shares = dict(zip(run.inputs, run.importances))
     assert {name for _, name in ranked[:2]} == {"rolling_avg_5g", "rest_days"}
     assert shares["line_movement"] == shares["rolling_std_10g"] == 0
@@ -94,7 +95,7 @@ def test_a_model_comes_close_to_the_truth_on_held_out_days(history):
 def test_validation_labels_change_only_the_calibration(history):
     no_late_hits = F.expr("IF(game_date > '2026-03-20', 0, actual_result)")
     original, altered = (
-        models.predict(trained.rows, trained.models)
+        models.predict(trained.rows, trained.fitted)
         for trained in (train(history), train(history.withColumn("actual_result", no_late_hits)))
     )
     assert values(original, "player_id", "raw_prob") == values(altered, "player_id", "raw_prob")
@@ -103,30 +104,29 @@ def test_validation_labels_change_only_the_calibration(history):
 
 def test_training_on_too_little_gives_no_models(history):
     trained = train(history.where("player_id < 30"))
-    assert models.predict(trained.rows, trained.models).collect() == []
+    assert models.predict(trained.rows, trained.fitted).collect() == []
     assert set(values(trained.plan, "split_status")) == {"insufficient"}
 
 
 def test_a_model_does_not_depend_on_how_its_rows_are_stored(history, monkeypatch):
     monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 100)
     rows = history.where("player_id < 300")
-    forests = (
-        boosting.fit_forests(stored, {"player_points": 300}, inputs.INPUTS, Boosting(trees=3))
+    fitted = (
+        boosting.fit_trees(stored, 300, inputs.INPUTS, Boosting(trees=3))
         for stored in (rows, rows.repartition(5))
     )
-    assert_same_rows(*forests)
+    one, other = (model.stages[-1].toDebugString.splitlines()[1:] for model in fitted)
+    assert one == other
 
 
-def test_a_saved_forest_predicts_as_the_spark_ml_model_does(history):
-    names, settings = ["rolling_avg_5g", "rest_days"], Boosting(trees=4, depth=5)
-    rows = history.where("player_id < 200")
-    forests = boosting.fit_forests(rows, {"player_points": 200}, names, settings)
-    found = models.predict(rows, forests.withColumn("inputs", F.lit(names))).toPandas()
-
-    direct = boosting.fit_classifier(rows, 1, names, settings)
-    scored = direct.transform(rows.withColumn("features", array_to_vector(F.array(*names))))
-    expected = [row.probability[1] for row in scored.collect()]
-    assert found["raw_prob"].tolist() == pytest.approx(expected, abs=1e-6)
+def test_a_saved_model_loads_in_plain_spark_and_scores_without_python(history, tmp_path):
+    trained = train(history.where("player_id < 2000"), Boosting(trees=4))
+    (path,) = values(models.save_models(trained, str(tmp_path)), "path")
+    loaded = PipelineModel.load(path)
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in loaded.stages)
+    scored = loaded.transform(trained.rows).select("player_id", "model_prob")
+    assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(scored, models.predict(trained.rows, trained.fitted).select(*scored.columns))
 
 
 def test_a_model_keeps_up_with_a_market_that_knows_the_truth(history, monkeypatch):
@@ -136,7 +136,7 @@ def test_a_model_keeps_up_with_a_market_that_knows_the_truth(history, monkeypatc
     )
     many = many.withColumn("actual_result", F.expr("int(rand(90) < implied_prob_over)"))
     trained = train(many, Boosting(trees=30))
-    scored = models.predict(trained.rows, trained.models).toPandas()
+    scored = models.predict(trained.rows, trained.fitted).toPandas()
     seen, held_out = scored[~scored["is_validation"]], scored[scored["is_validation"]]
     assert len(held_out) >= 5000
     assert roc_auc(seen, "raw_prob") >= roc_auc(seen, "implied_prob_over")
@@ -164,6 +164,22 @@ def test_calibration_equals_the_min_max_formula(spark):
         assert (pick.was_calibrated, pick.calibrated_prob) == pytest.approx(expected)
 
 
+def test_pooling_by_ranges_leaves_little_to_merge_and_changes_nothing(spark, as_on_a_cluster):
+    histogram = spark.range(0, 20_000, 1, 4).selectExpr(
+        "'all' AS scope",
+        "id / 20000 AS score",
+        "bigint(rand(1) < score) + id % 2 AS hits",
+        "2 - hits AS misses",
+    )
+    assert calibration.pools_within_ranges(histogram, ["scope"]).count() < 400
+    whole = calibration.fit_calibrator(histogram.coalesce(1), can_calibrate=True)
+    expected = whole.transform(calibration.as_probabilities(histogram))
+    assert_same_rows(
+        calibration.isotonic_fit(histogram, ["scope"]).select("score", "calibrated_prob"),
+        expected.selectExpr("score", "model_prob AS calibrated_prob"),
+    )
+
+
 def test_metrics_with_ties_and_with_one_class(spark):
     rows = [("tied", 0.5, True), ("tied", 0.5, False), ("tied", 0.25, False), ("lost", 0.25, False)]
     graded = small_frame(spark, rows, "name string, p double, actual_result boolean")

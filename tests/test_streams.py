@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from lineflow import tables
-from lineflow.ml.trees import Boosting
+from lineflow.ml.boosting import Boosting
 from lineflow.plans import feature_store, training
 from lineflow.plans.picks import score_day
 from lineflow.queries import streams_sql
@@ -101,13 +101,32 @@ def test_an_old_poll_delivered_late_sets_only_what_the_first_listing_sets(spark,
     ]
 
 
-def test_a_one_game_batch_rewrites_one_bucket_of_the_games(spark, house, tmp_path):
-    store(house, tables.GAMES, [{"game_id": str(number)} for number in range(200)])
+def test_a_batch_rewrites_only_the_weeks_that_its_games_leave_and_enter(spark, house, tmp_path):
+    starts = (datetime(2026, 1, 1) + timedelta(weeks=number % 20) for number in range(200))
+    stored = [{"game_id": str(number), "commence_time": at} for number, at in enumerate(starts)]
+    store(house, tables.GAMES, stored)
     before, inbox = set(house.read(tables.GAMES).inputFiles()), tmp_path / "inbox"
-    calls = [call("events", [event("7")])]
+    calls = [call("events", [event("7"), *(event(f"new {number}") for number in range(50))])]
     (games,) = deliver_one_by_one(spark, inbox, calls, lambda: loads.stream_games(house, inbox))
-    assert (games.count(), values(games.dropna(subset="home_team"), "game_id")) == (200, ["7"])
-    assert len(before & set(house.read(tables.GAMES).inputFiles())) == tables.BUCKETS - 1
+    listed = values(games.dropna(subset="home_team"), "game_id")
+    assert (games.count(), len(listed), listed[0]) == (250, 51, "7")
+    assert len(before & set(house.read(tables.GAMES).inputFiles())) == len(before) - 2 == 18
+
+
+def test_current_lines_need_no_state_and_take_a_very_late_opening(house, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+    series = dict.fromkeys(tables.CURRENT_LINES.key, "old")
+    for number, (game, day) in enumerate([("old", 5), ("new", 20), ("new", 21), ("old", 1)]):
+        quote = {"game_id": game, "point": day, "last_update": datetime(2026, 3, day)}
+        props = frame(house.spark, tables.PLAYER_PROPS, [quote], prop_id=number, **series)
+        props.write.parquet(f"{tmp_path}/inbox", mode="append")
+    lines = monitors.stream_current_lines(house, f"{tmp_path}/inbox", FILE_BY_FILE)
+    assert values(lines, "game_id", "snapshots", "opening_line", "current_line") == [
+        ("new", 2, 20, 21),
+        ("old", 2, 1, 5),
+    ]
+    assert house.write_count(tables.CURRENT_LINES) == 2
+    assert not list(tmp_path.glob("warehouse/_streams/*/state"))
 
 
 def test_landed_json_lines_can_be_streamed(house, tmp_path):
@@ -126,7 +145,7 @@ def test_batting_lines_wait_for_their_schedule_and_yield_to_earlier_ones(spark,
     calls = [
         boxscore(1, {"a": (7, 4, 2), "stored": (8, 4, 2), "unknown": (9, 4, 2)}, {}, minute=5),
         schedule("2026-04-10", (1, "Final"), minute=5),
-        boxscore(1, {"a": (7, 4, 1)}, {}),
+        boxscore(1, {"a": (7, "4.0", "1.0")}, {}),
         schedule("2026-04-09", (1, "Final")),
     ]
     inbox = tmp_path / "inbox"

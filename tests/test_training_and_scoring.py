@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lineflow import tables
 from lineflow.errors import MissingInputError
 from lineflow.ml import registry
-from lineflow.ml.trees import Boosting
+from lineflow.ml.boosting import Boosting
+from lineflow.ml.models import predict
 from lineflow.operators.ranking import rank_picks
 from lineflow.plans import feature_store, markets, mlb_stats, morning, picks, training
 from lineflow.queries import models
@@ -17,7 +18,7 @@ from lineflow.queries.features_sql import MLB_FEATURES_BACKFILL, NBA_FEATURES_BA
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, NBA
 from tests.brute_force import roc_auc
-from tests.support import assert_same_rows, duck, values
+from tests.support import assert_same_rows, duck, records, store, values
 
 TODAY = date(2026, 4, 12)
 QUICK = Boosting(trees=10, learning_rate=0.3)
@@ -85,6 +86,49 @@ def test_only_promoted_versions_score(spark, odd_dir, tmp_path):
     assert after.select("rec_id").distinct().count() == after.count()
 
 
+def test_promotions_are_undone_in_reverse_order(house):
+    runs = [{"model_scope": scope, "version": number} for scope in "ab" for number in (1, 2, 3)]
+    store(house, tables.MODEL_RUNS, runs, sport="NBA", path="never loaded")
+    for scope, version in (("b", 1), ("a", 3), ("a", 1), ("a", 1), ("a", 2)):
+        registry.promote_version(house, NBA, scope, version)
+    for expected in ([("a", 1), ("b", 1)], [("a", 3), ("b", 1)], [("b", 1)]):
+        production = registry.undo_promotion(house, NBA, "a")
+        assert values(production, "model_scope", "version") == expected
+    with pytest.raises(MissingInputError):
+        registry.undo_promotion(house, NBA, "a")
+
+
+def test_each_stage_of_a_release_scores_with_its_saved_production_model(spark, small_dir):
+    found = models.nba_model_release(spark, small_dir, settings=Boosting(trees=2)).toPandas()
+    assert (found["fitted_prob"] - found["model_prob"]).abs().le(1e-12).all()
+    stages = found.pivot(index=list(tables.FEATURE_KEY), columns="stage")
+    for unchanged in ("candidate", "rolled_back"):
+        assert stages["model_prob"][unchanged].equals(stages["model_prob"]["baseline"])
+    assert ((found["stage"] == "promoted") + 1 == found["release_number"]).all()
+    sizes = stages["train_rows"].dropna()
+    assert len(sizes) and (sizes["promoted"] > sizes["baseline"]).all()
+
+
+def test_a_retrained_model_is_a_candidate_only_if_it_beats_last_weeks(spark, odd_dir, tmp_path):
+    house, settings = Warehouse(spark, tmp_path, source=odd_dir), Boosting(trees=2)
+    feature_store.backfill_features(house, NBA)
+    areas = []
+    for before in (date(2026, 4, 5), TODAY):
+        trained = training.fit_prop_models(house, NBA, before, settings)
+        scored = predict(trained.rows.where("is_validation"), trained.fitted).toPandas()
+        mixed = scored.groupby("prop_type").filter(lambda rows: rows["actual_result"].nunique() > 1)
+        areas.append({kind: roc_auc(own, "model_prob") for kind, own in mixed.groupby("prop_type")})
+
+    report = records(models.nba_retraining_report(spark, odd_dir, TODAY, settings))
+    judged = [run for run in report if all(run["model_scope"] in week for week in areas)]
+    for run in judged:
+        old, new = (week[run["model_scope"]] for week in areas)
+        assert (run["production_auc"], run["roc_auc"]) == pytest.approx((old, new))
+        assert (run["version"], run["promotion_candidate"]) == (2, new > old)
+        assert (run["verdict"] == "no improvement") == (new <= old)
+    assert judged
+
+
 def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(stop_at: tuple[object, str]):
         def stop(*_, **__):
