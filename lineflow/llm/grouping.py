@@ -44,8 +44,8 @@ def tested_groups(
     """The ``similar_groups`` where a column can tell if two nodes' rows of ``items`` are similar.
 
     Items that share a block without being similar, such as lines with a stock passage, must still
-    all be compared. Here that happens inside the join of slices, in a pair's least block, so an
-    item travels once per slice and only links come out.
+    all be compared, which takes time in the square of their number. It happens inside the join of
+    slices, in a pair's least block, so an item travels once per slice and only links come out.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def _groups_around_heads(
 
     best = F.max_by("entry", F.struct("entry.priority", "node")).alias("head")
     with_heads = lookup(members, members.groupBy("block").agg(best), ["block"], "inner")
-    tried = _keep(_pairs(with_heads, plausible, "entry", "head"), store)
+    with_heads = with_heads.where(plausible(F.col("entry"), F.col("head")))
+    tried = _keep(_pairs(with_heads, "entry", "head"), store)
     return members, tried, _keep(connected_components(verify(tried).hint("rebalance")), store)
 
 
@@ -109,23 +110,23 @@ def _across_groups(members: DataFrame, slice_members: int, wanted: Plausible) ->
     """Pair the members outside a block's largest group with each slice of the block."""
     members = members.withColumn("slices", F.ceil(F.col("count") / slice_members))
     outsiders = members.where("group != largest").selectExpr(
-        "block",
+        "block AS outside_block",
         "entry AS outsider",
         "group AS outside_group",
-        "explode(sequence(0, slices - 1)) AS slice",
+        "explode(sequence(0, slices - 1)) AS outside_slice",
     )
-    met = (
-        members.withColumn("slice", F.pmod(F.xxhash64("entry.node"), "slices"))
-        .join(outsiders.hint("merge"), ["block", "slice"])
-        .where("group = largest OR group < outside_group")
+    same_slice = F.expr("block = outside_block AND slice = outside_slice")
+    due = F.expr("group = largest OR group < outside_group")
+    met = members.withColumn("slice", F.pmod(F.xxhash64("entry.node"), "slices")).join(
+        outsiders.hint("merge"), same_slice & due & wanted(F.col("entry"), F.col("outsider"))
     )
-    return _pairs(met, wanted, "entry", "outsider")
+    return _pairs(met, "entry", "outsider")
 
 
-def _pairs(rows: DataFrame, plausible: Plausible, left: str, right: str) -> DataFrame:
+def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     nodes = F.col(left).node, F.col(right).node
     return (
-        rows.where((nodes[0] != nodes[1]) & plausible(F.col(left), F.col(right)))
+        rows.where(nodes[0] != nodes[1])
         .select(F.least(*nodes).alias("node"), F.greatest(*nodes).alias("other"))
         .distinct()
     )
