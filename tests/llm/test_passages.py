@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from lineflow.llm import counting, passages
+from lineflow.llm import counting, passages, queries
 from lineflow.llm.passages import drop_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -14,7 +14,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import records, settings, values
+from tests.support import duck, records, settings, values
 
 
 def every_window_dedup(texts: list[str | None], width: int) -> list[list[str]]:
@@ -78,3 +78,10 @@ def test_a_text_with_very_many_separate_repeats(spark):
 def test_tables_without_passages_stay_as_they_are(spark, texts):
     found = drop_repeated_passages(documents(spark, enumerate(texts)))
     assert values(found, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_the_query_equals_listing_every_window(spark, small_dir):
+    ids, texts = zip(*sorted(duck(small_dir).sql("SELECT doc_id, text FROM documents").fetchall()))
+    found = values(queries.texts_without_repeated_passages(spark, small_dir), "doc_id", "text")
+    kept = [(doc_id, words_of(text)) for doc_id, text in found]
+    assert kept == list(zip(ids, every_window_dedup(texts, 50)))
