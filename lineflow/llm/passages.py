@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.arrays import from_binary, mix, run_starts, to_binary
 from lineflow.llm.counting import Frequency, map_with_frequencies
-from lineflow.llm.frames import broadcast_if_light, document_key, named, with_found
+from lineflow.llm.frames import (
+    broadcast_if_light,
+    document_key,
+    named,
+    unused_name,
+    with_fields,
+    with_found,
+)
 from lineflow.llm.words import WHITE_SPACE, Words, widen
 from lineflow.session import materialize
 
@@ -96,14 +103,16 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     )
     spans = broadcast_if_light(materialize(_merged(spans)), 32 + 16 * F.size("starts"))
 
+    # The marking keeps a later filter from cutting every text again, in a second worker.
+    cutter, holder = F.udf(_cut, _CUT, useArrow=True).asNondeterministic(), unused_name()
+
     def cut(match: Column) -> Column:
         # Only the texts that lose something pass through Python.
-        shortened = F.udf(_cut, _CUT, useArrow=True)(
-            F.when(match.isNotNull(), F.col("text")), match.starts, match.ends
-        )
-        return shortened.withField("text", F.coalesce(shortened.text, F.col("text")))
+        text = F.when(match.isNotNull(), F.col("text"))
+        return F.struct(cutter(text, match.starts, match.ends).alias(holder))
 
-    return with_found(documents, spans, key, cut)
+    shortened = F.col(holder).withField("text", F.coalesce(F.col(holder).text, F.col("text")))
+    return with_fields(with_found(documents, spans, key, cut), shortened).drop(holder)
 
 
 def _minimisers(words: Words, width: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,3 +85,10 @@ def test_the_query_equals_listing_every_window(spark, small_dir):
     found = values(queries.texts_without_repeated_passages(spark, small_dir), "doc_id", "text")
     kept = [(doc_id, words_of(text)) for doc_id, text in found]
     assert kept == list(zip(ids, every_window_dedup(texts, 50)))
+
+
+def test_filtering_the_result_starts_no_second_worker(spark):
+    found = drop_repeated_passages(documents(spark, [(1, "a b c"), (2, "a b c")]), 2)
+    kept = found.where("n_removed_words = 0 OR text != ''")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert values(kept, "doc_id") == [1]
