@@ -1,45 +1,42 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
-Queries and candidates are dealt into blocks, and each task meets one block of either. Products of
-8-bit codes estimate all scores, and the rounding errors bound how wrong an estimate can be. Only
-pairs that might be among the best are scored in double precision, so none of the best is missed.
-Heaps then merge each query's lists from the candidate blocks.
+Every vector is quantised once. The codes of queries and candidates are dealt into blocks, and each
+task meets one block of either. Products of codes estimate all scores, and the rounding errors bound
+how wrong an estimate can be. A pair survives if its upper bound reaches the query's k-th best lower
+bound, so none of the best is missed. Only then do floats travel: a query visits the blocks that
+hold its survivors, these are scored in double precision, and heaps merge the lists.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
-from math import ceil
+from math import ceil, inf
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from lineflow.llm.arrays import bounds_of, from_binary, rows_of, sum_rows, to_binary
+from lineflow.llm.frames import Store, broadcast_if_light, scratch_tables, with_fields
 from lineflow.session import materialize, spread
 
-_TILE_CELLS = 1 << 19
-_LISTS = "query_id long, vec_ids array<long>, scores array<double>"
-_LIST_TYPES = {
-    "query_id": pa.int64(),
-    "vec_ids": pa.list_(pa.int64()),
-    "scores": pa.list_(pa.float64()),
-}
-
+# More survivors of one query in one block than this many times k are a crowd, and are not listed.
+CROWD = 8
 
-class _Codes(NamedTuple):
-    """Vectors scaled to a peak of 127 and rounded, with the norms of both parts of each."""
-
-    codes: np.ndarray
-    peaks: np.ndarray
-    norms: np.ndarray
-    errors: np.ndarray
+_TILE_CELLS = 1 << 19
+_CODED = ("id", "dimensions", "codes", "peak", "norm", "error")
+_FLOATS, _IDS = pa.list_(pa.float64()), pa.list_(pa.int64())
+_VISIT = {"query_id": pa.int64(), "candidate_block": pa.int32(), "vec_ids": _IDS}
+_VISITS = pa.schema(_VISIT)
+_BOUNDS = pa.schema({**_VISIT, "uppers": _FLOATS, "top": pa.float64(), "lowers": _FLOATS})
+_LISTS = pa.schema({"query_id": pa.int64(), "vec_ids": _IDS, "scores": _FLOATS})
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 20, block_values: int = 1 << 20
+    queries: DataFrame, candidates: DataFrame, k: int = 20, block_values: int = 1 << 22
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product, or all if there are fewer.
 
@@ -53,103 +50,212 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour")
-    queries, query_blocks = _in_blocks(queries, "query_block", block_values)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_values)
-    cell = ["query_block", "candidate_block", "dimensions"]
+    with scratch_tables(queries.sparkSession, "neighbours") as store:
+        queries, query_blocks = _in_blocks(_usable(queries), "query_block", block_values, store)
+        candidates = _contenders(_usable(candidates), k)
+        candidates, blocks = _in_blocks(candidates, "candidate_block", block_values, store)
+        bounds = _tile_bounds(queries, query_blocks, candidates, blocks, k)
+        visits = store(_per_query(bounds, lambda rows: _visits(rows, k), _VISITS, "top"))
+        lists = _exact_lists(visits, queries, candidates, k, block_values)
+        return materialize(
+            _per_query(lists, lambda rows: _best(rows, k), _LISTS)
+            .selectExpr("query_id", "posexplode(arrays_zip(vec_ids, scores))")
+            .selectExpr("query_id", "pos + 1", "col.vec_ids", "col.scores")
+            .toDF("query_id", "rank", "vec_id", "score")
+        )
 
-    def meeting_each(rows: DataFrame, name: str, blocks: int):
-        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return spread(copies, *cell).groupBy(*cell)
 
-    found = (
-        meeting_each(queries, "candidate_block", candidate_blocks)
-        .cogroup(meeting_each(candidates, "query_block", query_blocks))
-        .applyInArrow(lambda asking, offered: _search(asking, offered, k), _LISTS)
-    )
-    return (
-        found.repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(lambda batches: _merge(batches, k), _LISTS)
-        .selectExpr("query_id", "posexplode(arrays_zip(vec_ids, scores))")
-        .selectExpr("query_id", "pos + 1 AS rank", "col.vec_ids AS vec_id", "col.scores AS score")
-    )
-
-
-def _in_blocks(rows: DataFrame, name: str, block_values: int) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their block as ``name``, and how many blocks there are."""
+def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
-    usable = materialize(
+    return (
         rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         .where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
-        .withColumn("dimensions", F.size("vector"))
     )
-    blocks = ceil((usable.select(F.sum("dimensions")).first()[0] or 1) / block_values)
-    return usable.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of one block of candidates for each of one block of queries."""
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Copies tie for every query, so only the first ``k`` besides the query itself can be found.
+
+    Spark applies such a limit in each task before the shuffle, so many copies flood none.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return candidates.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _in_blocks(
+    rows: DataFrame, name: str, block_values: int, store: Store
+) -> tuple[DataFrame, int]:
+    """The rows with their codes and their block as ``name``, and how many blocks there are."""
+    quantise = F.arrow_udf(_quantise, "codes binary, peak double, norm double, error double")
+    coded = store(with_fields(rows, quantise("vector")).withColumn("dimensions", F.size("vector")))
+    blocks = ceil((coded.select(F.sum("dimensions")).first()[0] or 1) / block_values)
+    return coded.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
+
+
+def _quantise(vectors: pa.Array) -> pa.Array:
+    """Each vector scaled to a peak of 127 and rounded, with the norms of both parts."""
+    bounds = bounds_of(vectors.value_lengths().to_numpy())
+    values = vectors.flatten().cast(pa.float64()).to_numpy()
+    peaks = np.maximum.reduceat(np.abs(values), bounds[:-1])
+    scaled = values / peaks[rows_of(bounds)] * 127
+    codes = np.rint(scaled)
+    norms, errors = (np.sqrt(sum_rows(part**2, bounds)) for part in (codes, scaled - codes))
+    # The small addition covers the rounding of the floating-point arithmetic itself.
+    fields = [to_binary(codes.astype(np.int8), bounds), peaks, norms, errors + 1e-9 * norms]
+    return pa.StructArray.from_arrays(fields, ["codes", "peak", "norm", "error"])
+
+
+def _tile_bounds(
+    queries: DataFrame, query_blocks: int, candidates: DataFrame, candidate_blocks: int, k: int
+) -> DataFrame:
+    """Meet each block of query codes with each block of candidate codes."""
+    cell = ["query_block", "candidate_block", "dimensions"]
+
+    def meeting_each(rows: DataFrame, name: str, blocks: int) -> GroupedData:
+        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return spread(copies, *cell).groupBy(*cell)
+
+    # Bounds count in units of the greatest peak, so that none overflows.
+    unit = candidates.select(F.max("peak")).first()[0] or 1.0
+    offered = candidates.select("candidate_block", *_CODED).withColumn("peak", F.col("peak") / unit)
+    return (
+        meeting_each(queries.select("query_block", *_CODED), "candidate_block", candidate_blocks)
+        .cogroup(meeting_each(offered, "query_block", query_blocks))
+        .applyInArrow(
+            lambda asking, block: _table(_survivors(asking, block, k), _BOUNDS),
+            from_arrow_schema(_BOUNDS),
+        )
+    )
+
+
+def _survivors(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple]:
+    """Per query, the block's candidates that may win, and its ``k`` best lower bounds."""
     if not len(queries) or not len(candidates):
-        return pa.table(_lists([]))
-    query_ids, query_vectors = _unpack(queries)
-    ids, vectors = _unpack(candidates)
-    offered = _quantise(vectors)
+        return
+    block, width = (candidates[name][0].as_py() for name in ("candidate_block", "dimensions"))
     # Sums of products of codes are whole numbers, which these floats hold exactly.
-    exact = np.float32 if vectors.shape[1] * 127**2 < 2**24 else np.float64
-    columns, last = offered.codes.T.astype(exact), max(len(ids) - k - 1, 0)
+    exact = np.float32 if width * 127**2 < 2**24 else np.float64
+    asking, offered = (
+        from_binary(rows["codes"], np.int8)[0].reshape(-1, width).astype(exact)
+        for rows in (queries, candidates)
+    )
+    query_ids, *lengths = (queries[name].to_numpy() for name in ("id", "norm", "error"))
+    ids, peaks, norms, errors = (candidates[name].to_numpy() for name in ("id", *_CODED[3:]))
     # With codes a, b and rounding errors r, s: |(a + r)(b + s) - ab| <= |a||s| + |r|(|b| + |s|).
-    doubts = np.stack([offered.errors, offered.norms + offered.errors]) * offered.peaks
+    lengths, doubts = np.column_stack(lengths), np.stack([errors, norms + errors]) * peaks
 
-    found = []
     tiles = min(len(query_ids), ceil(len(query_ids) * len(ids) / _TILE_CELLS))
     for tile in np.array_split(np.arange(len(query_ids)), tiles):
-        asking = _quantise(query_vectors[tile])
-        estimates = (asking.codes.astype(exact) @ columns) * offered.peaks
-        slack = np.column_stack([asking.norms, asking.errors]) @ doubts
-        # One place more than asked for, as the query itself may hold one.
-        floors = np.partition(estimates - slack, last, axis=1)[:, last, None]
-        for row, may_win in zip(tile, estimates + slack >= floors):
-            rivals = np.flatnonzero(may_win)
-            rivals = rivals[ids[rivals] != query_ids[row]]
-            # Summed from left to right, equal vectors get equal scores wherever they lie.
-            scores = np.cumsum(vectors[rivals] * query_vectors[row], axis=1)[:, -1]
-            best = np.lexsort((ids[rivals], -scores))[:k]
-            found.append((query_ids[row], ids[rivals[best]], scores[best]))
-    return pa.table(_lists(found))
-
-
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        estimates, slack = (asking[tile] @ offered.T) * peaks, lengths[tile] @ doubts
+        for query_id, lowers, uppers in zip(query_ids[tile], estimates - slack, estimates + slack):
+            rivals = _may_win(lowers, uppers, k)
+            rivals = rivals[ids[rivals] != query_id]
+            if len(rivals):
+                listed = (ids[rivals], uppers[rivals]) if len(rivals) <= CROWD * k else (None, None)
+                best = np.sort(lowers[rivals])[-k:].copy()
+                yield query_id, block, *listed, uppers[rivals].max(), best
+
+
+def _may_win(lowers: np.ndarray, uppers: np.ndarray, k: int) -> np.ndarray:
+    """Who may be among the best. One place more than asked for, as the query may hold one."""
+    last = max(len(lowers) - k - 1, 0)
+    return np.flatnonzero(uppers >= np.partition(lowers, last)[last])
+
+
+def _visits(blocks: Iterator[dict], k: int) -> Iterator[tuple]:
+    """Of one query's blocks, which come best first, those with survivors among all candidates."""
+    best, hopeful = [-inf] * k, []
+    for block in blocks:
+        if block["top"] < best[0]:
+            break
+        hopeful.append(block)
+        for lower in block.pop("lowers"):
+            heapq.heappushpop(best, lower)
+    for block in hopeful:
+        if block["top"] >= best[0]:
+            ids = block["vec_ids"]
+            ids = ids and [one for one, upper in zip(ids, block["uppers"]) if upper >= best[0]]
+            yield block["candidate_block"], ids
+
+
+def _exact_lists(
+    visits: DataFrame, queries: DataFrame, candidates: DataFrame, k: int, block_values: int
+) -> DataFrame:
+    """Score the survivors. A block's floats travel once for each block's worth of its visitors."""
+    place, cell = ["candidate_block", "dimensions"], ["candidate_block", "dimensions", "turn"]
+    visits = visits.join(queries.selectExpr("id AS query_id", "dimensions", "vector"), "query_id")
+    turns = visits.groupBy(*place).agg(F.ceil(F.sum("dimensions") / block_values).alias("turns"))
+    turns = broadcast_if_light(materialize(turns))
+    visits = visits.join(turns, place).withColumn("turn", F.pmod(F.hash("query_id"), "turns"))
+    hosts = candidates.join(turns, place).selectExpr(
+        *place, "id", "vector", "explode(sequence(0, turns - 1)) AS turn"
+    )
+    return (
+        spread(visits, *cell)
+        .groupBy(*cell)
+        .cogroup(spread(hosts, *cell).groupBy(*cell))
+        .applyInArrow(
+            lambda asking, block: _table(_rescored(asking, block, k), _LISTS),
+            from_arrow_schema(_LISTS),
+        )
+    )
+
+
+def _rescored(visits: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple]:
+    """The best ``k`` of each visitor's survivors. A crowd is told apart by products of floats."""
+    if not len(visits):
+        return
+    candidates = candidates.sort_by("id")
+    ids, vectors = candidates["id"].to_numpy(), _floats(candidates)
+    rounding = np.abs(vectors).sum(axis=1) * (2 * vectors.shape[1] * np.finfo(float).eps)
+    for query_id, query, listed in zip(
+        visits["query_id"].to_numpy(), _floats(visits), visits["vec_ids"]
+    ):
+        if listed.is_valid:
+            rivals = np.searchsorted(ids, listed.values.to_numpy())
+        else:
+            estimates, slack = vectors @ query, rounding * np.abs(query).max()
+            rivals = _may_win(estimates - slack, estimates + slack, k)
+            rivals = rivals[ids[rivals] != query_id]
+        # Summed from left to right, equal vectors get equal scores wherever they lie.
+        scores = np.cumsum(vectors[rivals] * query, axis=1)[:, -1]
+        best = np.lexsort((ids[rivals], -scores))[:k]
+        yield query_id, ids[rivals[best]], scores[best]
+
+
+def _floats(rows: pa.Table) -> np.ndarray:
     values = rows["vector"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    return rows["id"].to_numpy(), values.reshape(len(rows), -1)
+    return values.reshape(len(rows), -1)
 
 
-def _quantise(vectors: np.ndarray) -> _Codes:
-    peaks = np.abs(vectors).max(axis=1)
-    scaled = vectors / peaks[:, None] * 127
-    codes = np.rint(scaled)
-    norms = np.linalg.norm(codes, axis=1)
-    # The small addition covers the rounding of the floating-point arithmetic itself.
-    errors = np.linalg.norm(scaled - codes, axis=1) + 1e-9 * norms
-    return _Codes(codes.astype(np.int8), peaks / peaks.max(), norms, errors)
+def _best(lists: Iterator[dict], k: int) -> Iterator[tuple]:
+    """Reduce the lists of one query to one, holding only ``k`` neighbours at a time."""
+    offers = (offer for row in lists for offer in zip(row["scores"], row["vec_ids"]))
+    best = heapq.nsmallest(k, offers, key=lambda offer: (-offer[0], offer[1]))
+    yield [vec_id for _, vec_id in best], [score for score, _ in best]
 
 
-def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Reduce the adjacent lists of each query to one, holding only ``k`` neighbours at a time."""
+def _per_query(
+    rows: DataFrame,
+    reduce: Callable[[Iterator[dict]], Iterator[tuple]],
+    schema: pa.Schema,
+    *falling: str,
+) -> DataFrame:
+    """Stream each query's rows, ordered by ``falling``, through ``reduce``."""
 
-    def best_lists() -> Iterator[tuple]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for query_id, lists in groupby(rows, itemgetter("query_id")):
-            offers = (offer for row in lists for offer in zip(row["scores"], row["vec_ids"]))
-            best = heapq.nsmallest(k, offers, key=lambda offer: (-offer[0], offer[1]))
-            yield query_id, [vec_id for _, vec_id in best], [score for score, _ in best]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (row for batch in batches for row in batch.to_pylist())
+        groups = groupby(records, itemgetter("query_id"))
+        results = ((query_id, *result) for query_id, own in groups for result in reduce(own))
+        for some in batched(results, 1024):
+            yield from _table(some, schema).to_batches()
 
-    return map(_lists, batched(best_lists(), 1024))
+    ordered = rows.repartition("query_id").sortWithinPartitions("query_id", *map(F.desc, falling))
+    return ordered.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _lists(rows: list | tuple) -> pa.RecordBatch:
-    columns = enumerate(_LIST_TYPES.items())
-    return pa.record_batch(
-        {name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in columns}
-    )
+def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    columns = [list(column) for column in zip(*rows)]
+    return pa.table(columns, schema=schema) if columns else schema.empty_table()

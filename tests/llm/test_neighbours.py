@@ -3,7 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from lineflow.llm import queries, queries_sql
+from lineflow.llm import neighbours, queries, queries_sql
 from lineflow.llm.neighbours import nearest_neighbours
 from lineflow.session import small_frame
 from tests.llm.support import with_clashes
@@ -32,6 +32,34 @@ def test_neighbours_equal_those_of_scoring_all_pairs(spark, tmp_path, block_valu
     assert_same_rows(found, database.sql(queries_sql.EMBEDDING_NEIGHBOURS))
 
 
+def test_crowds_and_copies_are_not_listed_and_tiles_carry_no_floats(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(4)
+    plain = random.normal(size=(600, 8))
+    crowd = plain[0] * 3 + random.normal(size=(900, 8)) / 10_000
+    vectors = random.permutation(np.vstack([plain, crowd, np.tile(plain[1] * 3, (700, 1))]))
+    table = small_frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    survivors, exact_lists, seen = neighbours._survivors, neighbours._exact_lists, {}
+
+    def survivors_of_codes(asking, offered, k):
+        if "vector" in asking.column_names + offered.column_names:
+            raise ValueError("A tile was sent floats")
+        return survivors(asking, offered, k)
+
+    def watched(visits, asking, offered, *settings):
+        seen.update(lists=[row.vec_ids for row in visits.collect()], offered=offered.count())
+        return exact_lists(visits, asking, offered, *settings)
+
+    monkeypatch.setattr(neighbours, "_survivors", survivors_of_codes)
+    monkeypatch.setattr(neighbours, "_exact_lists", watched)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20, block_values=5000)
+    database = duck(tmp_path)
+    database.register("embeddings", table.toArrow())
+    assert_same_rows(found, database.sql(queries_sql.EMBEDDING_NEIGHBOURS))
+    assert seen["offered"] == 600 + 900 + 21
+    assert None in seen["lists"]
+    assert 0 < max(map(len, filter(None, seen["lists"]))) <= neighbours.CROWD * 20
+
+
 def test_few_or_no_candidates(spark):
     table = small_frame(spark, [(1, [1.0]), (2, [-2.0])], EMBEDDINGS)
     found = nearest_neighbours(table, table)
