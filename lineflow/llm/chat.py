@@ -7,9 +7,12 @@ takes one out. Roles are percent-encoded, which leaves ordinary names as they ar
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineflow.llm.arrays import bounds_of, from_binary, rows_of, to_binary
 from lineflow.llm.layouts import LAYOUTS, Layout, canonical_turns
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -51,7 +54,7 @@ def format_chats(
 
     turns = F.transform("turns", written)
     texts = F.transform(turns, lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END)))
-    spans = F.udf(_loss_spans, "array<struct<start: long, end: long>>", useArrow=True)(
+    spans = F.arrow_udf(_loss_spans, "array<struct<start: long, end: long>>")(
         F.transform(turns, lambda turn: F.length(turn["head"])),
         F.transform(turns, lambda turn: F.length(turn.body)),
         F.transform("turns", lambda turn: turn.role.isin(*trained_roles)),
@@ -75,27 +78,46 @@ def read_turns(formatted: Column) -> Column:
 
 def texts_under_mask(formatted: Column, spans: Column) -> Column:
     """The original text of each of the loss ``spans``."""
-    cut = F.udf(_slices, "array<string>", useArrow=True)
+    cut, spans = F.arrow_udf(_slices, "array<string>"), F.when(formatted.isNotNull(), spans)
     return F.transform(cut(formatted, spans.start, spans.end), _unescaped)
 
 
-def _loss_spans(heads: list[int] | None, bodies: list[int], trained: list[bool]) -> list | None:
+def _loss_spans(heads: pa.Array, bodies: pa.Array, trained: pa.Array) -> pa.Array:
     """Running totals of the lengths. SQL would copy the list at every turn."""
-    if heads is None:
-        return None
-    spans, position = [], 0
-    for head, body, is_trained in zip(heads, bodies, trained):
-        if is_trained:
-            spans.append((position + head, position + head + body))
-        position += head + body + len(TURN_END)
-    return spans
+    bounds = _bounds(heads)
+    head, body, is_trained = (_numbers(lists) for lists in (heads, bodies, trained))
+    before = bounds_of(head + body + len(TURN_END))
+    starts = before[:-1] - before[bounds[rows_of(bounds)]] + head
+    spans = pa.StructArray.from_arrays([starts, starts + body], ["start", "end"])
+    return _lists(spans.filter(is_trained > 0), bounds_of(is_trained)[bounds], heads.is_null())
 
 
-def _slices(text: str | None, starts: list[int] | None, ends: list[int]) -> list[str] | None:
+def _slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """The text of each span. SQL's ``substr`` would count from the text's start every time."""
-    if text is None or starts is None:
-        return None
-    return [text[start:end] for start, end in zip(starts, ends)]
+    data, text_bounds = from_binary(texts, np.uint8)
+    # A character lies as many bytes beyond its number as continuation bytes come before it.
+    continuations = np.flatnonzero(data >> 6 == 2)
+    begun = continuations - np.arange(len(continuations))
+    firsts = text_bounds - np.searchsorted(continuations, text_bounds)
+    owners = rows_of(_bounds(starts))
+    edges = np.column_stack([_numbers(starts), _numbers(ends)]) + firsts[owners, None]
+    edges = np.maximum.accumulate(edges.clip(firsts[owners, None], firsts[owners + 1, None]), 1)
+    edges += np.searchsorted(begun, edges, "right")
+    cut = np.concatenate([data[:0], *(data[start:end] for start, end in edges.tolist())])
+    slices = to_binary(cut, bounds_of(edges[:, 1] - edges[:, 0])).cast(pa.string())
+    return _lists(slices, _bounds(starts), starts.is_null())
+
+
+def _bounds(lists: pa.Array) -> np.ndarray:
+    return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _numbers(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().cast(pa.int64()).to_numpy()
+
+
+def _lists(values: pa.Array, bounds: np.ndarray, is_null: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=is_null)
 
 
 def _unescaped(body: Column) -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.chat import format_chats, gather_messages, read_turns, texts_under_mask
 from lineflow.llm.layouts import LAYOUTS, Layout, Messages, canonical_turns
+from lineflow.llm.queries import read
 from lineflow.session import small_frame
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, with_clashes
-from tests.support import records
+from tests.support import duck, records
 
 ROWS = "conv_id long, turn long, role string, text string"
 
@@ -93,6 +94,30 @@ def test_hostile_turns_read_back_exactly(spark):
     assert_clashes_survive(found)
 
 
+def test_masks_stay_with_their_rows_among_unreadable_records(spark):
+    chats = [{"prompt": "🙂", "completion": "é"}, None, {"prompt": "", "completion": ""}, "{"]
+    chats += [{"messages": [{"role": "user", "content": "x"}]}, {"prompt": "ü", "completion": "漢"}]
+    found = format_chats(json_records(spark, chats).coalesce(1)).orderBy("number")
+    masked = found.select(texts_under_mask(F.col("formatted"), F.col("loss_spans")))
+    assert [row[0] for row in masked.collect()] == [["é"], None, [""], None, [], ["漢"]]
+
+
+def test_every_stored_conversation_reads_back_as_its_rows(spark, odd_dir):
+    rows = "SELECT conv_id, coalesce(role, ''), coalesce(text, '') FROM conversations"
+    expected = {}
+    for conv_id, *turn in duck(odd_dir).sql(f"{rows} ORDER BY turn, 2, 3").fetchall():
+        expected.setdefault(conv_id, []).append(tuple(turn))
+
+    gathered = gather_messages(read(spark, odd_dir, "conversations"))
+    chats = format_chats(gathered.selectExpr("conv_id", "to_json(struct(messages)) AS record"))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    found = chats.select("conv_id", read_turns(formatted), texts_under_mask(formatted, spans))
+    found = found.collect()
+    assert {conv_id: list(map(tuple, turns)) for conv_id, turns, _ in found} == expected
+    for conv_id, _, masked in found:
+        assert masked == [text for role, text in expected[conv_id] if role == "assistant"]
+
+
 def test_rows_gather_in_turn_order_with_nulls_and_repeats(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", None), (None, 0, "x", "")]
     rows += [(1, 0, None, "a")] * 2
