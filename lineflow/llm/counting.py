@@ -6,36 +6,43 @@ at four bytes apiece, and hears back only about those that occur more than once.
 feature is, it costs one question per block, and nothing is broadcast.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineflow.llm.arrays import bounds_of, from_binary, rows_of, run_starts, sum_rows, to_binary
 
 BLOCK_BYTES = 3 << 20
+BLOCKS_PER_TASK = 16
 _ROW_BYTES = 64
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MESSAGE = "block long, shard long, keys binary, counts binary"
 
 Frequency = Callable[[np.ndarray], np.ndarray]
 
 
+@contextmanager
 def map_with_frequencies(
     texts: DataFrame,
     features: Callable[[pa.Table], np.ndarray],
     use: Callable[[pa.Table, Frequency], pa.Table],
     schema: str,
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Count the ``features`` of all distinct rows of ``texts``, then ``use`` the counts.
 
     Both functions get one block of rows at a time, which must have a ``text``. ``features``
     returns 64-bit hashes. ``use`` also gets a function from these hashes to their frequencies, and
     returns rows of ``schema``. A frequency is never too low. Fewer than one in a thousand is too
     high, because two features share a counter.
+
+    Compute the result inside the ``with`` block. A task gathers its blocks on the heap, so
+    meanwhile shuffles start with enough partitions to give each only a few.
     """
     size = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(ceil(size / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
@@ -71,7 +78,19 @@ def map_with_frequencies(
 
     questions = blocks.groupBy("block").applyInArrow(ask, _MESSAGE)
     answers = questions.groupBy("shard").applyInArrow(_answer, _MESSAGE)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
+    with _at_least_partitions(texts.sparkSession, ceil(count / BLOCKS_PER_TASK)):
+        yield blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
+
+
+@contextmanager
+def _at_least_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    name = _PARTITIONS if spark.conf.get(_PARTITIONS, None) else "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), count))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _answer(questions: pa.Table) -> pa.Table:

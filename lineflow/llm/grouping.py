@@ -7,6 +7,7 @@ in different groups are compared, which loses no connection. Everything here is
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,20 @@ Plausible = Callable[[Column, Column], Column]
 Verify = Callable[[DataFrame], DataFrame]
 
 
+class Screen(NamedTuple):
+    """A test that linked entries always pass, given a small ``summary`` of their ``items``."""
+
+    items: DataFrame
+    summary: Column
+    passes: Plausible
+
+
 def similar_groups(
-    entries: DataFrame, plausible: Plausible, verify: Verify, store: Store
+    entries: DataFrame,
+    plausible: Plausible,
+    verify: Verify,
+    store: Store,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``component``.
 
@@ -31,9 +44,25 @@ def similar_groups(
     most likely to resemble the others, and any further columns. Two nodes are linked if two of
     their entries, taken as structs, share a block and are ``plausible``, and if ``verify`` keeps
     their row (``node``, ``other``). Both tests must be symmetric. No pair is verified twice.
+
+    A ``screen`` is applied inside the join of the blocks that span several groups, so that the
+    pairs it rules out never become rows.
     """
+
+    def promising(one: Column, other: Column) -> Column:
+        return plausible(one, other) & (screen.passes(one, other) if screen else True)
+
     members, tried, groups = _groups_around_heads(entries, plausible, verify, store)
-    untried = _across_groups(_of_mixed_blocks(members, groups, store), SLICE_MEMBERS, plausible)
+    members = _keep(_of_mixed_blocks(members, groups, store), store)
+    if members.isEmpty():
+        return groups
+    if screen:
+        nodes = broadcast_if_light(members.select("node").distinct())
+        items = lookup(screen.items, nodes, ["node"], "left_semi")
+        summaries = store(items.select("node", screen.summary.alias("summary")))
+        members = members.join(summaries, "node")
+        members = members.withColumn("entry", F.struct("entry.*", "summary")).drop("summary")
+    untried = _across_groups(members, SLICE_MEMBERS, promising)
     untried = _keep(untried.join(tried, ["node", "other"], "left_anti"), store)
     return groups if untried.isEmpty() else _merged(groups, verify(untried), store)
 

@@ -3,7 +3,8 @@
 The filters are those of Xiao, Wang, Lin and Yu (2008). With all n-grams ordered rarest first, two
 similar sets must share one of their first few, so only these prefixes are joined. The sizes of the
 sets, the position of the shared n-gram and a probe of what follows it rule out most candidates
-before their overlap is counted.
+before their overlap is counted. Texts made from one template share their prefixes without being
+similar; a bitmap of each set (Sandes, Teodoro and Melo, 2020) parts those inside the join.
 """
 
 from bisect import bisect_left
@@ -18,13 +19,21 @@ from pyspark.sql import functions as F
 
 from lineflow.llm.arrays import bounds_of, mix, rows_of, run_starts, sum_rows, to_lists
 from lineflow.llm.counting import Frequency, map_with_frequencies
-from lineflow.llm.frames import broadcast_if_light, document_key, named, scratch_tables, with_found
-from lineflow.llm.grouping import similar_groups, with_both_sides
+from lineflow.llm.frames import (
+    Store,
+    broadcast_if_light,
+    document_key,
+    named,
+    scratch_tables,
+    with_found,
+)
+from lineflow.llm.grouping import Screen, similar_groups, with_both_sides
 from lineflow.llm.words import Words
 from lineflow.operators.joins import lookup
 from lineflow.session import materialize
 
 _SUFFIX_FILTER_DEPTH = 2
+_BITMAP_WORDS = 8
 
 
 def near_duplicate_groups(
@@ -75,13 +84,14 @@ def _find_groups(documents: DataFrame, width: int, min_similarity: float) -> Dat
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     key = document_key()
     with scratch_tables(documents.sparkSession, "jaccard") as store:
-        sets = store(_ordered_sets(documents, width, threshold))
+        sets = _ordered_sets(documents, width, threshold, store)
         linkable = sets.where("size(tokens) > 0").select("node", "size", "tokens")
         groups = similar_groups(
             _prefixes(linkable, threshold),
             lambda left, right: _may_be_similar(left, right, threshold),
             lambda pairs: _verified(with_both_sides(pairs, linkable, store), threshold),
             store,
+            Screen(linkable, _bitmap(), lambda left, right: _bitmaps_allow(left, right, threshold)),
         )
         of_text = sets.drop("tokens").join(broadcast_if_light(groups), "node", "left")
         rows = documents.groupBy(*named(key), "doc_id", _digest().alias("digest")).count()
@@ -131,7 +141,7 @@ def _sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
         values[start:end].sort()
 
 
-def _ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(documents: DataFrame, width: int, threshold: Fraction, store: Store) -> DataFrame:
     """Each distinct text's set ``size`` and, rarest first, the ``tokens`` that others have too.
 
     A token is a shingle's hash below the logarithm of its frequency, so numeric order is the global
@@ -152,12 +162,13 @@ def _ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
         digests = block["digest"].cast(pa.list_(pa.int64()))
         return pa.table({"digest": digests, "size": sizes, "tokens": to_lists(tokens, bounds)})
 
-    return map_with_frequencies(
+    with map_with_frequencies(
         documents.where("text IS NOT NULL").select(_digest().alias("digest"), "text"),
         lambda block: _shingle_sets(block["text"], width)[0],
         order,
         "digest array<long>, size long, tokens array<long>",
-    ).withColumn("node", F.monotonically_increasing_id())
+    ) as sets:
+        return store(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -183,6 +194,23 @@ def _may_be_similar(one: Column, other: Column, threshold: Fraction) -> Column:
     return alike_in_size & (reachable * (above + below) >= (sizes[0] + sizes[1]) * above)
 
 
+def _bitmap() -> Column:
+    """A set's number of ``tokens``, and ``bits`` of which each token has flipped one."""
+    flipped = f"IF(token DIV 64 % {_BITMAP_WORDS} = word, shiftleft(1L, int(token & 63)), 0L)"
+    bits = f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flipped})"
+    words = f"transform(sequence(0, {_BITMAP_WORDS - 1}), word -> {bits})"
+    return F.expr(f"struct(bigint(size(tokens)) AS tokens, {words} AS bits)")
+
+
+def _bitmaps_allow(one: Column, other: Column, threshold: Fraction) -> Column:
+    """Each bit in which two bitmaps differ stands for a token that only one of the sets has."""
+    above, below = threshold.as_integer_ratio()
+    left, right = one["summary"], other["summary"]
+    words = (left.bits[word].bitwiseXOR(right.bits[word]) for word in range(_BITMAP_WORDS))
+    twice_the_overlap = left.tokens + right.tokens - sum(map(F.bit_count, words))
+    return twice_the_overlap * (above + below) >= (one["size"] + other["size"]) * (2 * above)
+
+
 def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.as_integer_ratio()
 

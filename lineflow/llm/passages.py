@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lineflow.llm.arrays import from_binary, mix, run_starts, to_binary
 from lineflow.llm.counting import Frequency, map_with_frequencies
@@ -37,16 +38,18 @@ from lineflow.session import materialize
 
 # The suffixes of a commoner anchor are split by the content of their windows.
 BUCKET_SUFFIXES = 4096
+# That cannot split equal windows. Those of an anchor commoner than this meet in salted heats first,
+# and only the earliest of each heat goes on, so no task gets more than the root of their number.
+SALTED_SUFFIXES = 4096
 
 _SUFFIXES_AT_ONCE = 20_000
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 # Bit n of ``open`` stands for the window that starts n words before the anchor, if it is not yet
 # known to repeat. A row without any is just a span of ``words`` from ``position`` on that does.
-_SUFFIX = (
-    "bucket long, doc_rank long, doc_tag long, position long, "
-    "open long, left binary, right binary, words long"
-)
+_NUMBERS = ("bucket", "salt", "doc_rank", "doc_tag", "position", "open", "words")
+_FIELDS = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"left": "binary", "right": "binary"})
+_SUFFIX = from_arrow_schema(_FIELDS)
 _CUT = "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -74,34 +77,24 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
         block = block.sort_by([(name, "ascending") for name in ("doc_rank", "doc_tag")])
         found = _recurring_suffixes(block, frequency, min_words, reach)
         still_open, spans = zip(*(_settle(batch, min_words, reach) for batch in found))
-        spans = _joined(pa.concat_tables(spans))
-        spans = spans.append_column("bucket", spans["doc_tag"])
-        return pa.concat_tables([*still_open, spans], promote_options="default")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            rows = pa.table(batch)
-            arrived = rows.filter(pc.is_valid(rows["open"])).drop_columns("words")
-            still_open, spans = _settle(pa.concat_tables([*unfinished, arrived]), min_words, reach)
-            unfinished = [still_open.filter(pc.equal(still_open["bucket"], rows["bucket"][-1]))]
-            known = rows.select(spans.column_names).drop_null()
-            yield from pa.concat_tables([known, spans]).to_batches()
+        return _rows(*still_open, _by_document(_joined(pa.concat_tables(spans))))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition("bucket", "salt").sortWithinPartitions("bucket", "right")
+        return ordered.mapInArrow(lambda batches: _compare(batches, min_words, reach), _SUFFIX)
 
     texts = documents.where("text IS NOT NULL").select(*named(key), "text")
-    spans = (
-        map_with_frequencies(texts, anchors, suffixes, _SUFFIX)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "right")
-        .mapInArrow(compare, "doc_rank long, doc_tag long, position long, words long")
-        .selectExpr(*key, "position AS start", "position + words AS end")
-        .groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_list("start")).alias("starts"),
-            F.sort_array(F.collect_list("end")).alias("ends"),
+    with map_with_frequencies(texts, anchors, suffixes, _SUFFIX) as recurring:
+        spans = (
+            compared(compared(recurring))
+            .selectExpr(*key, "position AS start", "position + words AS end")
+            .groupBy(*key)
+            .agg(
+                F.sort_array(F.collect_list("start")).alias("starts"),
+                F.sort_array(F.collect_list("end")).alias("ends"),
+            )
         )
-    )
-    spans = broadcast_if_light(materialize(_merged(spans)), 32 + 16 * F.size("starts"))
+        spans = broadcast_if_light(materialize(_merged(spans)), 32 + 16 * F.size("starts"))
 
     # The marking keeps a later filter from cutting every text again, in a second worker.
     cutter, holder = F.udf(_cut, _CUT, useArrow=True).asNondeterministic(), unused_name()
@@ -139,10 +132,11 @@ def _recurring_suffixes(
     buckets = (grams[chosen] + contents % splits.astype(np.uint64)).view(np.int64)
 
     order = np.lexsort((buckets, chosen))
-    starts, chosen, buckets = starts[order], chosen[order], buckets[order]
+    starts, chosen, buckets, counts = starts[order], chosen[order], buckets[order], counts[order]
     firsts = run_starts(chosen, buckets)
     windows = np.bitwise_or.reduceat(1 << (chosen - starts), firsts)
-    chosen, buckets = chosen[firsts], buckets[firsts]
+    chosen, buckets, counts = chosen[firsts], buckets[firsts], counts[firsts]
+    heats = np.ceil(np.sqrt(counts)).astype(np.int64)
 
     symbols, steps = words.hashes.astype(np.uint32), np.arange(reach)
     ranks, tags = _numbers(block, "doc_rank", "doc_tag")
@@ -151,6 +145,7 @@ def _recurring_suffixes(
         yield pa.table(
             {
                 "bucket": buckets[part],
+                "salt": pa.array(tags[owners] % heats[part], mask=counts[part] <= SALTED_SUFFIXES),
                 "doc_rank": ranks[owners],
                 "doc_tag": tags[owners],
                 "position": at - words.bounds[owners],
@@ -161,6 +156,33 @@ def _recurring_suffixes(
         )
 
 
+def _compare(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Turn sorted rows into spans. Salted suffixes that stay open go on, without their salt."""
+
+    def finalists(suffixes: pa.Table) -> pa.Table:
+        return suffixes.filter(pc.is_valid(suffixes["salt"])).drop_columns("salt")
+
+    unfinished = _FIELDS.empty_table()
+    for rows in map(pa.table, batches):
+        is_suffix = pc.is_valid(rows["open"])
+        still_open, spans = _settle(_rows(unfinished, rows.filter(is_suffix)), width, reach)
+        is_last = pc.equal(still_open["bucket"], rows["bucket"][-1])
+        unfinished, finished = still_open.filter(is_last), still_open.filter(pc.invert(is_last))
+        known = rows.filter(pc.invert(is_suffix))
+        yield from _rows(known, _by_document(spans), finalists(finished)).to_batches()
+    yield from _rows(finalists(unfinished)).to_batches()
+
+
+def _by_document(spans: pa.Table) -> pa.Table:
+    return spans.append_column("bucket", spans["doc_tag"])
+
+
+def _rows(*parts: pa.Table) -> pa.Table:
+    """Suffixes and spans in one table, with null for what either lacks."""
+    rows = pa.concat_tables([_FIELDS.empty_table(), *parts], promote_options="permissive")
+    return rows.cast(_FIELDS).combine_chunks()
+
+
 def _settle(suffixes: pa.Table, width: int, reach: int) -> tuple[pa.Table, pa.Table]:
     """Find the open windows that equal an earlier one among ``suffixes``.
 
@@ -192,8 +214,8 @@ def _settle(suffixes: pa.Table, width: int, reach: int) -> tuple[pa.Table, pa.Ta
     nearest, furthest = _bit_range(windows)
     left = _pack(left * (np.arange(reach) < furthest[:, None]))
     right = _pack(right * (np.arange(reach) < reach - nearest[:, None]))
-    columns = [buckets, ranks, tags, positions, windows, left, right]
-    return pa.table(columns, names=[*names, "left", "right"]).filter(windows != 0), spans
+    columns = [buckets, ranks, tags, positions, windows, left, right, suffixes["salt"]]
+    return pa.table(columns, names=[*names, "left", "right", "salt"]).filter(windows != 0), spans
 
 
 def _compare_neighbours(buckets: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

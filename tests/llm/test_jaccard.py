@@ -102,6 +102,25 @@ def test_a_large_group_costs_one_comparison_per_member(spark):
     assert compared == [2999]
 
 
+def test_texts_of_one_template_are_parted_before_their_sets_travel(spark, monkeypatch):
+    random, texts, verified, verify = Random(5), [], [], jaccard._verified
+    template = prose(random, 200, 10**9).split()
+    for _ in range(400):
+        changed = {at: prose(random, 1, 10**9) for at in random.sample(range(200), 4)}
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(template)))
+
+    def counted(pairs, threshold):
+        verified.append(pairs.count())
+        return verify(pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(documents(spark, rows))
+    found = values(found, "doc_id", "n_shingles", "component_id", "component_size")
+    assert Counter(found) == all_pairs_groups(rows, 5, Fraction(4, 5))
+    assert sum(verified) < 400 * 399 // 2 // 10
+
+
 def test_the_query_matches_its_statement(spark, odd_dir):
     expected = duck(odd_dir).sql(queries_sql.NEAR_DUPLICATES)
     assert_same_rows(queries.near_duplicates(spark, odd_dir), expected)

@@ -33,6 +33,7 @@ def every_window_dedup(texts: list[str | None], width: int) -> list[list[str]]:
 def test_removed_words_equal_those_of_listing_every_window(spark, monkeypatch, width, vocabulary):
     monkeypatch.setattr(counting, "BLOCK_BYTES", 30_000)
     monkeypatch.setattr(passages, "BUCKET_SUFFIXES", 5)
+    monkeypatch.setattr(passages, "SALTED_SUFFIXES", 20)
     monkeypatch.setattr(passages, "_SUFFIXES_AT_ONCE", 700)
     random = Random(width)
     shared = [prose(random, 3 * width, vocabulary).split() for _ in range(4)]
@@ -67,6 +68,25 @@ def test_buckets_may_span_batches_and_odd_ids_have_their_order(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_passage_in_every_block_reaches_no_task_from_all_of_them(
+    spark, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(counting, "BLOCK_BYTES", 600)
+    monkeypatch.setattr(passages, "SALTED_SUFFIXES", 10)
+    passage, compare = prose(Random(2), 50), passages._compare
+
+    def compare_few(batches, width, reach):
+        batches = list(batches)
+        if sum(len(batch["open"].drop_null()) for batch in batches) > 100:
+            raise ValueError("One task got most copies of the passage")
+        return compare(batches, width, reach)
+
+    monkeypatch.setattr(passages, "_compare", compare_few)
+    found = drop_repeated_passages(documents(spark, [(n, passage) for n in range(256)]))
+    assert values(found.where("text != ''"), "doc_id", "text") == [(0, passage)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_text_with_very_many_separate_repeats(spark):
     marks = [f"mark{number}" for number in range(30_000)]
     text = " again and again ".join(marks)
