@@ -78,9 +78,11 @@ JOBS: dict[str, Callable] = {
     "stream-picks": live.stream_live_picks,
 }
 
+_DECLARED = [table for table in vars(tables).values() if isinstance(table, Table)]
+_SUMMARIES = (loads.LISTINGS, monitors.LINES, monitors.HOURS, live.DAYS, live.GRADES, live.SERIES)
 _BY_NAME = {
     Sport: {sport.code: sport for sport in SPORTS},
-    Table: {table.name: table for table in vars(tables).values() if isinstance(table, Table)},
+    Table: {table.name: table for table in _DECLARED + [kept.cold for kept in _SUMMARIES]},
 }
 
 

@@ -157,6 +157,13 @@ def hourly_quotes(props: DataFrame) -> DataFrame:
     )
 
 
+def merged_hours(parts: DataFrame) -> DataFrame:
+    """The ``hourly_quotes`` of all snapshots, from those of any division of them into parts."""
+    sums = (f"sum({name}) AS {name}" for name in ("quotes", "unresolved", "late"))
+    longest = "max(max_delay_seconds) AS max_delay_seconds"
+    return parts.groupBy("bookmaker", "hour_start").agg(*exprs(*sums, longest))
+
+
 def _orphans(rows: DataFrame, parents: DataFrame, key: ForeignKey) -> DataFrame:
     own = [f"{key.column} AS {key.parent.key[0]}"]
     if key.sport:

@@ -26,7 +26,7 @@ _DEFAULTS = {
     # Jobs repeat the same stages in different places; without ids, their code is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams keep every key for late rows, so their state must not live on the heap.
+    # The live picks keep every series of a date, so stream state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,6 +1,7 @@
 """Continuous forms of the loads and reports, on Structured Streaming.
 
 Each follows a growing folder of files and uses the same operators as its batch counterpart. Feeds
-deliver rows days late and none may be lost, so no stream has a watermark. Results do not depend on
-how rows are split into batches, on their order or on restarts.
+deliver rows days late and none may be lost, so no stream has a watermark; what must be remembered
+per key lies in tables (see ``summaries``). Results do not depend on how rows are split into
+batches, on their order or on restarts.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineflow.operators.joins import matching, seek
+from lineflow.operators.joins import flag_matches, matching, seek
 from lineflow.operators.keyed import net_changes, upsert
 from lineflow.operators.resolution import with_mapped_ids
 from lineflow.plans import intake, markets, player_logs, rosters
@@ -12,7 +12,8 @@ from lineflow.sources import market_feed
 from lineflow.sources.raw_log import ARRIVAL
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import MLB, endpoints
-from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
+from lineflow.streaming.runner import Poll, follow, run_stream
+from lineflow.streaming.summaries import Summaries
 from lineflow.tables import (
     BATTER_LOGS,
     GAMES,
@@ -24,6 +25,19 @@ from lineflow.tables import (
     RAW_RESPONSES,
 )
 
+# What a game keeps of its earliest and of its newest listing, the columns that order them first.
+_FIRST = ("first_fetched_at", "first_response_id", "sport")
+_LAST = ("last_fetched_at", "last_response_id", *markets.LISTING_COLUMNS)
+
+
+def _merged_listings(ends: DataFrame) -> DataFrame:
+    first, last = F.min(F.struct(*_FIRST)).alias("first"), F.max(F.struct(*_LAST)).alias("last")
+    merged = ends.groupBy(*GAMES.key).agg(first, last, F.bool_or("is_new").alias("is_new"))
+    return merged.select(*GAMES.key, "first.*", "last.*", "is_new")
+
+
+LISTINGS = Summaries(LISTED_GAMES, _merged_listings)
+
 
 def stream_odds(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Append game quotes to the odds log, each dated snapshot once, and return the log.
@@ -57,38 +71,29 @@ def stream_props(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFr
 def stream_games(house: Warehouse, raw_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep the games current, and return them with the response that last listed each.
 
-    The stream's state holds each game's earliest and newest listing, so an old poll that is
-    delivered late cannot undo a newer one. A batch rewrites only the weeks of its games.
+    Each game's earliest and newest listing are remembered, so an old poll that is delivered late
+    cannot undo a newer one. A batch reads back only its own games, and rewrites only their weeks.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        if batch.isEmpty():
+        ends = materialize(_listing_ends(batch))
+        if ends.isEmpty():
             return
-        games = materialize(matching(seek(house.read(GAMES), batch, "game_id"), batch, GAMES.key))
-        stored = games.selectExpr("game_id", "sport AS stored_sport", "true AS is_stored")
-        listed = seek(house.read(LISTED_GAMES), batch, "game_id")
-        listed = listed.select("game_id", "is_new").distinct()
-        changes = (
-            batch.join(stored, "game_id", "left")
-            .join(listed, "game_id", "left")
-            .withColumn("is_new", F.expr("nvl(is_new, is_stored IS NULL)"))
+        games = materialize(matching(seek(house.read(GAMES), ends, "game_id"), ends, GAMES.key))
+        ends = flag_matches(ends, games, GAMES.key, "is_stored")
+        ends = LISTINGS.add(house, ends.withColumn("is_new", ~F.col("is_stored")), batch_id)
+        changes = materialize(
+            LISTINGS.restore(house, ends, "game_id")
+            .join(games.selectExpr("game_id", "sport AS stored_sport"), "game_id", "left")
             .withColumn("sport", F.expr("IF(is_new, sport, stored_sport)"))
-            .withColumnRenamed("response_id", "last_response_id")
-        )
-        starts = games.select("commence_time").union(batch.select("commence_time"))
-        run_together(
-            house.spark,
-            lambda: house.rewrite(GAMES, starts, lambda rows: upsert(rows, changes, GAMES.key)),
-            lambda: record_changes(house, LISTED_GAMES, changes, batch_id),
         )
+        starts = games.select("commence_time").union(changes.select("commence_time"))
+        house.rewrite(GAMES, starts, lambda rows: upsert(rows, changes, GAMES.key))
 
     raw = follow(house.spark, raw_path, RAW_RESPONSES, poll)
     listings = intake.sound(market_feed.event_listings(raw, endpoints("events")))
-    newest = [*markets.LISTING_COLUMNS, "response_id"]
-    ends = net_changes(listings, GAMES.key, ARRIVAL, newest, set_once=["sport"])
-    run_stream(house, "games", ends, merge, poll)
-    last_listed = current_rows(house, LISTED_GAMES).drop("is_new")
+    run_stream(house, "games", listings, merge, poll)
+    last_listed = LISTINGS.read(house).select("game_id", "last_response_id")
     return house.read(GAMES).join(last_listed, "game_id", "left")
 
 
@@ -111,6 +116,12 @@ def stream_batter_logs(house: Warehouse, raw_path: str, poll: Poll = Poll()) ->
     return house.read(BATTER_LOGS).where("streamed")
 
 
+def _listing_ends(listings: DataFrame) -> DataFrame:
+    ends, names = ("first", "last"), ("fetched_at", "response_id")
+    arrivals = {f"{end}_{name}": F.col(name) for end in ends for name in names}
+    return net_changes(listings.withColumns(arrivals), GAMES.key, ARRIVAL, _LAST, set_once=_FIRST)
+
+
 def _reload_games(house: Warehouse, games: DataFrame) -> None:
     lines = materialize(player_logs.batting_lines(house, games))
     _withdraw_outdated(house, games, lines)

@@ -1,46 +1,43 @@
 """Streams that keep a running view of the prop snapshots."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from lineflow.operators.lines import line_summaries, merged_lines
-from lineflow.operators.quality import hourly_quotes
+from lineflow.operators.quality import hourly_quotes, merged_hours
 from lineflow.sources.warehouse import Warehouse
-from lineflow.streaming import runner
-from lineflow.streaming.runner import Poll, current_rows, follow, record_changes, run_stream
+from lineflow.streaming.runner import Poll, follow, run_stream
+from lineflow.streaming.summaries import Step, Summaries
 from lineflow.tables import CURRENT_LINES, HOURLY_QUOTES, PLAYER_PROPS
 
+LINES = Summaries(CURRENT_LINES, merged_lines)
+HOURS = Summaries(HOURLY_QUOTES, merged_hours)
+
 
 def stream_current_lines(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep the opening and current line of every prop series, and return them.
 
-    The stream holds no state, however many series there have been. Each batch adds a summary per
-    series to the table, so a snapshot counts however late it comes, and summaries are merged
-    whenever they have piled up.
+    Series that are no longer quoted cost a batch nothing, yet a snapshot counts however late it is.
     """
-
-    def add(batch: DataFrame, _: int) -> None:
-        if house.write_count(CURRENT_LINES) >= runner.COMPACT_AFTER_WRITES:
-            house.replace(CURRENT_LINES, merged_lines(house.read(CURRENT_LINES)))
-        house.append(CURRENT_LINES, line_summaries(batch))
-
-    props = follow(house.spark, props_path, PLAYER_PROPS, poll)
-    run_stream(house, CURRENT_LINES.name, props, add, poll)
+    _summarise_props(house, props_path, line_summaries, LINES, poll)
     return current_lines(house)
 
 
 def current_lines(house: Warehouse) -> DataFrame:
     """The opening and current line of every prop series that was streamed so far."""
-    lines = house.read(CURRENT_LINES)
-    if house.write_count(CURRENT_LINES) > 1:
-        lines = merged_lines(lines)
-    return lines.drop("opening_at", "opening_id", "current_at", "current_id")
+    return LINES.read(house).drop("opening_at", "opening_id", "current_at", "current_id")
 
 
 def stream_hourly_quotes(house: Warehouse, props_path: str, poll: Poll = Poll()) -> DataFrame:
     """Keep each bookmaker's volume, unresolved names and delays per hour, and return them."""
-    hours = hourly_quotes(follow(house.spark, props_path, PLAYER_PROPS, poll))
-    record = partial(record_changes, house, HOURLY_QUOTES)
-    run_stream(house, HOURLY_QUOTES.name, hours, record, poll)
-    return current_rows(house, HOURLY_QUOTES)
+    _summarise_props(house, props_path, hourly_quotes, HOURS, poll)
+    return HOURS.read(house)
+
+
+def _summarise_props(
+    house: Warehouse, props_path: str, summarise: Step, kept: Summaries, poll: Poll
+) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        kept.add(house, summarise(batch), batch_id)
+
+    props = follow(house.spark, props_path, PLAYER_PROPS, poll)
+    run_stream(house, kept.recent.name, props, add, poll)

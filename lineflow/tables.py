@@ -343,7 +343,8 @@ CURRENT_LINES = Table(
     """game_id string, player_name string, prop_type string, bookmaker string, outcome string,
     snapshots bigint, opening_at timestamp_ntz, opening_id bigint, opening_line decimal(10,2),
     current_at timestamp_ntz, current_id bigint, current_line decimal(10,2),
-    current_price decimal(10,2), line_movement decimal(10,2), current_prob double""",
+    current_price decimal(10,2), line_movement decimal(10,2), current_prob double,
+    batch_id bigint""",
     key=("game_id", "player_name", "prop_type", "bookmaker", "outcome"),
 )
 HOURLY_QUOTES = Table(
@@ -354,8 +355,17 @@ HOURLY_QUOTES = Table(
 )
 LISTED_GAMES = Table(
     "listed_games",
-    "game_id string, last_response_id bigint, is_new boolean, batch_id bigint",
+    """game_id string, first_fetched_at timestamp_ntz, first_response_id bigint, sport string,
+    last_fetched_at timestamp_ntz, last_response_id bigint, home_team string, away_team string,
+    commence_time timestamp_ntz, is_new boolean, batch_id bigint""",
     key=("game_id",),
+    write_options=GAMES.write_options,
+)
+DAY_RESULTS = Table(
+    "day_results",
+    """player_id bigint, game_date date, prop_type string, deciding_game string,
+    deciding_log bigint, deciding_stat int, day_stat bigint, batch_id bigint""",
+    key=("player_id", "game_date", "prop_type"),
 )
 SETTLEMENTS = Table(
     "settlements",

@@ -10,15 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lineflow import tables
 from lineflow.ml.boosting import Boosting
-from lineflow.plans import feature_store, training
+from lineflow.plans import feature_store, training, upkeep
 from lineflow.plans.picks import score_day
 from lineflow.queries import streams_sql
 from lineflow.sources.warehouse import Warehouse
 from lineflow.sports import NBA
-from lineflow.streaming import loads, monitors, picks, runner
+from lineflow.streaming import loads, monitors, picks, runner, summaries
 from lineflow.streaming.runner import Poll
 from tests.payloads import boxscore, call, event, schedule
 from tests.support import assert_same_rows, duck, frame, store, values
@@ -61,7 +62,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_pieces_and_a_restart_change_nothing(spark, small_dir, tmp_path, monkeypatch, stream):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr(summaries, "COMPACT_AFTER_WRITES", 2)
     table, statement = STREAMS[stream]
     with Warehouse(spark, tmp_path / "warehouse", source=small_dir).transaction() as house:
         house.clear(tables.ODDS)
@@ -76,6 +77,7 @@ def test_pieces_and_a_restart_change_nothing(spark, small_dir, tmp_path, monkeyp
         # Which of a snapshot's repeats is kept depends on the order of delivery.
         expected = expected.select(*tables.ODDS.key)
     assert_same_rows(result.select(*expected.columns), expected)
+    assert not list(tmp_path.glob("warehouse/_streams/*/state"))
 
 
 def deliver_one_by_one(spark, inbox: Path, calls: list[dict], run: Callable[[], DataFrame]):
@@ -114,7 +116,7 @@ def test_a_batch_rewrites_only_the_weeks_that_its_games_leave_and_enter(spark, h
 
 
 def test_current_lines_need_no_state_and_take_a_very_late_opening(house, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr(summaries, "COMPACT_AFTER_WRITES", 2)
     series = dict.fromkeys(tables.CURRENT_LINES.key, "old")
     for number, (game, day) in enumerate([("old", 5), ("new", 20), ("new", 21), ("old", 1)]):
         quote = {"game_id": game, "point": day, "last_update": datetime(2026, 3, day)}
@@ -129,6 +131,48 @@ def test_current_lines_need_no_state_and_take_a_very_late_opening(house, tmp_pat
     assert not list(tmp_path.glob("warehouse/_streams/*/state"))
 
 
+def test_silent_hours_turn_cold_and_still_take_late_rows(house, monkeypatch):
+    monkeypatch.setattr(summaries, "COMPACT_AFTER_WRITES", 2)
+    kept, sizes, cold_files = monitors.HOURS, [], set()
+    for batch_id, hour in enumerate([0, 1, 2, 3, 4, 0]):
+        row = {"hour_start": datetime(2026, 3, 1, hour), "max_delay_seconds": batch_id}
+        batch = frame(house.spark, kept.recent, [row], bookmaker="any", quotes=1)
+        with house.transaction():
+            kept.add(house, batch, batch_id)
+        sizes.append(house.read(kept.recent).count())
+        assert cold_files <= (cold_files := set(house.read(kept.cold).inputFiles()))
+    assert sizes == [1, 2, 2, 2, 2, 2]
+    hours = kept.read(house).withColumn("hour", F.hour("hour_start"))
+    expected = [(0, 2, 5), *((hour, 1, hour) for hour in range(1, 5))]
+    assert values(hours, "hour", "quotes", "max_delay_seconds") == expected
+    assert values(kept.restore(house, batch, "bookmaker"), "quotes") == [2]
+
+
+def test_compacting_the_files_of_summaries_doubles_no_key(house):
+    batch = frame(house.spark, tables.HOURLY_QUOTES, [{"bookmaker": "any", "quotes": 1}])
+    with house.transaction():
+        for batch_id in range(2):
+            monitors.HOURS.add(house, batch, batch_id)
+    upkeep.compact(house, tables.HOURLY_QUOTES)
+    assert values(monitors.HOURS.read(house), "quotes") == [2]
+
+
+def test_a_day_that_turned_cold_still_decides_over_a_later_game(house, tmp_path, monkeypatch):
+    monkeypatch.setattr(summaries, "COMPACT_AFTER_WRITES", 2)
+    day, name = date(2026, 3, 1), "Abo Keth"
+    mapping = {"odds_api_name": name, "player_id": 7, "verified": True}
+    store(house, tables.NAME_MAPPINGS, [mapping], sport="NBA")
+    pick = {"player_name": name, "prop_type": "player_points", "line": 20, "game_date": day}
+    store(house, tables.RECOMMENDATIONS, [pick], sport="NBA", bookmaker="any")
+    for game, played, points in [("1", day, 25), ("5", date(2026, 3, 9), 3), ("2", day, 4)]:
+        log = {"log_id": int(game), "nba_game_id": game, "game_date": played, "pts": points}
+        logs = frame(house.spark, tables.PLAYER_LOGS, [log], player_id=7, season="2025-26")
+        logs.write.parquet(f"{tmp_path}/inbox", mode="append")
+    grades = stream_settlements(house, f"{tmp_path}/inbox", FILE_BY_FILE)
+    assert values(house.read(picks.DAYS.cold), "deciding_game") == ["1"]
+    assert values(grades, "nba_game_id", "actual_stat_value", "actual_result") == [("1", 25, True)]
+
+
 def test_landed_json_lines_can_be_streamed(house, tmp_path):
     landed = call("events", [event("new")]) | {"response_id": 1, "fetched_at": "2026-04-12T12:00"}
     # The second line is cut off on purpose.
