@@ -96,7 +96,8 @@ def test_hostile_turns_read_back_exactly(spark):
 
 def test_masks_stay_with_their_rows_among_unreadable_records(spark):
     chats = [{"prompt": "🙂", "completion": "é"}, None, {"prompt": "", "completion": ""}, "{"]
-    chats += [{"messages": [{"role": "user", "content": "x"}]}, {"prompt": "ü", "completion": "漢"}]
+    chats += [{"messages": [{"role": "user", "content": "x"}]}]
+    chats += [{"prompt": "ü", "completion": "漢"}]
     found = format_chats(json_records(spark, chats).coalesce(1)).orderBy("number")
     masked = found.select(texts_under_mask(F.col("formatted"), F.col("loss_spans")))
     assert [row[0] for row in masked.collect()] == [["é"], None, [""], None, [], ["漢"]]

@@ -124,3 +124,15 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark):
     judged = scores.join(queries.read(spark, folder, "labels"), "doc_id")
     outcomes = Counter(values(judged, "quality", "predicted"))
     assert outcomes[1, 1] > 99 * outcomes[1, 0] and outcomes[0, 0] > 9 * outcomes[0, 1]
+
+
+def test_held_out_labels_change_no_score(spark, small_dir):
+    texts, labels = (queries.read(spark, small_dir, name) for name in ("documents", "labels"))
+
+    def scores(flipped: str) -> list[float]:
+        marks = labels.selectExpr("doc_id", f"IF({flipped}, 1 - quality, quality) AS quality")
+        return [row.score for row in queries.score_quality(texts, marks).sort("doc_id").collect()]
+
+    usual = pytest.approx(scores("false"), abs=1e-6)
+    assert scores("crc32(string(doc_id)) % 5 = 0") == usual
+    assert scores("crc32(string(doc_id)) % 5 = 1") != usual
