@@ -13,7 +13,6 @@ match beyond the anchor, to the right and to the left. A window repeats where bo
 its ends. Words are compared by 32-bit hashes, and anchors by 64-bit ones.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lineflow.llm.arrays import from_binary, mix, run_starts, to_binary
+from lineflow.llm.arrays import bounds_of, from_binary, mix, rows_of, run_starts, to_binary
 from lineflow.llm.counting import Frequency, map_with_frequencies
 from lineflow.llm.frames import (
     broadcast_if_light,
@@ -33,7 +32,7 @@ from lineflow.llm.frames import (
     with_fields,
     with_found,
 )
-from lineflow.llm.words import WHITE_SPACE, Words, widen
+from lineflow.llm.words import Words, widen
 from lineflow.session import materialize
 
 # The suffixes of a commoner anchor are split by the content of their windows.
@@ -43,7 +42,6 @@ BUCKET_SUFFIXES = 4096
 SALTED_SUFFIXES = 4096
 
 _SUFFIXES_AT_ONCE = 20_000
-_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 # Bit n of ``open`` stands for the window that starts n words before the anchor, if it is not yet
 # known to repeat. A row without any is just a span of ``words`` from ``position`` on that does.
@@ -97,7 +95,7 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
         spans = broadcast_if_light(materialize(_merged(spans)), 32 + 16 * F.size("starts"))
 
     # The marking keeps a later filter from cutting every text again, in a second worker.
-    cutter, holder = F.udf(_cut, _CUT, useArrow=True).asNondeterministic(), unused_name()
+    cutter, holder = F.arrow_udf(_cut, _CUT).asNondeterministic(), unused_name()
 
     def cut(match: Column) -> Column:
         # Only the texts that lose something pass through Python.
@@ -269,11 +267,28 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _cut(text: str | None, starts: list[int], ends: list[int]) -> tuple:
-    if text is None:
-        return None, 0, []
-    words = [word.span() for word in _WORD.finditer(text)]
-    spans = [(words[start][0], words[end - 1][1]) for start, end in zip(starts, ends)]
-    stops = [start for start, _ in spans[1:]] + [len(text)]
-    later = (text[end:stop].lstrip(WHITE_SPACE) for (_, end), stop in zip(spans, stops))
-    return text[: spans[0][0]] + "".join(later), int(sum(ends) - sum(starts)), spans
+def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Take the words from ``starts`` to ``ends`` out of a batch of texts, by their byte offsets."""
+    words, (data, offsets) = Words(texts), from_binary(texts, np.uint8)
+    bounds = bounds_of(starts.value_lengths().fill_null(0).to_numpy())
+    owners = rows_of(bounds)
+    firsts, stops = (lists.flatten().to_numpy() + words.bounds[owners] for lists in (starts, ends))
+    shifts = (offsets - words.offsets)[owners]
+    begun, ended = words.starts[firsts] + shifts, words.ends[stops - 1] + shifts
+    next_words = np.append(words.starts, len(words.data))[stops] + shifts
+    resumed = np.minimum(next_words, offsets[owners + 1])
+
+    stretches = np.diff(np.column_stack([begun, resumed]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+    remaining = to_binary(kept, offsets - bounds_of(resumed - begun)[bounds]).cast(pa.string())
+
+    # A character lies as many bytes beyond its number as continuation bytes come before it.
+    edges = np.array([offsets[owners], begun, ended])
+    edges -= np.searchsorted(np.flatnonzero(data >> 6 == 2), edges)
+    spans = pa.StructArray.from_arrays(list(edges[1:] - edges[0]), ["start", "end"])
+    fields = {
+        "text": pc.if_else(texts.is_valid(), remaining, None),
+        "n_removed_words": np.diff(bounds_of(stops - firsts)[bounds]),
+        "removed_spans": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans),
+    }
+    return pa.record_batch(fields).to_struct_array()

@@ -15,17 +15,17 @@ class Words:
     """The runs of anything but ASCII white space in some texts, in order. Null has none.
 
     Word ``i`` is ``data[starts[i]:ends[i]]`` and belongs to text ``owners[i]``. Text ``t`` has the
-    words from ``bounds[t]`` to ``bounds[t + 1]``.
+    words from ``bounds[t]`` to ``bounds[t + 1]``, and begins at ``data[offsets[t]]``.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
         # Spaces keep texts apart, and let eight bytes be read from anywhere in a word.
         spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), " " * 8, "")
-        self.data, text_bounds = from_binary(spaced, np.uint8)
+        self.data, self.offsets = from_binary(spaced, np.uint8)
         in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
-        self.bounds = np.searchsorted(self.starts, text_bounds)
+        self.bounds = np.searchsorted(self.starts, self.offsets)
         self.owners = rows_of(self.bounds)
         self.hashes = self._hash_words()
 

@@ -32,7 +32,6 @@ def every_window_dedup(texts: list[str | None], width: int) -> list[list[str]]:
 @pytest.mark.parametrize(("width", "vocabulary"), [(50, 5000), (9, 3), (2, 300)])
 def test_removed_words_equal_those_of_listing_every_window(spark, monkeypatch, width, vocabulary):
     monkeypatch.setattr(counting, "BLOCK_BYTES", 30_000)
-    monkeypatch.setattr(passages, "BUCKET_SUFFIXES", 5)
     monkeypatch.setattr(passages, "SALTED_SUFFIXES", 20)
     monkeypatch.setattr(passages, "_SUFFIXES_AT_ONCE", 700)
     random = Random(width)
@@ -87,6 +86,22 @@ def test_a_passage_in_every_block_reaches_no_task_from_all_of_them(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_spans_count_code_points_and_take_the_white_space_after_them(spark):
+    texts = ["é 🙂 漢", None, " é 🙂 漢\t\n", "", "ü  é 🙂 漢 \n ß\té\n🙂 漢", "é 🙂 漢 end "]
+    found = drop_repeated_passages(documents(spark, enumerate(texts)).coalesce(1), 3)
+    assert [
+        (row["text"], row["n_removed_words"], [tuple(at.values()) for at in row["removed_spans"]])
+        for row in sorted(records(found), key=lambda row: row["doc_id"])
+    ] == [
+        ("é 🙂 漢", 0, []),
+        (None, 0, []),
+        (" ", 3, [(1, 6)]),
+        ("", 0, []),
+        ("ü  ß\t", 6, [(3, 8), (13, 18)]),
+        ("end ", 3, [(0, 5)]),
+    ]
+
+
 def test_a_text_with_very_many_separate_repeats(spark):
     marks = [f"mark{number}" for number in range(30_000)]
     text = " again and again ".join(marks)
