@@ -3,9 +3,14 @@
 A record's fingerprint is a hash of its nested field paths. Each fingerprint is matched once against
 a list of declared layouts, and the chosen layout says which fields become which turns. Supporting
 another dataset takes one more ``Layout``, and no code.
+
+Records are parsed once, by Spark. Python gets only their *outlines*, the brackets and field names
+without any value, and lists the paths of each distinct one. ``schema_of_variant`` would not do for
+that, as it hides the fields of an array whose elements differ in type.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -15,10 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineflow.functions.columns import choose
-from lineflow.llm.frames import using, with_fields
+from lineflow.llm.frames import unused_name, using, with_fields
 
 _REMEMBERED_FINGERPRINTS = 100_000
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A string value, a field name, or anything else but brackets. An outline keeps the field name.
+_BETWEEN_BRACKETS = rf'{_STRING}(?!\s*+:)|({_STRING})|[^"{{}}\[\]]++'
+_OUTLINE_TOKEN = re.compile(f"{_STRING}|.")
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -122,11 +132,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chosen: dict[str, str | None] = {}
 
-        def identity(record: bytes | None) -> tuple[str | None, str | None]:
-            try:
-                paths = field_paths(json.loads(record))
-            except (TypeError, ValueError, RecursionError):
-                return None, None
+        def identity(outline: bytes) -> tuple[str, str | None]:
+            paths = field_paths(outline.decode(errors="replace"))
             mark = blake2b(json.dumps(sorted(paths)).encode(), digest_size=8).hexdigest()
             if mark not in chosen:
                 chosen[mark] = next((name for name, needed in wanted if needed <= paths), None)
@@ -135,27 +142,49 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for batch in batches:
             if len(chosen) > _REMEMBERED_FINGERPRINTS:
                 chosen.clear()
-            yield pa.array(map(identity, batch.cast(pa.large_binary()).to_pylist()), result)
+            outlines = batch.cast(pa.large_binary()).dictionary_encode()
+            known = pa.array(map(identity, outlines.dictionary.to_pylist()), result)
+            yield known.take(outlines.indices)
 
     def turns(record: Column) -> Column:
         options = {one.name: F.concat(*(p.turns(record) for p in one.parts)) for one in layouts}
         return choose("layout", options)
 
-    identified = with_fields(records, identify("record"))
-    return identified.withColumn("turns", using(F.try_parse_json("record"), turns))
+    parsed = unused_name()
+    outline = F.when(F.isnotnull(parsed), F.regexp_replace("record", _BETWEEN_BRACKETS, "$1"))
+    records = with_fields(records.withColumn(parsed, _parsed("record")), identify(outline))
+    return records.withColumn("turns", turns(F.col(parsed))).drop(parsed)
+
+
+def field_paths(outline: str) -> set[str]:
+    """The path of every field in the outline of a JSON value, such as ``messages[].role``."""
+    paths, enclosing, path = set(), [], ""
+    for token in _OUTLINE_TOKEN.findall(outline):
+        if token in ("[", "{"):
+            enclosing.append(path)
+            path += "[]" if token == "[" else ""
+        elif token in ("]", "}"):
+            path = enclosing.pop()
+        else:
+            name = json.loads(token)
+            path = f"{enclosing[-1]}.{name}" if enclosing[-1] else name
+            paths.add(path)
+    return paths
 
 
-def field_paths(value: object, prefix: str = "") -> set[str]:
-    """The path of every field in a JSON value, such as ``messages[].role``."""
-    paths = set()
-    if isinstance(value, list):
-        for element in value:
-            paths |= field_paths(element, f"{prefix}[]")
-    elif isinstance(value, dict):
-        for name, inner in value.items():
-            path = f"{prefix}.{name}" if prefix else name
-            paths |= {path} | field_paths(inner, path)
-    return paths
+def _parsed(text: str) -> Column:
+    """The column ``text`` as a variant, or null unless it is exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is put in an array ahead of its own hash.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def content(array: Column) -> Column:
+        is_whole = F.try_variant_get(array, "$[1]", "long") == seal
+        return F.when(is_whole, F.try_variant_get(array, "$[0]", "variant"))
+
+    return using(F.try_parse_json(sealed), content)
 
 
 def _text(record: Column, path: str) -> Column:

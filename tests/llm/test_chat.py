@@ -57,6 +57,47 @@ def test_fingerprints_follow_paths_and_new_layouts_can_be_declared(spark):
     assert (row["layout"], pairs(row["turns"])) == ("log", [("user", "Hi")])
 
 
+def nested_paths(value: object, prefix: str = "") -> frozenset[str]:
+    paths = set()
+    if isinstance(value, list):
+        paths.update(*(nested_paths(element, f"{prefix}[]") for element in value))
+    elif isinstance(value, dict):
+        for name, inner in value.items():
+            path = f"{prefix}.{name}" if prefix else name
+            paths |= {path} | nested_paths(inner, path)
+    return frozenset(paths)
+
+
+def test_records_share_a_fingerprint_exactly_if_they_have_the_same_paths(spark):
+    random = Random(4)
+    names = ["a", "A", "é🙂", '":{', "\\", "]"]
+
+    def value(depth: int) -> object:
+        kind, size = random.randrange(3) if depth else 0, random.randrange(3)
+        if kind == 1:
+            return [value(depth - 1) for _ in range(size)]
+        if kind == 2:
+            return {name: value(depth - 1) for name in random.sample(names, size)}
+        return random.choice([None, True, -1.5e-9, "", '"a":[{', *names])
+
+    objects = [{"top": value(3)} for _ in range(1500)]
+    styles = [{}, {"indent": 1, "separators": (" , ", " \n: ")}, {"ensure_ascii": False}]
+    texts = [json.dumps(one, **random.choice(styles)) for one in objects]
+    found = records(canonical_turns(json_records(spark, texts)))
+    marked = {(row["fingerprint"], nested_paths(objects[row["number"]])) for row in found}
+    marks, paths = map(set, zip(*marked))
+    assert len(marked) == len(marks) == len(paths) > 100 and None not in marks
+
+
+def test_mixed_arrays_keep_their_layout_and_only_whole_records_count(spark):
+    mixed = {"messages": [7, {"Role": "x"}, {"role": "user", "content": "Hi"}]}
+    whole = '{"prompt": "a", "completion": "b"}'
+    broken = [whole + whole, f"{whole}]", f"{whole}, 1]", whole.replace('"b"', "NaN")]
+    found = records(canonical_turns(json_records(spark, [mixed, *broken])).orderBy("number"))
+    assert pairs(found[0]["turns"]) == [("", ""), ("", ""), ("user", "Hi")]
+    assert all(row["fingerprint"] is row["layout"] is row["turns"] is None for row in found[1:])
+
+
 def test_the_template_and_its_mask(spark):
     chat = {"system": "Be brief.", "prompt": "🙂?", "completion": "a<|im_end|>"}
     (row,) = records(format_chats(json_records(spark, [chat])))
