@@ -35,11 +35,10 @@ from lineflow.llm.frames import (
 from lineflow.llm.words import Words, widen
 from lineflow.session import materialize
 
-# The suffixes of a commoner anchor are split by the content of their windows.
-BUCKET_SUFFIXES = 4096
-# That cannot split equal windows. Those of an anchor commoner than this meet in salted heats first,
-# and only the earliest of each heat goes on, so no task gets more than the root of their number.
-SALTED_SUFFIXES = 4096
+# The suffixes of a commoner anchor meet in salted heats, each of the root of their number. Windows
+# that stay open there go on one by one, by their content. From about this many suffixes on, the
+# copies of a text send fewer windows to that final than suffixes to the heats.
+SALTED_SUFFIXES = 256
 
 _SUFFIXES_AT_ONCE = 20_000
 
@@ -123,30 +122,24 @@ def _recurring_suffixes(
     words = Words(block["text"])
     grams, starts, chosen = _minimisers(words, width, reach)
     firsts = run_starts(chosen)
-    counts = np.repeat(frequency(grams[chosen[firsts]]), np.diff(firsts, append=len(chosen)))
-    starts, chosen, counts = (values[counts > 1] for values in (starts, chosen, counts))
-    splits = -(-counts // BUCKET_SUFFIXES)
-    contents = widen(grams, width - reach, width)[starts]
-    buckets = (grams[chosen] + contents % splits.astype(np.uint64)).view(np.int64)
-
-    order = np.lexsort((buckets, chosen))
-    starts, chosen, buckets, counts = starts[order], chosen[order], buckets[order], counts[order]
-    firsts = run_starts(chosen, buckets)
     windows = np.bitwise_or.reduceat(1 << (chosen - starts), firsts)
-    chosen, buckets, counts = chosen[firsts], buckets[firsts], counts[firsts]
+    counts = frequency(grams[chosen[firsts]])
+    chosen, windows, counts = (values[counts > 1] for values in (chosen[firsts], windows, counts))
     heats = np.ceil(np.sqrt(counts)).astype(np.int64)
 
     symbols, steps = words.hashes.astype(np.uint32), np.arange(reach)
     ranks, tags = _numbers(block, "doc_rank", "doc_tag")
     for part in np.array_split(np.arange(len(chosen)), len(chosen) // _SUFFIXES_AT_ONCE + 1):
         at, owners = chosen[part], words.owners[chosen[part]]
+        positions = at - words.bounds[owners]
+        salts = mix(tags[owners], positions).view(np.int64) % heats[part]
         yield pa.table(
             {
-                "bucket": buckets[part],
-                "salt": pa.array(tags[owners] % heats[part], mask=counts[part] <= SALTED_SUFFIXES),
+                "bucket": grams[at].view(np.int64),
+                "salt": pa.array(salts, mask=counts[part] <= SALTED_SUFFIXES),
                 "doc_rank": ranks[owners],
                 "doc_tag": tags[owners],
-                "position": at - words.bounds[owners],
+                "position": positions,
                 "open": windows[part],
                 "left": _pack(symbols.take(at[:, None] - 1 - steps, mode="clip")),
                 "right": _pack(symbols.take(at[:, None] + width - reach + steps, mode="clip")),
@@ -155,11 +148,7 @@ def _recurring_suffixes(
 
 
 def _compare(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Turn sorted rows into spans. Salted suffixes that stay open go on, without their salt."""
-
-    def finalists(suffixes: pa.Table) -> pa.Table:
-        return suffixes.filter(pc.is_valid(suffixes["salt"])).drop_columns("salt")
-
+    """Turn sorted rows into spans, and pass on the windows that stay open in a salted heat."""
     unfinished = _FIELDS.empty_table()
     for rows in map(pa.table, batches):
         is_suffix = pc.is_valid(rows["open"])
@@ -167,8 +156,34 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Itera
         is_last = pc.equal(still_open["bucket"], rows["bucket"][-1])
         unfinished, finished = still_open.filter(is_last), still_open.filter(pc.invert(is_last))
         known = rows.filter(pc.invert(is_suffix))
-        yield from _rows(known, _by_document(spans), finalists(finished)).to_batches()
-    yield from _rows(finalists(unfinished)).to_batches()
+        yield from _rows(known, _by_document(spans)).to_batches()
+        yield from _finalists(finished, reach)
+    yield from _finalists(unfinished, reach)
+
+
+def _finalists(suffixes: pa.Table, reach: int) -> Iterator[pa.RecordBatch]:
+    """A row without salt for each open window of the salted ``suffixes``, bucketed by its words.
+
+    Where a stock passage ends, one anchor has as many different windows as the passage has copies.
+    Only equal ones need to meet.
+    """
+    salted, steps = suffixes.filter(pc.is_valid(suffixes["salt"])), np.arange(reach)
+    at_once = _SUFFIXES_AT_ONCE // (reach + 1)
+    for part in (salted.slice(at, at_once) for at in range(0, len(salted), at_once)):
+        anchors, windows = _numbers(part, "bucket", "open")
+        rows, before = np.nonzero(windows[:, None] >> np.arange(reach + 1) & 1)
+        left, right = _contexts(part, reach)
+        left = left[rows] * (steps < before[:, None])
+        right = right[rows] * (steps < reach - before[:, None])
+        contents = mix(np.hstack([left, right]), np.arange(2 * reach)).sum(axis=1)
+        finalists = {
+            **{name: part[name].take(rows) for name in ("doc_rank", "doc_tag", "position")},
+            "bucket": mix(anchors[rows], contents).view(np.int64),
+            "open": 1 << before,
+            "left": _pack(left),
+            "right": _pack(right),
+        }
+        yield from _rows(pa.table(finalists)).to_batches()
 
 
 def _by_document(spans: pa.Table) -> pa.Table:
@@ -189,9 +204,7 @@ def _settle(suffixes: pa.Table, width: int, reach: int) -> tuple[pa.Table, pa.Ta
     """
     names = ("bucket", "doc_rank", "doc_tag", "position", "open")
     buckets, ranks, tags, positions, windows = _numbers(suffixes, *names)
-    left, right = (
-        from_binary(suffixes[side], np.uint32)[0].reshape(-1, reach) for side in ("left", "right")
-    )
+    left, right = _contexts(suffixes, reach)
     left_places, left_matches = _compare_neighbours(buckets, left)
     right_places, right_matches = _compare_neighbours(buckets, right)
     by_age = np.lexsort((positions, tags, ranks))
@@ -249,6 +262,11 @@ def _pack(matrix: np.ndarray) -> pa.Array:
     return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _contexts(suffixes: pa.Table, reach: int) -> list[np.ndarray]:
+    sides = suffixes["left"], suffixes["right"]
+    return [from_binary(side, np.uint32)[0].reshape(-1, reach) for side in sides]
+
+
 def _numbers(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in names]
 

@@ -86,6 +86,23 @@ def test_a_passage_in_every_block_reaches_no_task_from_all_of_them(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_passage_in_ever_different_surroundings_crowds_no_bucket(spark, monkeypatch):
+    random, compare = Random(3), passages._compare
+    passage = prose(random, 60)
+    texts = [f"{prose(random, 40)} {passage} {prose(random, 40)}" for _ in range(1500)]
+
+    def compare_few(batches, width, reach):
+        batches = list(batches)
+        rows = (row for batch in batches for row in batch.to_pylist() if row["open"])
+        if max(Counter((row["bucket"], row["salt"]) for row in rows).values(), default=0) > 100:
+            raise ValueError("One bucket got the surroundings of many copies")
+        return compare(batches, width, reach)
+
+    monkeypatch.setattr(passages, "_compare", compare_few)
+    found = values(drop_repeated_passages(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [words_of(text) for _, text in found] == every_window_dedup(texts, 50)
+
+
 def test_spans_count_code_points_and_take_the_white_space_after_them(spark):
     texts = ["é 🙂 漢", None, " é 🙂 漢\t\n", "", "ü  é 🙂 漢 \n ß\té\n🙂 漢", "é 🙂 漢 end "]
     found = drop_repeated_passages(documents(spark, enumerate(texts)).coalesce(1), 3)
