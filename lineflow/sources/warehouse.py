@@ -136,7 +136,7 @@ class Warehouse:
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of those that meet ``condition``, rewriting the whole table."""
         kept = self.read(table).where(~condition.eqNullSafe(True))
-        return self.replace(table, kept.unionByName(_conform(table, rows)))
+        return self.replace(table, kept.unionByName(conform(table, rows)))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace exactly the partitions that ``rows`` fall in and return them as written."""
@@ -207,7 +207,7 @@ class Warehouse:
         self._require_transaction()
         root, folder = f"{self.location}/{table.name}", f"write=w{uuid4().hex}"
         derived = (f"{sql} AS {name}" for name, sql in table.derived.items())
-        rows = _conform(table, rows).selectExpr("*", *derived)
+        rows = conform(table, rows).selectExpr("*", *derived)
         if table.bucket_by:
             count = buckets.bucket_count(self.spark, [] if alone else self._contents(table).folders)
             folder += f"-{count}"
@@ -274,11 +274,7 @@ def empty(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def _commit_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"
-
-
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
+def conform(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with the table's columns. Optional ones may be absent; required ones are checked."""
     present = set(rows.columns)
     if absent := table.required - present:
@@ -292,6 +288,10 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({value(n)} AS {t}) AS {n}" for n, t in table.types.items()))
 
 
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 def _partition_columns(table: Table) -> list[Column]:
     return [F.expr(table.derived.get(name, name)) for name in table.partition_by]
 

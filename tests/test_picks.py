@@ -125,6 +125,24 @@ def test_replacing_a_slate_leaves_other_dates_and_sports(spark, house):
         replace_slates(house, batch.drop("sport"))
 
 
+def test_a_slate_may_reuse_its_own_ids_but_not_those_of_another(spark, house):
+    store(house, tables.RECOMMENDATIONS, [{}, {}, {"sport": "MLB"}], **PICK)
+    for ids in ([3], [9, 9]):
+        with pytest.raises(ValueError, match=f"2 picks would have the rec_id {ids[0]}"):
+            replace_slates(house, picks_of(spark, [{"rec_id": rec_id} for rec_id in ids]))
+    assert values(house.read(tables.RECOMMENDATIONS), "rec_id") == [1, 2, 3]
+    assert values(replace_slates(house, picks_of(spark, [{"rec_id": 2}])), "rec_id") == [2, 3]
+
+
+def test_an_unchanged_slate_keeps_its_files(spark, house):
+    store(house, tables.RECOMMENDATIONS, [{}, {"sport": "MLB"}], **PICK)
+    before = set(house.read(tables.RECOMMENDATIONS).inputFiles())
+    after = replace_slates(house, picks_of(spark, [{"pick_rank": 5}, {"sport": "MLB"}]))
+    assert values(after, "sport", "pick_rank") == [("MLB", 1), ("NBA", 5)]
+    (kept,) = before.intersection(after.inputFiles())
+    assert "sport=MLB" in kept
+
+
 def test_old_pick_files_get_a_sport_and_empty_outcomes(spark, house, tmp_path):
     old, new = f"{tmp_path}/old", f"{tmp_path}/new"
     picks_of(spark, [{}]).drop("sport", "actual_result", "settled_at").write.parquet(old)
