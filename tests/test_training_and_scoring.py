@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,18 @@ def test_a_retrained_model_is_a_candidate_only_if_it_beats_last_weeks(spark, odd
     assert judged
 
 
+def test_a_retraining_report_fits_both_weeks_at_the_same_time(spark, small_dir, monkeypatch):
+    both, fit = Barrier(2, timeout=60), training.fit_prop_models
+
+    def fit_together(*arguments):
+        both.wait()
+        return fit(*arguments)
+
+    monkeypatch.setattr(training, "fit_prop_models", fit_together)
+    report = models.nba_retraining_report(spark, small_dir, TODAY, Boosting(trees=1, depth=2))
+    assert max(values(report, "version")) == 2
+
+
 def test_a_stopped_morning_resumes_at_the_failed_stage(spark, small_dir, tmp_path, monkeypatch):
     def run(stop_at: tuple[object, str]):
         def stop(*_, **__):
