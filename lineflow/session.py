@@ -17,6 +17,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows take some thirty times their compressed size once a task sorts or groups them.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Python workers hold several arrays per batch, so batches of long texts must stay small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A JSON object that repeats a key is still valid; its last value counts.
