@@ -84,7 +84,8 @@ def unstored(house: Warehouse, log: Table, rows: DataFrame) -> DataFrame:
     Only the pages of their games are read, and the log's own files are joined without a shuffle.
     """
     stored = seek(house.read(log), rows, log.bucket_by[0])
-    return rows.join(stored, list(log.bucket_by), "left_anti")
+    # Keys compress so well that Spark would take millions of them for a table to broadcast.
+    return rows.join(stored.hint("merge"), list(log.bucket_by), "left_anti")
 
 
 def insert_new(house: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Looking a batch up in a long history reads little of it and shuffles none."""
 
+import re
+
 import pytest
 
 from lineflow import tables
@@ -41,6 +43,20 @@ def test_the_stored_side_of_an_insert_is_not_shuffled(spark, house, as_on_a_clus
     assert plan.index("Exchange") < plan.index("Range") < plan.index("FileScan")
 
 
+@pytest.mark.parametrize("read_in_place", [False, True], ids=["written", "starting rows"])
+def test_no_task_holds_all_stored_keys_however_small_their_files(spark, tmp_path, read_in_place):
+    house, stored = Warehouse(spark, tmp_path), batting(spark, 0, 600)
+    if read_in_place:
+        stored.write.parquet(f"{tmp_path}/{tables.BATTER_LOGS.name}.parquet")
+    else:
+        append(house, tables.BATTER_LOGS, stored)
+    fresh = intake.unstored(house, tables.BATTER_LOGS, batting(spark, 5, 597))
+    assert sorted(row.log_id for row in fresh.collect()) == list(range(12_000, 12_040))
+
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("BroadcastHashJoin.*LeftAnti", plan)
+
+
 @pytest.mark.parametrize(
     ("table", "buckets_read"), [(tables.SEEN_BATTING, 1), (tables.BATTER_LOGS, 8)], ids=["1", "all"]
 )
