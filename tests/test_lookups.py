@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineflow import tables
 from lineflow.operators import joins
-from lineflow.plans import intake, upkeep
+from lineflow.plans import intake, player_logs, upkeep
+from lineflow.session import materialize
 from lineflow.sources import buckets
 from lineflow.sources.warehouse import Warehouse
-from tests.support import rows_scanned, settings, values
+from tests.support import rows_scanned, settings, store, values
 
 BATTERS = 20
 
@@ -57,6 +59,26 @@ def test_no_task_holds_all_stored_keys_however_small_their_files(spark, tmp_path
     assert not re.search("BroadcastHashJoin.*LeftAnti", plan)
 
 
+def test_a_daily_batting_load_broadcasts_no_stored_keys(spark, house, monkeypatch):
+    append(house, tables.BATTER_LOGS, batting(spark, 0, 600))
+    append(house, tables.WAITING_BATTER_LOGS, batting(spark, 599, 2))
+    # The player is made up.
+    store(house, tables.PLAYERS, [{"player_id": 3, "full_name": "Abo Keth"}], sport="MLB")
+    plans = []
+
+    def explained(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(player_logs, "materialize", explained)
+    with house.transaction():
+        games = batting(spark, 0, 1).select("mlb_game_pk")
+        added = player_logs.add_batting_lines(house, games, F.lit(True))
+    assert values(added, "player_id", "mlb_game_pk") == [(3, "100600")]
+    (join,) = re.findall(r"(\w+) \[mlb_game_pk#\d+, player_id.*LeftAnti", plans[-1])
+    assert join == "SortMergeJoin"
+
+
 @pytest.mark.parametrize(
     ("table", "buckets_read"), [(tables.SEEN_BATTING, 1), (tables.BATTER_LOGS, 8)], ids=["1", "all"]
 )
